@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millstream.operators.quality import CLASSIFIED_READINGS_SQL
 from millstream.storage import shared_root
 
 
@@ -46,3 +47,9 @@ def global_rank(df: DataFrame, order: list[Column], key_names: list[str], rank_c
     numbered = placed.join(F.broadcast(offsets), "_pid").withColumn("_row", F.col("_off") + local + 1)
     ties = Window.partitionBy(*key_names)
     return numbered.withColumn(rank_col, F.min("_row").over(ties)).drop("_pid", "_mid", "_off", "_row")
+
+
+# --- reference SQL (DuckDB, over a view `raw_readings`) -------------------------------
+SNAPSHOT_ROWS_SQL = f"""SELECT CAST(rank() OVER (ORDER BY time ASC NULLS FIRST, DeviceId ASC NULLS FIRST) AS BIGINT) AS pos,
+  DeviceId, sensor1, sensor2, sensor3, motor1, motor2, motor3, sensor_avg, motor_total, isFail, time
+FROM ({CLASSIFIED_READINGS_SQL}) AS c"""

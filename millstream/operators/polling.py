@@ -77,3 +77,21 @@ def readings_to_publish(responses: DataFrame, clock: Column | None = None) -> Da
         J.json_text_of_key(J.field(F.col("_obj"), "DeviceId")).alias("key"),
         with_collected_at(F.col("body"), stamp).alias("value"),
     )
+
+
+# --- reference SQL (DuckDB, over a view `poll_responses`) ------------------------------
+
+_GOOD = (
+    "COALESCE(status_code = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+)
+
+HTTP_POLL_SOURCE_SQL = f"""SELECT round_id, device_id, attempt, requested_at, body FROM poll_responses
+WHERE {_GOOD}
+QUALIFY row_number() OVER (PARTITION BY round_id, device_id ORDER BY attempt) = 1"""
+
+POLL_FAILURES_SQL = f"""SELECT round_id, device_id, CAST(count(*) AS INTEGER) AS attempts,
+  arg_max({{'s': status_code, 'h': COALESCE(starts_with(body, '<'), false)}}, attempt).s AS last_status,
+  arg_max({{'s': status_code, 'h': COALESCE(starts_with(body, '<'), false)}}, attempt).h AS last_body_is_html
+FROM poll_responses
+GROUP BY round_id, device_id
+HAVING NOT bool_or({_GOOD})"""

@@ -150,3 +150,85 @@ def classify(
 
 def reading_columns(df: DataFrame) -> DataFrame:
     return df.select(*READING_COLUMNS)
+
+
+# --- reference SQL (DuckDB, over a view `raw_readings`) -------------------------------
+# These statements say what the transforms above compute, independently of Spark,
+# so tests can compare the two. Offsets beyond 18 hours or 59 minutes are invalid
+# zone offsets and leave the time unparsed.
+
+EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}(\d{2})?)')
+      AND (substr(time, 20, 1) = 'Z' OR (CAST(substr(time, 21, 2) AS INTEGER) <= 18
+           AND COALESCE(TRY_CAST(NULLIF(substr(time, 23, 2), '') AS INTEGER), 0) <= 59))
+ THEN try_strptime(substr(time, 1, 19), '%Y-%m-%dT%H:%M:%S')
+      - CASE WHEN substr(time, 20, 1) = 'Z' THEN INTERVAL 0 MINUTE
+             ELSE to_minutes(CAST((CASE WHEN substr(time, 20, 1) = '-' THEN -1 ELSE 1 END)
+                  * (CAST(substr(time, 21, 2) AS INTEGER) * 60
+                     + COALESCE(TRY_CAST(NULLIF(substr(time, 23, 2), '') AS INTEGER), 0)) AS BIGINT)) END
+END"""
+
+
+def _classified_readings_sql(strict: bool) -> str:
+    strict_rule = (
+        "WHEN DeviceId IS NULL OR sensor1 IS NULL OR sensor2 IS NULL OR sensor3 IS NULL THEN 'CHECK'"
+        if strict else ""
+    )
+    return f"""SELECT time, DeviceId, sensor1, sensor2, sensor3, motor1, motor2, motor3, isFail, collected_at,
+  ts AS "timestamp",
+  (sensor1 + sensor2 + sensor3) / CAST(3.0 AS DOUBLE) AS sensor_avg,
+  motor1 + motor2 + motor3 AS motor_total,
+  CAST(year(ts) AS INTEGER) AS year,
+  lpad(CAST(month(ts) AS VARCHAR), 2, '0') AS month,
+  lpad(CAST(day(ts) AS VARCHAR), 2, '0') AS day,
+  lpad(CAST(hour(ts) AS VARCHAR), 2, '0') AS hour,
+  lpad(CAST(minute(ts) AS VARCHAR), 2, '0') AS minute,
+  DeviceId BETWEEN 1 AND 100 AS valid_device,
+  ts IS NOT NULL AS valid_time,
+  isFail IN (true, false) AS valid_isFail,
+  sensor1 BETWEEN 0 AND 100 AS valid_s1,
+  sensor2 BETWEEN 0 AND 100 AS valid_s2,
+  sensor3 BETWEEN 0 AND 150 AS valid_s3,
+  motor1 BETWEEN 0 AND 2000 AS valid_m1,
+  motor2 BETWEEN 0 AND 1500 AS valid_m2,
+  motor3 BETWEEN 0 AND 1800 AS valid_m3,
+  CASE WHEN NOT (DeviceId BETWEEN 1 AND 100 AND ts IS NOT NULL AND isFail IN (true, false)) THEN 'CHECK'
+       {strict_rule}
+       WHEN isFail THEN 'ALERT'
+       WHEN NOT (sensor1 BETWEEN 0 AND 100 AND sensor2 BETWEEN 0 AND 100 AND sensor3 BETWEEN 0 AND 150
+                 AND motor1 BETWEEN 0 AND 2000 AND motor2 BETWEEN 0 AND 1500 AND motor3 BETWEEN 0 AND 1800)
+         THEN 'ALERT'
+       ELSE 'NORMAL' END AS status
+FROM (
+  SELECT time, DeviceId, sensor1, sensor2, sensor3,
+    COALESCE(motor1, 0) AS motor1, COALESCE(motor2, 0) AS motor2, COALESCE(motor3, 0) AS motor3,
+    COALESCE(isFail, false) AS isFail, collected_at,
+    {EVENT_TIME_SQL} AS ts
+  FROM raw_readings) AS filled"""
+
+
+CLASSIFIED_READINGS_SQL = _classified_readings_sql(strict=False)
+CLASSIFIED_READINGS_STRICT_SQL = _classified_readings_sql(strict=True)
+
+FILL_DEFAULTS_SQL = """SELECT time, DeviceId, sensor1, sensor2, sensor3,
+  COALESCE(motor1, 0) AS motor1, COALESCE(motor2, 0) AS motor2, COALESCE(motor3, 0) AS motor3,
+  COALESCE(isFail, false) AS isFail, collected_at
+FROM raw_readings"""
+
+PARSE_EVENT_TIME_SQL = f"""SELECT time, "timestamp" FROM ({CLASSIFIED_READINGS_SQL}) AS c"""
+
+DERIVE_METRICS_SQL = f"""SELECT time, DeviceId, collected_at, sensor_avg, motor_total FROM ({CLASSIFIED_READINGS_SQL}) AS c"""
+
+TIME_PARTITIONS_SQL = f"""SELECT time, year, month, day, hour, minute FROM ({CLASSIFIED_READINGS_SQL}) AS c"""
+
+KEY_VALIDITY_SQL = f"""SELECT time, DeviceId, collected_at, valid_device, valid_time, valid_isFail
+FROM ({CLASSIFIED_READINGS_SQL}) AS c"""
+
+RANGE_VALIDITY_SQL = f"""SELECT time, DeviceId, collected_at, valid_s1, valid_s2, valid_s3, valid_m1, valid_m2, valid_m3
+FROM ({CLASSIFIED_READINGS_SQL}) AS c"""
+
+CLASSIFY_STATUS_SQL = f"""SELECT time, DeviceId, collected_at, status FROM ({CLASSIFIED_READINGS_SQL}) AS c"""
+
+CLASSIFY_STATUS_STRICT_SQL = f"""SELECT time, DeviceId, collected_at, status FROM ({CLASSIFIED_READINGS_STRICT_SQL}) AS c"""
+
+ALERT_READINGS_SQL = f"""SELECT time, DeviceId, collected_at, status FROM ({CLASSIFIED_READINGS_SQL}) AS c
+WHERE status = 'ALERT'"""

@@ -73,3 +73,28 @@ def silence_alerts(arrivals: DataFrame, keys: list[str] | None = None, threshold
 def arrivals_of(messages: DataFrame, decodes: Column) -> DataFrame:
     """Messages that count as arrivals, with their broker time as `arrival`."""
     return messages.where(decodes).withColumn("arrival", F.col("kafka_ts"))
+
+
+# --- reference SQL (DuckDB, over a view `sensor_messages`) -----------------------------
+# A message arrives when its value is UTF-8 JSON; bare NaN and Infinity tokens count as numbers.
+
+_DECODES = """json_valid(regexp_replace(try(decode(value)),
+    '([:\\[,]\\s*)(-?Infinity|NaN)(\\s*[,}\\]])', '\\1 0\\3', 'g'))"""
+
+
+def _silence_sql(key: str | None) -> str:
+    part = f"PARTITION BY {key} " if key else ""
+    keys = f"{key}, " if key else ""
+    source = (
+        f"SELECT decode(key) AS device, kafka_ts AS t FROM sensor_messages WHERE key IS NOT NULL AND {_DECODES}"
+        if key else f"SELECT kafka_ts AS t FROM sensor_messages WHERE {_DECODES}"
+    )
+    return f"""WITH a AS ({source}),
+g AS (SELECT {keys}t AS a, lead(t) OVER ({part}ORDER BY t) AS b FROM a),
+n AS (SELECT {keys}a, (epoch_us(b) - epoch_us(a) - 1) // 30000000 AS k_max FROM g WHERE b IS NOT NULL)
+SELECT {keys}a AS silent_since, a + to_microseconds(CAST(k * 30000000 AS BIGINT)) AS alert_at
+FROM (SELECT {keys}a, unnest(generate_series(1, k_max)) AS k FROM n WHERE k_max >= 1) AS e"""
+
+
+SILENCE_ALERTS_SQL = _silence_sql(None)
+SILENCE_ALERTS_PER_DEVICE_SQL = _silence_sql("device")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millstream.operators.quality import CLASSIFIED_READINGS_SQL, CLASSIFIED_READINGS_STRICT_SQL
 from millstream.rules import STATUS_ALERT, STATUSES
 from millstream.schemas import HOUR_COLUMNS, SUMMARY_COLUMNS
 
@@ -95,3 +96,48 @@ def late_summary_rows(
         F.count(F.lit(1)).alias("total_count"),
     )
     return counts.where(F.col("late_rows") > 0)
+
+
+# --- reference SQL (DuckDB, over a view `raw_readings`) -------------------------------
+
+def hourly_summary_sql(classified_sql: str, where: str = "TRUE") -> str:
+    return f"""SELECT DeviceId, year, month, day, hour,
+  CAST(count(*) AS BIGINT) AS total_count,
+  CAST(count_if(status = 'ALERT') AS BIGINT) AS error_count,
+  CAST(100.0 AS DOUBLE) * count_if(status = 'ALERT') / count(*) AS error_rate
+FROM ({classified_sql}) AS c
+WHERE DeviceId IS NOT NULL AND "timestamp" IS NOT NULL AND ({where})
+GROUP BY DeviceId, year, month, day, hour"""
+
+
+SUMMARY_INPUT_SQL = f"""SELECT DeviceId, status FROM ({CLASSIFIED_READINGS_SQL}) AS c WHERE DeviceId IS NOT NULL"""
+
+DEVICE_ERROR_COUNTS_SQL = f"""SELECT DeviceId, CAST(count(*) AS BIGINT) AS total_count,
+  CAST(count_if(status = 'ALERT') AS BIGINT) AS error_count
+FROM ({CLASSIFIED_READINGS_SQL}) AS c WHERE DeviceId IS NOT NULL GROUP BY DeviceId"""
+
+HOURLY_ERROR_SUMMARY_SQL = hourly_summary_sql(CLASSIFIED_READINGS_SQL)
+HOURLY_ERROR_SUMMARY_STRICT_SQL = hourly_summary_sql(CLASSIFIED_READINGS_STRICT_SQL)
+
+STATUS_COUNTS_BY_HOUR_SQL = f"""WITH c AS ({CLASSIFIED_READINGS_SQL}),
+hours AS (SELECT DISTINCT year, month, day, hour FROM c WHERE "timestamp" IS NOT NULL),
+statuses AS (SELECT * FROM (VALUES ('NORMAL'), ('ALERT'), ('CHECK')) AS s(status))
+SELECT h.year, h.month, h.day, h.hour, s.status,
+  CAST((SELECT count(*) FROM c WHERE c.year = h.year AND c.month = h.month AND c.day = h.day
+        AND c.hour = h.hour AND c.status = s.status) AS BIGINT) AS n
+FROM hours AS h CROSS JOIN statuses AS s"""
+
+STATUS_PARTITION_COUNTS_SQL = f"""SELECT status, year, month, day, hour, CAST(count(*) AS BIGINT) AS rows
+FROM ({CLASSIFIED_READINGS_SQL}) AS c GROUP BY status, year, month, day, hour"""
+
+SUMMARY_RERUN_HOURS_SQL = f"""SELECT DeviceId, year, month, day, hour,
+  CAST(count_if(late) AS BIGINT) AS late_rows, CAST(count(*) AS BIGINT) AS total_count
+FROM (
+  SELECT *, COALESCE(
+      CASE WHEN regexp_full_match(collected_at, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?')
+           THEN TRY_CAST(collected_at AS TIMESTAMP) - INTERVAL 9 HOUR END
+        > date_trunc('hour', "timestamp") + INTERVAL 70 MINUTE, false) AS late
+  FROM ({CLASSIFIED_READINGS_SQL}) AS c
+  WHERE DeviceId IS NOT NULL AND "timestamp" IS NOT NULL) AS t
+GROUP BY DeviceId, year, month, day, hour
+HAVING count_if(late) > 0"""

@@ -54,3 +54,31 @@ def word_count_ascii(lines: DataFrame, column: str = "value") -> DataFrame:
 def tab_separated(counts: DataFrame) -> DataFrame:
     """word, a tab, then the count in decimal digits: one output line per word."""
     return counts.select(F.concat(F.col("word"), F.lit("\t"), F.col("count").cast("string")).alias("line"))
+
+
+# --- reference SQL (DuckDB, over a view `text_lines`) ---------------------------------
+# RE2 has no Unicode \s, so the white space class is spelled out: ASCII white space,
+# U+001C..U+001F, U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F,
+# U+205F and U+3000.
+
+_UNICODE_SPACE_RE2 = (
+    r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+)
+_ASCII_SPACE_RE2 = r"[ \t\n\x{0B}\x{0C}\r]+"
+
+TEXT_SOURCE_SQL = "SELECT line AS value FROM text_lines"
+
+WORD_COUNT_SQL = f"""SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(regexp_split_to_array(line, '{_UNICODE_SPACE_RE2}')) AS word FROM text_lines) AS w
+WHERE word <> '' GROUP BY word"""
+
+WORD_COUNT_ASCII_SQL = f"""SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(CASE
+        WHEN line = '' THEN ['']
+        WHEN regexp_replace(line, '{_ASCII_SPACE_RE2}$', '') = '' THEN CAST([] AS VARCHAR[])
+        ELSE regexp_split_to_array(regexp_replace(line, '{_ASCII_SPACE_RE2}$', ''), '{_ASCII_SPACE_RE2}') END) AS word
+      FROM text_lines) AS w
+GROUP BY word"""
+
+WORD_COUNT_TEXT_OUTPUT_SQL = f"""SELECT word || chr(9) || CAST(count AS VARCHAR) AS line FROM ({WORD_COUNT_ASCII_SQL}) AS c"""

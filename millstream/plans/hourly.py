@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.operators import quality, summary
+from millstream.operators.quality import CLASSIFIED_READINGS_SQL
+from millstream.operators.summary import hourly_summary_sql
 from millstream.operators.hours import HourKey, parse_hour_key, previous_hour, raw_for_hours, select_hours
 from millstream.rules import DEFAULT_RULES, QualityRules
 from millstream.schemas import RAW_SCHEMA, SUMMARY_COLUMNS
@@ -95,3 +97,33 @@ def summary_hour_rows(spark: SparkSession, table: str, hour: str | HourKey) -> D
         & (F.col("day") == p["day"]) & (F.col("hour") == p["hour"])
     )
     return stored.select("DeviceId", "total_count", "error_count", "error_rate")
+
+
+# --- reference SQL (DuckDB, over a view `raw_readings`) for the default hour 2025-07-10 12:00 UTC ---
+
+_IN_HOUR = "year = 2025 AND month = '07' AND day = '10' AND hour = '12'"
+_OVERWRITTEN_HOURS = (
+    "(year, month, day, hour) IN ((2025, '07', '10', '12'), (2025, '07', '03', '00'), "
+    "(2025, '07', '14', '23'), (2025, '07', '01', '06'))"
+)
+
+SELECT_HOUR_SQL = f"""SELECT time, DeviceId, collected_at, status, year, month, day, hour
+FROM ({CLASSIFIED_READINGS_SQL}) AS c WHERE {_IN_HOUR}"""
+
+STATUS_HOUR_CHECK_SQL = f"""SELECT s.status, CAST(count(c.status) AS BIGINT) AS n, count(c.status) > 0 AS ok
+FROM (VALUES ('NORMAL'), ('ALERT'), ('CHECK')) AS s(status)
+LEFT JOIN (SELECT status FROM ({CLASSIFIED_READINGS_SQL}) AS x WHERE {_IN_HOUR}) AS c ON c.status = s.status
+GROUP BY s.status"""
+
+HOURLY_SUMMARY_JOB_SQL = hourly_summary_sql(CLASSIFIED_READINGS_SQL, _IN_HOUR)
+
+SUMMARY_HOUR_SCAN_SQL = f"""SELECT DeviceId, total_count, error_count, error_rate FROM ({HOURLY_SUMMARY_JOB_SQL}) AS s"""
+
+SUMMARY_OVERWRITE_SQL = hourly_summary_sql(CLASSIFIED_READINGS_SQL, _OVERWRITTEN_HOURS)
+
+# Half-to-even rounding at two places, done on the exact ratio so ties are real ties.
+SUMMARY_JSON_EXPORT_SQL = f"""SELECT CAST(DeviceId AS VARCHAR) AS device, total_count, error_count,
+  CAST(CASE WHEN 2 * r > total_count OR (2 * r = total_count AND q % 2 = 1) THEN q + 1 ELSE q END AS DOUBLE)
+    / 100.0 AS error_rate
+FROM (SELECT *, (error_count * 10000) // total_count AS q, (error_count * 10000) % total_count AS r
+      FROM ({HOURLY_SUMMARY_JOB_SQL}) AS s) AS t"""
