@@ -67,44 +67,47 @@ def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def is_json_string(v: Column) -> Column:
-    return json_type(v) == "STRING"
+def is_json_string(v: Column, t: Column | None = None) -> Column:
+    return (json_type(v) if t is None else t) == "STRING"
 
 
-def is_json_boolean(v: Column) -> Column:
-    return json_type(v) == "BOOLEAN"
+def is_json_boolean(v: Column, t: Column | None = None) -> Column:
+    return (json_type(v) if t is None else t) == "BOOLEAN"
 
 
-def is_json_number(v: Column) -> Column:
-    t = json_type(v)
+def is_json_number(v: Column, t: Column | None = None) -> Column:
+    t = json_type(v) if t is None else t
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def as_string(v: Column) -> Column:
+def as_string(v: Column, t: Column | None = None) -> Column:
     """A JSON string's text; NULL for any other JSON type."""
-    return F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))
+    return F.when(is_json_string(v, t), F.try_variant_get(v, "$", "string"))
 
 
-def as_boolean(v: Column) -> Column:
+def as_boolean(v: Column, t: Column | None = None) -> Column:
     """A JSON boolean; NULL for any other JSON type."""
-    return F.when(is_json_boolean(v), F.try_variant_get(v, "$", "boolean"))
+    return F.when(is_json_boolean(v, t), F.try_variant_get(v, "$", "boolean"))
 
 
-def coerce_long(v: Column) -> Column:
-    """Integer coercion: JSON integers, truncated JSON numbers, booleans, and digit strings."""
+def coerce_long(v: Column, t: Column | None = None) -> Column:
+    """Integer coercion: JSON integers, truncated JSON numbers, booleans, and digit strings.
+
+    `t` is the value's JSON type when the caller has already computed it.
+    """
     text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(is_json_string(v), F.when(text.rlike(INTEGER_TEXT), F.try_variant_get(v, "$", "bigint")))
-        .when(is_json_number(v) | is_json_boolean(v), F.try_variant_get(v, "$", "bigint"))
+        F.when(is_json_string(v, t), F.when(text.rlike(INTEGER_TEXT), F.try_variant_get(v, "$", "bigint")))
+        .when(is_json_number(v, t) | is_json_boolean(v, t), F.try_variant_get(v, "$", "bigint"))
     )
 
 
-def coerce_double(v: Column) -> Column:
+def coerce_double(v: Column, t: Column | None = None) -> Column:
     """Double coercion: JSON numbers and non-finite tokens, booleans, and numeric strings."""
     text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(is_json_string(v), F.when(text.rlike(DOUBLE_TEXT), F.try_variant_get(v, "$", "double")))
-        .when(is_json_number(v) | is_json_boolean(v), F.try_variant_get(v, "$", "double"))
+        F.when(is_json_string(v, t), F.when(text.rlike(DOUBLE_TEXT), F.try_variant_get(v, "$", "double")))
+        .when(is_json_number(v, t) | is_json_boolean(v, t), F.try_variant_get(v, "$", "double"))
     )
 
 
@@ -119,15 +122,16 @@ def json_text_of_key(v: Column) -> Column:
     )
 
 
-def python_text(v: Column) -> Column:
+def python_text(v: Column, t: Column | None = None) -> Column:
     """A JSON value as Python prints it inside a list: 1200, 95.0, 'text', True, None."""
+    t = json_type(v) if t is None else t
     s = F.try_variant_get(v, "$", "string")
-    quoted = F.concat(F.lit("'"), F.replace(F.replace(s, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'")), F.lit("'"))
+    escaped = F.replace(F.replace(s, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
     return (
-        F.when(is_json_string(v), quoted)
-        .when(is_json_boolean(v), F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .when(json_type(v) == "BIGINT", s)
-        .when(is_json_number(v), python_float_text(F.try_variant_get(v, "$", "double")))
-        .when(is_json_null(v), F.lit("None"))
+        F.when(t == "STRING", F.concat(F.lit("'"), escaped, F.lit("'")))
+        .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
+        .when(t == "BIGINT", s)
+        .when(is_json_number(v, t), python_float_text(F.try_variant_get(v, "$", "double")))
+        .when(t == "VOID", F.lit("None"))
         .otherwise(F.to_json(v))
     )

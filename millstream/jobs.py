@@ -46,6 +46,7 @@ from millstream.sources.tables import (
     read_summary,
     read_text_lines,
     read_topic_table,
+    spread_small_scan,
     table_path,
 )
 from millstream.sinks.topics import TopicTarget
@@ -59,7 +60,7 @@ DEFAULT_HOUR = "2025071012"
 
 
 def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_raw_readings(spark, table_path(tables_dir, "raw_readings"))
+    return spread_small_scan(read_raw_readings(spark, table_path(tables_dir, "raw_readings")))
 
 
 def classified_readings(spark: SparkSession, tables_dir: str, rules=DEFAULT_RULES) -> DataFrame:
@@ -304,11 +305,11 @@ def word_count_text_output(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_table(spark, table_path(tables_dir, "sensor_messages"))
+    return spread_small_scan(read_topic_table(spark, table_path(tables_dir, "sensor_messages")))
 
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_table(spark, table_path(tables_dir, "alert_messages"))
+    return spread_small_scan(read_topic_table(spark, table_path(tables_dir, "alert_messages")))
 
 
 def sensor_topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,10 +335,9 @@ def iso_time_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = M.decode_messages(sensor_messages(spark, tables_dir)).where(F.col("_obj").isNotNull())
-    fields = M.coerced_fields(F.col("_obj"))
-    return decoded.select(
-        "kafka_partition", "kafka_offset",
-        *[fields[n].alias(n) for n in ["DeviceId", "sensor1", "sensor2", "sensor3", "motor1", "motor2", "motor3"]],
+    fields = ["DeviceId", "sensor1", "sensor2", "sensor3", "motor1", "motor2", "motor3"]
+    return M.coerced(decoded).select(
+        "kafka_partition", "kafka_offset", *[F.col(f"_c_{n}").alias(n) for n in fields]
     )
 
 

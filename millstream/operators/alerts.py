@@ -31,20 +31,32 @@ class AlertTemplate:
     at: str = "> *Collected at:* `{}`"
 
 
-def _printed(obj: Column, name: str, absent: str) -> Column:
-    v = J.field(obj, name)
-    return F.when(J.has_field(obj, name), J.python_text(v)).otherwise(F.lit(absent))
+ALERT_MESSAGE_FIELDS = ["DeviceId"] + SENSORS + MOTORS + ["isFail", "time"]
 
 
-def _plain(obj: Column, name: str, absent: str) -> Column:
+def _staged(decoded: DataFrame) -> DataFrame:
+    """Each field's presence, variant and JSON type in columns of their own (keeps code generation small)."""
+    obj = F.col("_obj")
+    staged = decoded.withColumns({f"_k_{f}": J.has_field(obj, f) for f in ALERT_MESSAGE_FIELDS})
+    staged = staged.withColumns({f"_v_{f}": J.field(obj, f) for f in ALERT_MESSAGE_FIELDS})
+    return staged.withColumns({f"_t_{f}": J.json_type(F.col(f"_v_{f}")) for f in ALERT_MESSAGE_FIELDS})
+
+
+def _plain(name: str, absent: str) -> Column:
     """Like _printed, but strings print bare, as in an f-string."""
-    v = J.field(obj, name)
-    shown = F.when(J.is_json_string(v), F.try_variant_get(v, "$", "string")).otherwise(J.python_text(v))
-    return F.when(J.has_field(obj, name), shown).otherwise(F.lit(absent))
+    v, t = F.col(f"_v_{name}"), F.col(f"_t_{name}")
+    shown = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).otherwise(J.python_text(v, t))
+    return F.when(F.col(f"_k_{name}"), shown).otherwise(F.lit(absent))
 
 
-def _listing(obj: Column, names: list[str]) -> Column:
-    return F.concat(F.lit("["), F.concat_ws(", ", *[_printed(obj, n, "'N/A'") for n in names]), F.lit("]"))
+def _listing(names: list[str]) -> Column:
+    """'[a, b, c]' of the named fields; one lambda renders every item, absent ones as 'N/A'."""
+    items = F.array(*[
+        F.struct(F.col(f"_k_{n}").alias("k"), F.col(f"_v_{n}").alias("v"), F.col(f"_t_{n}").alias("t"))
+        for n in names
+    ])
+    rendered = F.transform(items, lambda x: F.when(x["k"], J.python_text(x["v"], x["t"])).otherwise(F.lit("'N/A'")))
+    return F.concat(F.lit("["), F.array_join(rendered, ", "), F.lit("]"))
 
 
 def _fill(template: str, value: Column) -> Column:
@@ -54,15 +66,14 @@ def _fill(template: str, value: Column) -> Column:
 
 def alert_messages(messages: DataFrame, template: AlertTemplate = AlertTemplate()) -> DataFrame:
     """One chat message per alert topic message whose value is a JSON object."""
-    decoded = decode_messages(messages).where(F.col("_obj").isNotNull())
-    obj = F.col("_obj")
+    decoded = _staged(decode_messages(messages).where(F.col("_obj").isNotNull()))
     parts = decoded.select(
         "kafka_partition", "kafka_offset",
-        _plain(obj, "DeviceId", "Unknown").alias("device"),
-        _listing(obj, SENSORS).alias("sensors"),
-        _listing(obj, MOTORS).alias("motors"),
-        _plain(obj, "isFail", "False").alias("is_fail"),
-        _plain(obj, "time", "unknown").alias("at"),
+        _plain("DeviceId", "Unknown").alias("device"),
+        _listing(SENSORS).alias("sensors"),
+        _listing(MOTORS).alias("motors"),
+        _plain("isFail", "False").alias("is_fail"),
+        _plain("time", "unknown").alias("at"),
     )
     text = F.concat_ws(
         "\n",

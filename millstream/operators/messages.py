@@ -29,9 +29,15 @@ REJECT_REASONS = (
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Adds `_text` (the value as UTF-8 text) and `_obj` (its JSON object as map<string, variant>)."""
-    text = J.utf8_text(F.col("value"))
-    return messages.withColumn("_text", text).withColumn("_obj", J.decode_object(F.col("_text")))
+    """Adds `_text` (the value as UTF-8 text) and `_obj` (its JSON object as map<string, variant>).
+
+    The object comes out of a one-row generator, so it is an attribute of its
+    own: filters on fields derived from it (such as the reject reason) cannot
+    be rewritten into repeated parses of the message.
+    """
+    text = messages.withColumn("_text", J.utf8_text(F.col("value")))
+    decoded = F.array(F.struct(J.decode_object(F.col("_text")).alias("_obj")))
+    return text.select("*", F.inline(decoded))
 
 
 def with_object_summary(decoded: DataFrame) -> DataFrame:
@@ -51,42 +57,63 @@ def time_text(obj: Column) -> Column:
     return J.as_string(J.field(obj, "time"))
 
 
-def coerced_fields(obj: Column) -> dict[str, Column]:
-    """Device id and motors as bigint, sensors as double; NULL where conversion fails."""
-    out = {name: J.coerce_long(J.field(obj, name)) for name in INTEGER_FIELDS}
-    out.update({name: J.coerce_double(J.field(obj, name)) for name in DOUBLE_FIELDS})
-    return out
+GATED_FIELDS = ["time", "DeviceId"] + SENSORS + MOTORS + ["isFail", "collected_at"]
+
+
+def _staged_fields(decoded: DataFrame) -> DataFrame:
+    """Each gated field's variant (`_v_<f>`) and JSON type (`_t_<f>`) as columns of their own.
+
+    Computing them once, in their own projection, keeps every later
+    expression small enough for whole-stage code generation.
+    """
+    obj = F.col("_obj")
+    values = decoded.withColumns({f"_v_{f}": J.field(obj, f) for f in GATED_FIELDS})
+    return values.withColumns({f"_t_{f}": J.json_type(F.col(f"_v_{f}")) for f in GATED_FIELDS})
+
+
+def _typed(staged: DataFrame) -> DataFrame:
+    """Coerced device id, sensors and motors, the time string, the failure flag and the collector stamp."""
+    def v(f):
+        return F.col(f"_v_{f}")
+
+    def t(f):
+        return F.col(f"_t_{f}")
 
+    cols = {f"_c_{n}": J.coerce_long(v(n), t(n)) for n in INTEGER_FIELDS}
+    cols.update({f"_c_{n}": J.coerce_double(v(n), t(n)) for n in DOUBLE_FIELDS})
+    cols["_c_time"] = J.as_string(v("time"), t("time"))
+    cols["_c_isFail"] = J.as_boolean(v("isFail"), t("isFail"))
+    cols["_c_collected_at"] = J.as_string(v("collected_at"), t("collected_at"))
+    return staged.withColumns(cols)
 
-def reject_reason(obj: Column) -> Column:
-    """The first gate check a decoded message fails, else NULL."""
-    fields = coerced_fields(obj)
-    fail = J.field(obj, "isFail")
+
+def _reason(typed: DataFrame) -> DataFrame:
+    obj = F.col("_obj")
     chain = F.when(obj.isNull(), F.lit("malformed_json")).when(
         ~has_required_fields(obj), F.lit("missing_field")
-    ).when(~F.coalesce(is_iso_datetime(time_text(obj)), F.lit(False)), F.lit("bad_time"))
+    ).when(~is_iso_datetime(F.col("_c_time")), F.lit("bad_time"))
     for name in ["DeviceId"] + SENSORS + MOTORS:
-        chain = chain.when(fields[name].isNull(), F.lit(f"bad_{name}"))
-    bad_fail = fail.isNotNull() & ~J.is_json_null(fail) & ~J.is_json_boolean(fail)
-    return chain.when(bad_fail, F.lit("bad_isFail"))
+        chain = chain.when(F.col(f"_c_{name}").isNull(), F.lit(f"bad_{name}"))
+    fail_type = F.col("_t_isFail")
+    bad_fail = F.col("_v_isFail").isNotNull() & (fail_type != "VOID") & (fail_type != "BOOLEAN")
+    return typed.withColumn("reject_reason", chain.when(bad_fail, F.lit("bad_isFail")))
+
+
+def coerced(decoded: DataFrame) -> DataFrame:
+    """Decoded messages with `_c_<field>` columns holding the coerced values."""
+    return _typed(_staged_fields(decoded))
 
 
 def gate(messages: DataFrame) -> DataFrame:
-    """Decodes each message and adds its reject_reason; NULL means accepted."""
-    decoded = decode_messages(messages)
-    return decoded.withColumn("reject_reason", reject_reason(F.col("_obj")))
+    """Decodes each message and adds its reject_reason (NULL means accepted) and coerced `_c_` fields."""
+    return _reason(coerced(decode_messages(messages)))
 
 
 def landed_rows(gated: DataFrame) -> DataFrame:
     """Accepted messages as raw readings, partitioned by the wall-clock minute written in their time."""
-    obj = F.col("_obj")
     accepted = gated.where(F.col("reject_reason").isNull())
     typed = accepted.select(
-        "kafka_partition", "kafka_offset",
-        time_text(obj).alias("time"),
-        *[c.alias(n) for n, c in coerced_fields(obj).items()],
-        J.as_boolean(J.field(obj, "isFail")).alias("isFail"),
-        J.as_string(J.field(obj, "collected_at")).alias("collected_at"),
+        "kafka_partition", "kafka_offset", *[F.col(f"_c_{n}").alias(n) for n in READING_COLUMNS]
     )
     parts = written_minute_fields(F.col("time"))
     return typed.withColumns(parts).select(
@@ -111,7 +138,7 @@ def reject_report(gated: DataFrame) -> DataFrame:
 def second_buckets(gated: DataFrame) -> DataFrame:
     """Accepted messages per event second written in their time string, as files are batched on landing."""
     accepted = gated.where(F.col("reject_reason").isNull())
-    second = written_second(time_text(F.col("_obj")))
+    second = written_second(F.col("_c_time"))
     return accepted.groupBy(second.alias("second")).agg(F.count(F.lit(1)).alias("n"))
 
 
