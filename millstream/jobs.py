@@ -264,10 +264,8 @@ def gauge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_gauges(spark: SparkSession, tables_dir: str, prefix: str = "fms_") -> DataFrame:
     """Reading gauges and summary gauges per device, as (metric, device, value) rows."""
-    classified = classified_readings(spark, tables_dir)
-    readings = G.gauge_rows(G.latest_gauges(classified), prefix)
-    summaries = G.summary_gauge_rows(G.latest_summary_gauges(summary.hourly_error_summary(classified)), prefix)
-    return readings.unionByName(summaries)
+    per_device = G.latest_from_rollup(G.device_hour_rollup(classified_readings(spark, tables_dir)))
+    return G.all_gauge_rows(per_device, prefix)
 
 
 def gauge_exposition(spark: SparkSession, tables_dir: str, prefix: str = "fms_") -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from millstream.functions.numbers import scrape_value_text
 from millstream.operators.quality import CLASSIFIED_READINGS_SQL
-from millstream.operators.summary import HOURLY_ERROR_SUMMARY_SQL
+from millstream.operators.summary import HOURLY_ERROR_SUMMARY_SQL, error_rate, hour_index
+from millstream.rules import STATUS_ALERT
 from millstream.schemas import HOUR_COLUMNS
 
 GAUGE_FIELDS = ["sensor1", "sensor2", "sensor3", "motor1", "motor2", "motor3", "isFail", "sensor_avg", "motor_total"]
@@ -40,13 +41,18 @@ METRIC_HELP = {
 }
 
 
-def _latest(field: str) -> Column:
-    """Value of `field` in the latest row where it is not NULL."""
+def _latest_struct(field: str) -> Column:
+    """The (time, collector stamp, value) struct of the latest row where `field` is not NULL."""
     ordered = F.when(
         F.col(field).isNotNull(),
         F.struct(F.col("timestamp").alias("t"), F.col("collected_at").alias("c"), F.col(field).alias("v")),
     )
-    return F.max(ordered).getField("v").alias(field)
+    return F.max(ordered)
+
+
+def _latest(field: str) -> Column:
+    """Value of `field` in the latest row where it is not NULL."""
+    return _latest_struct(field).getField("v").alias(field)
 
 
 def latest_gauges(classified: DataFrame) -> DataFrame:
@@ -63,6 +69,52 @@ def latest_summary_gauges(summaries: DataFrame) -> DataFrame:
     return picked.select("DeviceId", "_r.*")
 
 
+def device_hour_rollup(classified: DataFrame) -> DataFrame:
+    """Per device and UTC hour: reading and ALERT counts plus each field's latest-value struct.
+
+    One scan and one shuffle feed both gauge families: `latest_from_rollup`
+    collapses the hours per device (a max of maxima is the overall max), and
+    the counts are the hourly summary.
+    """
+    keyed = classified.where(F.col("DeviceId").isNotNull() & F.col("timestamp").isNotNull())
+    return keyed.groupBy("DeviceId", hour_index(F.col("timestamp")).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("total_count"),
+        F.count_if(F.col("status") == STATUS_ALERT).alias("error_count"),
+        *[_latest_struct(f).alias(f"_m_{f}") for f in GAUGE_FIELDS],
+    )
+
+
+def latest_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Per device, in one aggregation: the latest gauge fields and the latest hour's summary (`_s`)."""
+    row = F.struct(
+        F.col("_hour"), F.col("total_count"), F.col("error_count"),
+        error_rate(F.col("error_count"), F.col("total_count")).alias("error_rate"),
+    )
+    return rollup.groupBy("DeviceId").agg(
+        *[F.max(f"_m_{f}").getField("v").alias(f) for f in GAUGE_FIELDS],
+        F.max_by(row, F.col("_hour")).alias("_s"),
+    )
+
+
+def all_gauge_rows(per_device: DataFrame, prefix: str = "") -> DataFrame:
+    """Reading and summary gauges of `latest_from_rollup` rows, unpivoted in one pass."""
+    values = per_device.select(
+        F.col("DeviceId").cast("string").alias("device"),
+        *[
+            (F.col(f).cast("int") if f == "isFail" else F.col(f)).cast("double").alias(GAUGE_METRIC_NAMES[f])
+            for f in GAUGE_FIELDS
+        ],
+        F.bround(F.col("_s.error_rate"), 2).alias("error_rate_summary"),
+        F.col("_s.error_count").cast("double").alias("error_count_summary"),
+        F.col("_s.total_count").cast("double").alias("total_count_summary"),
+    )
+    names = list(GAUGE_METRIC_NAMES.values()) + list(SUMMARY_METRIC_NAMES.values())
+    long = values.unpivot("device", names, "metric", "value")
+    return long.where(F.col("value").isNotNull()).select(
+        F.concat(F.lit(prefix), F.col("metric")).alias("metric"), "device", "value"
+    )
+
+
 def gauge_rows(latest: DataFrame, prefix: str = "") -> DataFrame:
     """Long form (metric, device, value) of the reading gauges; NULLs give no row, NaN stays."""
     values = latest.select(

@@ -11,11 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millstream.functions.time import hour_fields, session_zone
 from millstream.operators.quality import CLASSIFIED_READINGS_SQL, CLASSIFIED_READINGS_STRICT_SQL
 from millstream.rules import STATUS_ALERT, STATUSES
 from millstream.schemas import HOUR_COLUMNS, SUMMARY_COLUMNS
 
 
+def hour_index(ts: Column) -> Column:
+    """Whole UTC hours since the epoch: a compact grouping key for event hours."""
+    return F.floor(F.unix_seconds(ts) / 3600)
+
+
+def with_hour_columns(df: DataFrame, index_col: str = "_hour") -> DataFrame:
+    """Replace an hour index column with year (int) and two-digit month, day and hour in UTC.
+
+    Grouping by the index and naming the hour afterwards formats each hour once
+    per group instead of once per reading.
+    """
+    start = F.timestamp_seconds(F.col(index_col) * 3600)
+    fields = hour_fields(start, "UTC", session_zone(df.sparkSession))
+    return df.withColumns(fields).drop(index_col)
+
+
 def summary_input(classified: DataFrame) -> DataFrame:
     """DeviceId and status of every classified reading that has a device id."""
     return classified.where(F.col("DeviceId").isNotNull()).select("DeviceId", "status")
@@ -46,8 +63,8 @@ def hourly_error_summary(classified: DataFrame) -> DataFrame:
     backfill range or the whole history.
     """
     keyed = classified.where(F.col("DeviceId").isNotNull() & F.col("timestamp").isNotNull())
-    counts = keyed.groupBy("DeviceId", *HOUR_COLUMNS).agg(*_counts())
-    return counts.withColumn(
+    counts = keyed.groupBy("DeviceId", hour_index(F.col("timestamp")).alias("_hour")).agg(*_counts())
+    return with_hour_columns(counts).withColumn(
         "error_rate", error_rate(F.col("error_count"), F.col("total_count"))
     ).select(*SUMMARY_COLUMNS)
 
@@ -55,10 +72,10 @@ def hourly_error_summary(classified: DataFrame) -> DataFrame:
 def status_counts_by_hour(classified: DataFrame) -> DataFrame:
     """For every UTC hour holding a reading, one row per status with its count, zeros included."""
     timed = classified.where(F.col("timestamp").isNotNull())
-    wide = timed.groupBy(*HOUR_COLUMNS).agg(
+    wide = timed.groupBy(hour_index(F.col("timestamp")).alias("_hour")).agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES]
     )
-    return wide.unpivot(HOUR_COLUMNS, list(STATUSES), "status", "n")
+    return with_hour_columns(wide).unpivot(HOUR_COLUMNS, list(STATUSES), "status", "n")
 
 
 def status_partition_counts(classified: DataFrame) -> DataFrame:
@@ -91,11 +108,11 @@ def late_summary_rows(
     deadline = hour_start + F.expr(f"INTERVAL {60 + grace_minutes} MINUTES")
     keyed = classified.where(F.col("DeviceId").isNotNull() & F.col("timestamp").isNotNull())
     flagged = keyed.withColumn("_late", F.coalesce(collected > deadline, F.lit(False)))
-    counts = flagged.groupBy("DeviceId", *HOUR_COLUMNS).agg(
+    counts = flagged.groupBy("DeviceId", hour_index(F.col("timestamp")).alias("_hour")).agg(
         F.count_if(F.col("_late")).alias("late_rows"),
         F.count(F.lit(1)).alias("total_count"),
     )
-    return counts.where(F.col("late_rows") > 0)
+    return with_hour_columns(counts.where(F.col("late_rows") > 0))
 
 
 # --- reference SQL (DuckDB, over a view `raw_readings`) -------------------------------
