@@ -10,9 +10,11 @@ polled by many tasks in parallel. The HTTP transport is a parameter (any
 picklable `get(url, timeout) -> (status, body)`), which is how the source is
 tested without a network.
 
-Register once per session with `spark.dataSource.register(DevicePollSource)`,
-then `spark.read.format("device_poll").option("base_url", ...).load()`, or
-call `poll_round` with a transport object.
+Register once per session with `spark.dataSource.register(DevicePollSource)`
+(or `with_transport(...)` for a custom client), then
+`spark.read.format("device_poll").option("base_url", ...).load()` for one
+round, or `spark.readStream.format("device_poll")...` for a round per
+micro-batch.
 """
 
 from __future__ import annotations
@@ -23,11 +25,14 @@ import urllib.error
 import urllib.request
 from datetime import datetime, timezone
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 log = logging.getLogger(__name__)
 
-POLL_SCHEMA = "device_id bigint, attempt int, requested_at timestamp, status_code int, body string"
+POLL_SCHEMA = (
+    "round_id bigint, round_ts timestamp, device_id bigint, attempt int, "
+    "requested_at timestamp, status_code int, body string"
+)
 
 
 class UrllibGet:
@@ -50,7 +55,8 @@ def is_json_object(body) -> bool:
         return False
 
 
-def poll_device(get, base_url: str, device_id: int, attempts: int = 3, timeout: float = 5.0):
+def poll_device(get, base_url: str, device_id: int, attempts: int = 3, timeout: float = 5.0,
+                round_id: int = 0, round_ts: datetime | None = None):
     """Rows for one device: each attempt up to and including the first good one."""
     rows = []
     for attempt in range(1, attempts + 1):
@@ -60,7 +66,7 @@ def poll_device(get, base_url: str, device_id: int, attempts: int = 3, timeout:
         except Exception as err:  # a timeout or lost connection is a failed attempt
             status, body = None, None
             log.warning("device %s attempt %s failed: %s", device_id, attempt, err)
-        rows.append((device_id, attempt, requested_at, status, body))
+        rows.append((round_id, round_ts or requested_at, device_id, attempt, requested_at, status, body))
         if status == 200 and is_json_object(body):
             return rows
     log.warning("device %s gave no reading after %s attempts", device_id, attempts)
@@ -68,12 +74,14 @@ def poll_device(get, base_url: str, device_id: int, attempts: int = 3, timeout:
 
 
 class _DeviceRange(InputPartition):
-    def __init__(self, ids):
+    def __init__(self, ids, round_id: int = 0, round_ts: datetime | None = None):
         super().__init__(None)
         self.ids = ids
+        self.round_id = round_id
+        self.round_ts = round_ts
 
 
-class _PollReader(DataSourceReader):
+class _PollSettings:
     def __init__(self, options, transport):
         self.base_url = options["base_url"]
         ids = options.get("device_ids", "1-100")
@@ -82,16 +90,64 @@ class _PollReader(DataSourceReader):
         self.n_partitions = int(options.get("partitions", "8"))
         self.attempts = int(options.get("attempts", "3"))
         self.timeout = float(options.get("timeout", "5"))
+        self.interval = float(options.get("round_seconds", "10"))
         self.transport = transport
 
-    def partitions(self):
+    def ranges(self, round_id: int, round_ts: datetime):
         n = max(1, min(self.n_partitions, len(self.ids)))
-        return [_DeviceRange(self.ids[i::n]) for i in range(n)]
+        return [_DeviceRange(self.ids[i::n], round_id, round_ts) for i in range(n)]
 
-    def read(self, partition):
+    def poll(self, partition):
         get = self.transport or UrllibGet()
         for device_id in partition.ids:
-            yield from poll_device(get, self.base_url, device_id, self.attempts, self.timeout)
+            yield from poll_device(
+                get, self.base_url, device_id, self.attempts, self.timeout, partition.round_id, partition.round_ts
+            )
+
+
+class _PollReader(DataSourceReader):
+    def __init__(self, options, transport):
+        self.settings = _PollSettings(options, transport)
+
+    def partitions(self):
+        now = datetime.now(timezone.utc)
+        return self.settings.ranges(int(now.timestamp() // self.settings.interval), now)
+
+    def read(self, partition):
+        yield from self.settings.poll(partition)
+
+
+class _PollStreamReader(DataSourceStreamReader):
+    """One micro-batch is one polling round; the offset is the round number on the wall clock.
+
+    Rounds are numbered by `round_seconds` slots, so offsets survive restarts.
+    A trigger that runs late polls the newest round only: the past cannot be
+    polled again.
+    """
+
+    def __init__(self, options, transport):
+        self.settings = _PollSettings(options, transport)
+
+    def _round(self) -> int:
+        return int(datetime.now(timezone.utc).timestamp() // self.settings.interval)
+
+    def initialOffset(self):
+        return {"round": self._round() - 1}
+
+    def latestOffset(self):
+        return {"round": self._round()}
+
+    def partitions(self, start, end):
+        if end["round"] <= start["round"]:
+            return []
+        ts = datetime.fromtimestamp(end["round"] * self.settings.interval, timezone.utc)
+        return self.settings.ranges(end["round"], ts)
+
+    def read(self, partition):
+        yield from self.settings.poll(partition)
+
+    def commit(self, end):
+        pass
 
 
 class DevicePollSource(DataSource):
@@ -109,6 +165,9 @@ class DevicePollSource(DataSource):
     def reader(self, schema):
         return _PollReader(self.options, type(self).transport)
 
+    def streamReader(self, schema):
+        return _PollStreamReader(self.options, type(self).transport)
+
 
 def with_transport(transport) -> type:
     """A DevicePollSource subclass that polls through `transport` (for fakes or custom clients)."""

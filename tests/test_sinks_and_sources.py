@@ -132,3 +132,30 @@ def test_exposition_text_has_headers(spark, sf0001):
     lines = [r.value for r in spark.read.text(f"{root}/metrics").collect()]
     assert any(line.startswith("# TYPE fms_sensor1 gauge") for line in lines)
     assert any(line.startswith('fms_sensor1{device="') for line in lines)
+
+
+def test_polling_stream_publishes_rounds(spark):
+    import time
+
+    from millstream.plans.polling import start_polling
+    from millstream.sinks.topics import TopicTarget
+
+    root = _fresh()
+    source = device_api.with_transport(FakeDevices())
+    query = start_polling(
+        spark, "http://devices.invalid/api", TopicTarget(topic="sensors", path=f"{root}/topic"),
+        f"{root}/checkpoint", f"{root}/failures", source=source,
+        options={"device_ids": "1-20", "partitions": "4", "round_seconds": "1"},
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 1):
+            time.sleep(1)
+    finally:
+        query.stop()
+    published = spark.read.schema("key string, value string").parquet(f"{root}/topic").collect()
+    assert published and {r.key for r in published} == {str(d) for d in range(1, 21) if d != 13}
+    assert all('"collected_at": "' in r.value for r in published)
+    failed = spark.read.parquet(f"{root}/failures").collect()
+    assert {r.device_id for r in failed} == {13}
