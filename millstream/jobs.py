@@ -191,6 +191,13 @@ def status_hour_check(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_
     return summary.status_counts(hourly.classified_hours(raw_readings(spark, tables_dir), [key]))
 
 
+def status_hour_samples(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR, rows: int = 20) -> DataFrame:
+    """Up to `rows` readings per status in one hour, in minute order, for the operator check."""
+    key = parse_hour_key(hour)
+    picked = summary.status_samples(hourly.classified_hours(raw_readings(spark, tables_dir), [key]), rows)
+    return picked.select("status", "time", "DeviceId", "collected_at", *HOUR_COLUMNS, "minute")
+
+
 def hourly_summary_job(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR, out_dir: str | None = None) -> DataFrame:
     """The scheduled summary of one hour: stored by dynamic overwrite and exported as JSON."""
     root = out_dir or fresh_dir(spark, "hourly_summary_job")

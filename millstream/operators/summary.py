@@ -8,7 +8,7 @@ whatever its volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.time import hour_fields, session_zone
@@ -90,6 +90,18 @@ def status_counts(classified: DataFrame) -> DataFrame:
     return long.withColumn("ok", F.col("n") > 0)
 
 
+def status_samples(classified: DataFrame, rows: int = 20) -> DataFrame:
+    """Up to `rows` readings of each status, earliest minute first, as an operator check shows them.
+
+    A per-status top-k: the window keeps only `rows` rows per status in each
+    task before the final pick, so a status with millions of rows costs no more
+    than one with twenty.
+    """
+    order = Window.partitionBy("status").orderBy(*[F.col(c) for c in HOUR_COLUMNS + ["minute", "time", "DeviceId"]])
+    ranked = classified.withColumn("_n", F.row_number().over(order))
+    return ranked.where(F.col("_n") <= rows).drop("_n")
+
+
 def late_summary_rows(
     classified: DataFrame,
     collector_offset: str = "+09:00",
