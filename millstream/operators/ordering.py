@@ -11,8 +11,8 @@ task. `global_rank` gets the same numbers from a distributed sort instead:
 3. Row counts per partition (one row per partition, a bound known in
    advance) give each partition's starting offset, broadcast to every task.
 4. A row's rank is the position of the first row with its key, found with a
-   window partitioned by the sort keys. The range partitioning already
-   clusters those keys, so that window adds no shuffle.
+   window partitioned by the sort keys before the checkpoint, where the range
+   partitioning already clusters those keys, so that window adds no shuffle.
 """
 
 from __future__ import annotations
@@ -30,23 +30,24 @@ def global_rank(df: DataFrame, order: list[Column], key_names: list[str], rank_c
     `order` are the sort expressions (with their null ordering) and
     `key_names` the columns they sort, which define ties.
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    placed = (
+    shared_root(df.sparkSession)
+    sorted_rows = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    # Ties are contiguous within one range partition, so the first position of a
+    # tie run is the smallest position among rows with the same key.
+    ties = Window.partitionBy(*key_names)
+    placed = sorted_rows.withColumn("_first", F.min("_mid").over(ties)).drop("_mid").checkpoint(eager=True)
+    local = F.col("_first") - F.shiftleft(F.col("_pid").cast("long"), 33)
     sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna({"_off": 0})
-    numbered = placed.join(F.broadcast(offsets), "_pid").withColumn("_row", F.col("_off") + local + 1)
-    ties = Window.partitionBy(*key_names)
-    return numbered.withColumn(rank_col, F.min("_row").over(ties)).drop("_pid", "_mid", "_off", "_row")
+    ranked = placed.join(F.broadcast(offsets), "_pid").withColumn(rank_col, F.col("_off") + local + 1)
+    return ranked.drop("_pid", "_first", "_off")
 
 
 # --- reference SQL (DuckDB, over a view `raw_readings`) -------------------------------
