@@ -130,20 +130,6 @@ def gauge_rows(latest: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def summary_gauge_rows(latest_summary: DataFrame, prefix: str = "") -> DataFrame:
-    """Long form of the summary gauges; the error rate is rounded half to even at 2 places."""
-    values = latest_summary.select(
-        F.col("DeviceId").cast("string").alias("device"),
-        F.bround(F.col("error_rate"), 2).alias("error_rate_summary"),
-        F.col("error_count").cast("double").alias("error_count_summary"),
-        F.col("total_count").cast("double").alias("total_count_summary"),
-    )
-    long = values.unpivot("device", list(SUMMARY_METRIC_NAMES.values()), "metric", "value")
-    return long.where(F.col("value").isNotNull()).select(
-        F.concat(F.lit(prefix), F.col("metric")).alias("metric"), "device", "value"
-    )
-
-
 def exposition_lines(gauges: DataFrame) -> DataFrame:
     """name{device="D"} value, one line per gauge."""
     line = F.concat(

@@ -15,18 +15,9 @@ from millstream.functions import json as J
 from millstream.functions.time import is_iso_datetime, written_minute_fields, written_second
 from millstream.schemas import ALERT_FIELDS, MINUTE_COLUMNS, MOTORS, READING_COLUMNS, SENSORS
 
-REQUIRED_FIELDS = ("time", "DeviceId")
 INTEGER_FIELDS = ["DeviceId"] + MOTORS
 DOUBLE_FIELDS = SENSORS
 
-# Reject reasons in the order the gate checks them.
-REJECT_REASONS = (
-    ["malformed_json", "missing_field", "bad_time", "bad_DeviceId"]
-    + [f"bad_{s}" for s in SENSORS]
-    + [f"bad_{m}" for m in MOTORS]
-    + ["bad_isFail"]
-)
-
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Adds `_text` (the value as UTF-8 text) and `_obj` (its JSON object as map<string, variant>).

@@ -28,7 +28,6 @@ from millstream.rules import (
     STATUS_NORMAL,
     QualityRules,
 )
-from millstream.schemas import READING_COLUMNS
 
 FLAG_COLUMNS = [
     "valid_device", "valid_time", "valid_isFail",
@@ -148,10 +147,6 @@ def classify(
     return out
 
 
-def reading_columns(df: DataFrame) -> DataFrame:
-    return df.select(*READING_COLUMNS)
-
-
 # --- reference SQL (DuckDB, over a view `raw_readings`) -------------------------------
 # These statements say what the transforms above compute, independently of Spark,
 # so tests can compare the two. Offsets beyond 18 hours or 59 minutes are invalid

@@ -12,7 +12,7 @@ retry it.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def resolve_hour(hour: str | HourKey | None = None, trigger: datetime | None = N
         return hour
     if hour is not None:
         return parse_hour_key(hour)
-    return previous_hour(trigger or datetime.utcnow(), zone)
+    return previous_hour(trigger or datetime.now(timezone.utc), zone)
 
 
 def classified_hours(raw: DataFrame, keys: list[HourKey], rules: QualityRules = DEFAULT_RULES) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millstream.schemas import (
@@ -93,8 +92,3 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files, one row per line, every character kept."""
     return spark.read.option("lineSep", "\n").text(path)
-
-
-def decode_key(df: DataFrame) -> DataFrame:
-    """Topic key bytes as UTF-8 text, NULL when the key is NULL."""
-    return df.withColumn("key", F.col("key").cast("string"))

@@ -81,3 +81,31 @@ def test_alert_messages_print_like_the_notifier(spark, request, folder):
 def test_alert_text_has_six_lines(spark, sf0001):
     for row in jobs.notify_alerts(spark, sf0001).select("text").limit(50).collect():
         assert len(row.text.split("\n")) == 6
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_decoded_keys_match_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = _by_offset(jobs.decode_sensor_messages(spark, tables), ["is_object", "keys"])
+    for m in _messages(tables, "sensor_messages"):
+        obj = brute.decode(m["value"])
+        want = (obj is not None, list(obj.keys()) if obj is not None else None)
+        key = (m["kafka_partition"], m["kafka_offset"])
+        assert (got[key][0], got[key][1]) == want, (key, got[key], want)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_required_fields_and_iso_filter_match_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    kept = {(r.kafka_partition, r.kafka_offset) for r in jobs.require_fields(spark, tables).collect()}
+    timed = {(r.kafka_partition, r.kafka_offset) for r in jobs.iso_time_filter(spark, tables).collect()}
+    want_kept, want_timed = set(), set()
+    for m in _messages(tables, "sensor_messages"):
+        obj = brute.decode(m["value"])
+        key = (m["kafka_partition"], m["kafka_offset"])
+        if obj is not None and "time" in obj and "DeviceId" in obj:
+            want_kept.add(key)
+        if obj is not None and "time" in obj and brute.is_iso(obj["time"]):
+            want_timed.add(key)
+    assert kept == want_kept
+    assert timed == want_timed
