@@ -165,3 +165,16 @@ GAUGE_ROWS_SQL = "\nUNION ALL\n".join(
 FROM ({LATEST_GAUGES_SQL}) AS g WHERE {f} IS NOT NULL"""
     for f in GAUGE_FIELDS
 )
+
+# Summary gauges round the rate half to even at two places, on the exact ratio.
+EXPORT_GAUGES_SQL = f"""SELECT 'fms_' || metric AS metric, device, value FROM ({GAUGE_ROWS_SQL}) AS r
+UNION ALL
+SELECT 'fms_' || m.metric, CAST(s.DeviceId AS VARCHAR), m.value
+FROM (SELECT *, (error_count * 10000) // total_count AS q, (error_count * 10000) % total_count AS rem
+      FROM ({LATEST_SUMMARY_GAUGES_SQL}) AS x) AS s,
+LATERAL (VALUES
+  ('error_rate_summary',
+   CAST(CASE WHEN 2 * s.rem > s.total_count OR (2 * s.rem = s.total_count AND s.q % 2 = 1)
+             THEN s.q + 1 ELSE s.q END AS DOUBLE) / 100.0),
+  ('error_count_summary', CAST(s.error_count AS DOUBLE)),
+  ('total_count_summary', CAST(s.total_count AS DOUBLE))) AS m(metric, value)"""

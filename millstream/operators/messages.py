@@ -174,3 +174,41 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
         J.as_string(J.field(obj, "time")).alias("time"),
         F.try_to_timestamp(event_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")).alias("event_time"),
     )
+
+
+# --- reference SQL (DuckDB, over views `sensor_messages` and `alert_messages`) ----------
+# Values are JSON objects when DuckDB's parser accepts them after bare NaN and Infinity
+# tokens are masked, the same masking the key listing uses.
+
+_MASKED = """regexp_replace(try(decode(value)), '([:\\[,]\\s*)(-?Infinity|NaN)(\\s*[,}\\]])', '\\1 0\\3', 'g')"""
+_IS_OBJECT = f"""COALESCE(CASE WHEN json_valid({_MASKED}) THEN json_type({_MASKED}) = 'OBJECT' END, false)"""
+
+SENSOR_TOPIC_SOURCE_SQL = """SELECT kafka_partition, kafka_offset, kafka_ts, decode(key) AS key, value FROM sensor_messages"""
+
+REQUIRE_FIELDS_SQL = f"""SELECT kafka_partition, kafka_offset FROM sensor_messages
+WHERE {_IS_OBJECT} AND json_exists({_MASKED}, '$.time') AND json_exists({_MASKED}, '$.DeviceId')"""
+
+ISO_TIME_FILTER_SQL = f"""SELECT kafka_partition, kafka_offset, t AS time FROM (
+  SELECT kafka_partition, kafka_offset,
+    CASE WHEN {_IS_OBJECT} AND json_type({_MASKED}, '$.time') = 'VARCHAR'
+         THEN json_extract_string({_MASKED}, '$.time') END AS t
+  FROM sensor_messages) AS m
+WHERE regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d(\\.\\d{{1,6}})?(Z|[+-]([01]\\d|2[0-3]):?[0-5]\\d)?')
+  AND substr(t, 1, 4) <> '0000'
+  AND try_strptime(substr(t, 1, 10), '%Y-%m-%d') IS NOT NULL"""
+
+DECODE_ALERT_MESSAGES_SQL = f"""SELECT kafka_partition, kafka_offset,
+  CASE WHEN json_type(v, '$.DeviceId') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.DeviceId') AS BIGINT) END AS DeviceId,
+  CASE WHEN json_type(v, '$.sensor1') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(v, '$.sensor1') AS DOUBLE) END AS sensor1,
+  CASE WHEN json_type(v, '$.sensor2') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(v, '$.sensor2') AS DOUBLE) END AS sensor2,
+  CASE WHEN json_type(v, '$.sensor3') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(v, '$.sensor3') AS DOUBLE) END AS sensor3,
+  CASE WHEN json_type(v, '$.motor1') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.motor1') AS BIGINT) END AS motor1,
+  CASE WHEN json_type(v, '$.motor2') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.motor2') AS BIGINT) END AS motor2,
+  CASE WHEN json_type(v, '$.motor3') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.motor3') AS BIGINT) END AS motor3,
+  CASE WHEN json_type(v, '$.isFail') = 'BOOLEAN' THEN CAST(json_extract(v, '$.isFail') AS BOOLEAN) END AS isFail,
+  CASE WHEN json_type(v, '$.time') = 'VARCHAR' THEN json_extract_string(v, '$.time') END AS time,
+  CASE WHEN json_type(v, '$.event_time') = 'VARCHAR'
+       THEN try_strptime(json_extract_string(v, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ') END AS event_time
+FROM (SELECT kafka_partition, kafka_offset, CASE WHEN {_IS_OBJECT} THEN {_MASKED} END AS v
+      FROM alert_messages) AS a
+WHERE v IS NOT NULL"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from millstream import jobs
-from millstream.operators import gauges, ordering, polling, quality, silence, summary, text
+from millstream.operators import gauges, messages, ordering, polling, quality, silence, summary, text
 from millstream.plans import hourly
 
 from .conftest import assert_same_rows, oracle
@@ -47,6 +47,11 @@ CASES = {
     "word_count_text_output": (jobs.word_count_text_output, text.WORD_COUNT_TEXT_OUTPUT_SQL),
     "silence_alerts": (jobs.silence_alerts, silence.SILENCE_ALERTS_SQL),
     "http_poll_source": (jobs.http_poll_source, polling.HTTP_POLL_SOURCE_SQL),
+    "export_gauges": (jobs.export_gauges, gauges.EXPORT_GAUGES_SQL),
+    "sensor_topic_source": (jobs.sensor_topic_source, messages.SENSOR_TOPIC_SOURCE_SQL),
+    "require_fields": (jobs.require_fields, messages.REQUIRE_FIELDS_SQL),
+    "iso_time_filter": (jobs.iso_time_filter, messages.ISO_TIME_FILTER_SQL),
+    "decode_alert_messages": (jobs.decode_alert_messages, messages.DECODE_ALERT_MESSAGES_SQL),
     "poll_failures": (jobs.poll_failures, polling.POLL_FAILURES_SQL),
 }
 
