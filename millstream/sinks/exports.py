@@ -41,14 +41,18 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(column).write.mode("overwrite").text(path)
 
 
-def exposition_text(lines: DataFrame) -> DataFrame:
-    """Gauge lines with # HELP and # TYPE headers, ordered so each metric's block is contiguous."""
+def exposition_text(lines: DataFrame, prefix: str = "fms_") -> DataFrame:
+    """Gauge lines with # HELP and # TYPE headers, ordered so each metric's block is contiguous.
+
+    The help texts are a constant table of one row per metric family, joined
+    on the full metric name.
+    """
     spark = lines.sparkSession
-    help_rows = spark.createDataFrame(list(METRIC_HELP.items()), "family string, help string")
+    help_rows = spark.createDataFrame(
+        [(prefix + family, text) for family, text in METRIC_HELP.items()], "metric string, help string"
+    )
     families = lines.select("metric").distinct()
-    headers = families.join(
-        F.broadcast(help_rows), families.metric.endswith(help_rows.family), "left"
-    ).select(
+    headers = families.join(F.broadcast(help_rows), "metric", "left").select(
         "metric",
         F.lit(0).alias("_part"),
         F.concat_ws(
@@ -62,9 +66,9 @@ def exposition_text(lines: DataFrame) -> DataFrame:
     return headers.unionByName(body)
 
 
-def write_exposition(lines: DataFrame, path: str) -> None:
+def write_exposition(lines: DataFrame, path: str, prefix: str = "fms_") -> None:
     """Scrape text: each metric's headers followed by its gauge lines, metrics range-partitioned."""
-    text = exposition_text(lines)
+    text = exposition_text(lines, prefix)
     (
         text.repartitionByRange("metric")
         .sortWithinPartitions("metric", "_part", "device")
