@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstream.functions import json as J
+from millstream.functions.time import session_zone, wall_clock
 
 PAIR = ["round_id", "device_id"]
 
@@ -48,10 +49,9 @@ def poll_failures(responses: DataFrame) -> DataFrame:
     return per_pair.where(F.col("_ok") == 0).select(*PAIR, "attempts", "_last.last_status", "_last.last_body_is_html")
 
 
-def collector_clock(zone: str = "Asia/Seoul") -> Column:
+def collector_clock(session_tz: str, zone: str = "Asia/Seoul") -> Column:
     """The collector's local wall clock as ISO text without zone, to the microsecond."""
-    local = F.from_utc_timestamp(F.current_timestamp(), zone)
-    return F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return F.date_format(wall_clock(F.current_timestamp(), zone, session_tz), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
 def with_collected_at(body: Column, stamp: Column) -> Column:
@@ -65,7 +65,7 @@ def with_collected_at(body: Column, stamp: Column) -> Column:
 
 def readings_to_publish(responses: DataFrame, clock: Column | None = None) -> DataFrame:
     """Per good (round, device): key is the body's DeviceId as text, value the body plus collected_at."""
-    stamp = clock if clock is not None else collector_clock()
+    stamp = clock if clock is not None else collector_clock(session_zone(responses.sparkSession))
     good = with_success(responses).where(F.col("success"))
     picked = good.groupBy(*PAIR).agg(
         F.min_by(F.struct("attempt", "body"), F.col("attempt")).alias("_a")

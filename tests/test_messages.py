@@ -109,3 +109,54 @@ def test_required_fields_and_iso_filter_match_brute_force(spark, request, folder
             want_timed.add(key)
     assert kept == want_kept
     assert timed == want_timed
+
+
+def test_end_to_end_summary_matches_brute_gate_then_reference_sql(spark, sf0001, tmp_path):
+    """Land with the brute-force gate, classify and summarise with DuckDB, compare with the Spark job."""
+    import duckdb
+    import pyarrow as pa
+
+    from millstream.operators import summary
+
+    rows = []
+    for m in _messages(sf0001, "sensor_messages"):
+        if brute.reject_reason(m["value"]) is None:
+            obj = brute.decode(m["value"])
+            fail = obj.get("isFail")
+            stamp = obj.get("collected_at")
+            rows.append({
+                "time": obj["time"], "DeviceId": brute.to_long(obj["DeviceId"]),
+                **{s: brute.to_double(obj[s]) for s in ("sensor1", "sensor2", "sensor3")},
+                **{k: brute.to_long(obj[k]) for k in ("motor1", "motor2", "motor3")},
+                "isFail": fail if isinstance(fail, bool) else None,
+                "collected_at": stamp if isinstance(stamp, str) else None,
+            })
+    schema = pa.schema([
+        ("time", pa.string()), ("DeviceId", pa.int64()), ("sensor1", pa.float64()), ("sensor2", pa.float64()),
+        ("sensor3", pa.float64()), ("motor1", pa.int64()), ("motor2", pa.int64()), ("motor3", pa.int64()),
+        ("isFail", pa.bool_()), ("collected_at", pa.string()),
+    ])
+    landed = pa.Table.from_pylist(rows, schema=schema)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("raw_readings", landed)
+    expected = con.sql(summary.HOURLY_ERROR_SUMMARY_SQL).to_arrow_table().to_pylist()
+    from .conftest import assert_same_rows
+
+    assert_same_rows(jobs.end_to_end_hourly_summary(spark, sf0001), expected)
+
+
+def test_polled_readings_keep_the_body_and_add_the_stamp(spark, sf0001):
+    import json
+
+    rows = jobs.poll_devices_to_topic(spark, sf0001, clock="2025-07-10T18:30:00.000001").collect()
+    bodies = {}
+    for r in pq.read_table(f"{sf0001}/poll_responses.parquet").to_pylist():
+        bodies[(r["round_id"], r["device_id"], r["attempt"])] = r["body"]
+    assert rows
+    for r in rows:
+        body = json.loads(bodies[(r.round_id, r.device_id, r.attempt)])
+        value = json.loads(r.value)
+        assert value.pop("collected_at") == "2025-07-10T18:30:00.000001"
+        assert value == body
+        assert r.key == str(body["DeviceId"])
