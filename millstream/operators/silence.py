@@ -15,6 +15,8 @@ facts keep the work distributed instead:
 * Buckets are ordered within one day per key, and the day boundaries are
   joined up from a per-day summary of first and last arrival. The largest
   window partition is one key-day of bucket summaries (2,880 rows at 30 s).
+  The bucket summary is checkpointed to the shared checkpoint folder, so the
+  arrivals are read once for both.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millstream.storage import shared_root
+
 THRESHOLD_SECONDS = 30
 
 
@@ -30,9 +34,16 @@ def _gaps(arrivals: DataFrame, keys: list[str], threshold_s: int) -> DataFrame:
     micros = F.unix_micros(F.col("arrival"))
     width = threshold_s * 1_000_000
     bucketed = arrivals.select(*keys, micros.alias("_t")).withColumn("_bucket", F.floor(F.col("_t") / width))
-    buckets = bucketed.groupBy(*keys, "_bucket").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     per_day = max(86_400_000_000 // width, 1)
-    buckets = buckets.withColumn("_day", F.floor(F.col("_bucket") / per_day))
+    # The bucket summary (at most one row per key and threshold-wide bucket) feeds both
+    # the within-day and the across-day gaps; checkpointing it reads the arrivals once.
+    shared_root(arrivals.sparkSession)
+    buckets = (
+        bucketed.groupBy(*keys, "_bucket")
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+        .withColumn("_day", F.floor(F.col("_bucket") / per_day))
+        .checkpoint(eager=True)
+    )
 
     in_day = Window.partitionBy(*keys, "_day").orderBy("_bucket")
     within = buckets.select(
