@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from millstream.functions import json as J
 from millstream.functions.time import is_iso_datetime, written_minute_fields, written_second
+from millstream.operators.quality import classified_readings_sql
+from millstream.operators.summary import hourly_summary_sql
 from millstream.schemas import ALERT_FIELDS, MINUTE_COLUMNS, MOTORS, READING_COLUMNS, SENSORS
 
 INTEGER_FIELDS = ["DeviceId"] + MOTORS
@@ -188,14 +190,22 @@ SENSOR_TOPIC_SOURCE_SQL = """SELECT kafka_partition, kafka_offset, kafka_ts, dec
 REQUIRE_FIELDS_SQL = f"""SELECT kafka_partition, kafka_offset FROM sensor_messages
 WHERE {_IS_OBJECT} AND json_exists({_MASKED}, '$.time') AND json_exists({_MASKED}, '$.DeviceId')"""
 
+
+
+def _iso_ok(t: str) -> str:
+    return (
+        f"COALESCE(regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d"
+        f"(\\.\\d{{1,6}})?(Z|[+-]([01]\\d|2[0-3]):?[0-5]\\d)?') AND substr({t}, 1, 4) <> '0000' "
+        f"AND try_strptime(substr({t}, 1, 10), '%Y-%m-%d') IS NOT NULL, false)"
+    )
+
+
 ISO_TIME_FILTER_SQL = f"""SELECT kafka_partition, kafka_offset, t AS time FROM (
   SELECT kafka_partition, kafka_offset,
     CASE WHEN {_IS_OBJECT} AND json_type({_MASKED}, '$.time') = 'VARCHAR'
          THEN json_extract_string({_MASKED}, '$.time') END AS t
   FROM sensor_messages) AS m
-WHERE regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d(\\.\\d{{1,6}})?(Z|[+-]([01]\\d|2[0-3]):?[0-5]\\d)?')
-  AND substr(t, 1, 4) <> '0000'
-  AND try_strptime(substr(t, 1, 10), '%Y-%m-%d') IS NOT NULL"""
+WHERE {_iso_ok('t')}"""
 
 DECODE_ALERT_MESSAGES_SQL = f"""SELECT kafka_partition, kafka_offset,
   CASE WHEN json_type(v, '$.DeviceId') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.DeviceId') AS BIGINT) END AS DeviceId,
@@ -212,3 +222,91 @@ DECODE_ALERT_MESSAGES_SQL = f"""SELECT kafka_partition, kafka_offset,
 FROM (SELECT kafka_partition, kafka_offset, CASE WHEN {_IS_OBJECT} THEN {_MASKED} END AS v
       FROM alert_messages) AS a
 WHERE v IS NOT NULL"""
+
+
+def _strip(s: str) -> str:
+    """ASCII white space removed from both ends (RE2 reads the escapes)."""
+    return f"regexp_replace({s}, '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g')"
+
+
+def _long_sql(f: str) -> str:
+    """Integer coercion of field `f` of JSON text `v`, as the gate defines it."""
+    t, s = f"json_type(v, '$.{f}')", f"json_extract_string(v, '$.{f}')"
+    d = f"TRY_CAST({s} AS DOUBLE)"
+    return f"""CASE {t}
+    WHEN 'BIGINT' THEN TRY_CAST({s} AS BIGINT)
+    WHEN 'UBIGINT' THEN TRY_CAST({s} AS BIGINT)
+    WHEN 'DOUBLE' THEN CASE WHEN isfinite({d}) AND abs(trunc({d})) < 9.2e18 THEN CAST(trunc({d}) AS BIGINT) END
+    WHEN 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN 1 ELSE 0 END
+    WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, '[ \\t\\n\\r\\f]*[+-]?[0-9]+[ \\t\\n\\r\\f]*')
+                             THEN TRY_CAST({_strip(s)} AS BIGINT) END
+  END"""
+
+
+def _double_sql(f: str) -> str:
+    """Double coercion of field `f` of JSON text `v`, as the gate defines it."""
+    t, s = f"json_type(v, '$.{f}')", f"json_extract_string(v, '$.{f}')"
+    return f"""CASE
+    WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({s} AS DOUBLE)
+    WHEN {t} = 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN 1.0 ELSE 0.0 END
+    WHEN {t} = 'VARCHAR' AND regexp_full_match(lower({s}),
+         '[ \\t\\n\\r\\f]*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)[ \\t\\n\\r\\f]*')
+      THEN TRY_CAST({_strip(s)} AS DOUBLE)
+  END"""
+
+
+_LONG_FIELDS = ["DeviceId", "motor1", "motor2", "motor3"]
+_DOUBLE_FIELDS = ["sensor1", "sensor2", "sensor3"]
+
+GATED_MESSAGES_SQL = f"""SELECT kafka_partition, kafka_offset, kafka_ts, key, value,
+  CASE WHEN NOT is_object THEN 'malformed_json'
+       WHEN NOT (json_exists(v, '$.time') AND json_exists(v, '$.DeviceId')) THEN 'missing_field'
+       WHEN NOT {_iso_ok('time')} THEN 'bad_time'
+       WHEN DeviceId IS NULL THEN 'bad_DeviceId'
+       WHEN sensor1 IS NULL THEN 'bad_sensor1'
+       WHEN sensor2 IS NULL THEN 'bad_sensor2'
+       WHEN sensor3 IS NULL THEN 'bad_sensor3'
+       WHEN motor1 IS NULL THEN 'bad_motor1'
+       WHEN motor2 IS NULL THEN 'bad_motor2'
+       WHEN motor3 IS NULL THEN 'bad_motor3'
+       WHEN json_exists(v, '$.isFail') AND json_type(v, '$.isFail') NOT IN ('NULL', 'BOOLEAN') THEN 'bad_isFail'
+  END AS reject_reason,
+  time, DeviceId, sensor1, sensor2, sensor3, motor1, motor2, motor3, isFail, collected_at
+FROM (
+  SELECT *,
+    {', '.join(f'{_long_sql(f)} AS {f}' for f in _LONG_FIELDS)},
+    {', '.join(f'{_double_sql(f)} AS {f}' for f in _DOUBLE_FIELDS)},
+    CASE WHEN json_type(v, '$.time') = 'VARCHAR' THEN json_extract_string(v, '$.time') END AS time,
+    CASE WHEN json_type(v, '$.isFail') = 'BOOLEAN' THEN json_extract_string(v, '$.isFail') = 'true' END AS isFail,
+    CASE WHEN json_type(v, '$.collected_at') = 'VARCHAR' THEN json_extract_string(v, '$.collected_at') END
+      AS collected_at
+  FROM (SELECT *, v IS NOT NULL AS is_object FROM (
+          SELECT *, CASE WHEN COALESCE(json_valid(try(decode(value))), false)
+                           AND json_type(try(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS v
+          FROM sensor_messages) AS d) AS o) AS g"""
+
+INGEST_GATE_DECISIONS_SQL = f"SELECT kafka_partition, kafka_offset, reject_reason FROM ({GATED_MESSAGES_SQL}) AS g"
+
+INGEST_REJECT_REPORT_SQL = f"""SELECT COALESCE(reject_reason, 'accepted') AS outcome, CAST(count(*) AS BIGINT) AS messages
+FROM ({GATED_MESSAGES_SQL}) AS g GROUP BY 1"""
+
+QUARANTINE_TABLE_SQL = f"""SELECT kafka_partition, kafka_offset, kafka_ts, decode(key) AS key, value, reject_reason
+FROM ({GATED_MESSAGES_SQL}) AS g WHERE reject_reason IS NOT NULL"""
+
+COERCE_TYPES_SQL = f"""SELECT kafka_partition, kafka_offset, DeviceId, sensor1, sensor2, sensor3, motor1, motor2, motor3
+FROM ({GATED_MESSAGES_SQL}) AS g WHERE reject_reason IS DISTINCT FROM 'malformed_json'"""
+
+LANDED_READINGS_SQL = f"""SELECT kafka_partition, kafka_offset, time, DeviceId, sensor1, sensor2, sensor3,
+  motor1, motor2, motor3, isFail, collected_at,
+  CAST(substr(time, 1, 4) AS INTEGER) AS year, substr(time, 6, 2) AS month, substr(time, 9, 2) AS day,
+  substr(time, 12, 2) AS hour, substr(time, 15, 2) AS minute
+FROM ({GATED_MESSAGES_SQL}) AS g WHERE reject_reason IS NULL"""
+
+SECOND_BUCKETS_SQL = f"""SELECT substr(time, 1, 4) || substr(time, 6, 2) || substr(time, 9, 2) || substr(time, 12, 2)
+    || substr(time, 15, 2) || substr(time, 18, 2) AS second, CAST(count(*) AS BIGINT) AS n
+FROM ({LANDED_READINGS_SQL}) AS l GROUP BY 1"""
+
+RAW_PARTITION_COUNTS_SQL = f"""SELECT year, month, day, hour, minute, CAST(count(*) AS BIGINT) AS rows
+FROM ({LANDED_READINGS_SQL}) AS l GROUP BY year, month, day, hour, minute"""
+
+END_TO_END_HOURLY_SUMMARY_SQL = hourly_summary_sql(classified_readings_sql(source=f"({LANDED_READINGS_SQL}) AS landed"))

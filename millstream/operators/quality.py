@@ -163,7 +163,7 @@ EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}T\d{2}:
 END"""
 
 
-def _classified_readings_sql(strict: bool) -> str:
+def classified_readings_sql(strict: bool = False, source: str = "raw_readings") -> str:
     strict_rule = (
         "WHEN DeviceId IS NULL OR sensor1 IS NULL OR sensor2 IS NULL OR sensor3 IS NULL THEN 'CHECK'"
         if strict else ""
@@ -198,11 +198,11 @@ FROM (
     COALESCE(motor1, 0) AS motor1, COALESCE(motor2, 0) AS motor2, COALESCE(motor3, 0) AS motor3,
     COALESCE(isFail, false) AS isFail, collected_at,
     {EVENT_TIME_SQL} AS ts
-  FROM raw_readings) AS filled"""
+  FROM {source}) AS filled"""
 
 
-CLASSIFIED_READINGS_SQL = _classified_readings_sql(strict=False)
-CLASSIFIED_READINGS_STRICT_SQL = _classified_readings_sql(strict=True)
+CLASSIFIED_READINGS_SQL = classified_readings_sql(strict=False)
+CLASSIFIED_READINGS_STRICT_SQL = classified_readings_sql(strict=True)
 
 FILL_DEFAULTS_SQL = """SELECT time, DeviceId, sensor1, sensor2, sensor3,
   COALESCE(motor1, 0) AS motor1, COALESCE(motor2, 0) AS motor2, COALESCE(motor3, 0) AS motor3,

@@ -52,6 +52,13 @@ CASES = {
     "require_fields": (jobs.require_fields, messages.REQUIRE_FIELDS_SQL),
     "iso_time_filter": (jobs.iso_time_filter, messages.ISO_TIME_FILTER_SQL),
     "decode_alert_messages": (jobs.decode_alert_messages, messages.DECODE_ALERT_MESSAGES_SQL),
+    "ingest_gate_decisions": (jobs.ingest_gate_decisions, messages.INGEST_GATE_DECISIONS_SQL),
+    "ingest_reject_report": (jobs.ingest_reject_report, messages.INGEST_REJECT_REPORT_SQL),
+    "quarantine_table": (jobs.quarantine_table, messages.QUARANTINE_TABLE_SQL),
+    "coerce_types": (jobs.coerce_types, messages.COERCE_TYPES_SQL),
+    "second_buckets": (jobs.second_buckets, messages.SECOND_BUCKETS_SQL),
+    "raw_partition_counts": (jobs.raw_partition_counts, messages.RAW_PARTITION_COUNTS_SQL),
+    "end_to_end_hourly_summary": (jobs.end_to_end_hourly_summary, messages.END_TO_END_HOURLY_SUMMARY_SQL),
     "poll_failures": (jobs.poll_failures, polling.POLL_FAILURES_SQL),
 }
 
