@@ -310,3 +310,10 @@ RAW_PARTITION_COUNTS_SQL = f"""SELECT year, month, day, hour, minute, CAST(count
 FROM ({LANDED_READINGS_SQL}) AS l GROUP BY year, month, day, hour, minute"""
 
 END_TO_END_HOURLY_SUMMARY_SQL = hourly_summary_sql(classified_readings_sql(source=f"({LANDED_READINGS_SQL}) AS landed"))
+
+DECODE_SENSOR_MESSAGES_SQL = """SELECT kafka_partition, kafka_offset, v IS NOT NULL AS is_object,
+  CASE WHEN v IS NOT NULL THEN json_keys(v) END AS keys
+FROM (SELECT kafka_partition, kafka_offset,
+        CASE WHEN COALESCE(json_valid(try(decode(value))), false) AND json_type(try(decode(value))) = 'OBJECT'
+             THEN try(decode(value)) END AS v
+      FROM sensor_messages) AS d"""

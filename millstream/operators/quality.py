@@ -227,3 +227,6 @@ CLASSIFY_STATUS_STRICT_SQL = f"""SELECT time, DeviceId, collected_at, status FRO
 
 ALERT_READINGS_SQL = f"""SELECT time, DeviceId, collected_at, status FROM ({CLASSIFIED_READINGS_SQL}) AS c
 WHERE status = 'ALERT'"""
+
+RAW_READINGS_SQL = """SELECT time, DeviceId, sensor1, sensor2, sensor3, motor1, motor2, motor3, isFail, collected_at
+FROM raw_readings"""

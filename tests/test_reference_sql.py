@@ -53,6 +53,9 @@ CASES = {
     "iso_time_filter": (jobs.iso_time_filter, messages.ISO_TIME_FILTER_SQL),
     "decode_alert_messages": (jobs.decode_alert_messages, messages.DECODE_ALERT_MESSAGES_SQL),
     "ingest_gate_decisions": (jobs.ingest_gate_decisions, messages.INGEST_GATE_DECISIONS_SQL),
+    "decode_sensor_messages": (jobs.decode_sensor_messages, messages.DECODE_SENSOR_MESSAGES_SQL),
+    "raw_file_stream": (jobs.raw_file_stream, quality.RAW_READINGS_SQL),
+    "stream_latest_gauges": (jobs.stream_latest_gauges, gauges.LATEST_GAUGES_SQL),
     "ingest_reject_report": (jobs.ingest_reject_report, messages.INGEST_REJECT_REPORT_SQL),
     "quarantine_table": (jobs.quarantine_table, messages.QUARANTINE_TABLE_SQL),
     "coerce_types": (jobs.coerce_types, messages.COERCE_TYPES_SQL),
