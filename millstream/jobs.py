@@ -269,13 +269,13 @@ def gauge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.gauge_rows(latest_gauges(spark, tables_dir))
 
 
-def export_gauges(spark: SparkSession, tables_dir: str, prefix: str = "fms_") -> DataFrame:
+def export_gauges(spark: SparkSession, tables_dir: str, prefix: str = G.METRIC_PREFIX) -> DataFrame:
     """Reading gauges and summary gauges per device, as (metric, device, value) rows."""
     per_device = G.latest_from_rollup(G.device_hour_rollup(classified_readings(spark, tables_dir)))
     return G.all_gauge_rows(per_device, prefix)
 
 
-def gauge_exposition(spark: SparkSession, tables_dir: str, prefix: str = "fms_") -> DataFrame:
+def gauge_exposition(spark: SparkSession, tables_dir: str, prefix: str = G.METRIC_PREFIX) -> DataFrame:
     return G.exposition_lines(export_gauges(spark, tables_dir, prefix))
 
 
@@ -462,7 +462,7 @@ def _classification_run(spark: SparkSession, tables_dir: str, label: str) -> Q.C
     root = fresh_dir(spark, label)
     paths = Q.ClassifyPaths(
         table=f"{root}/classified",
-        alerts=TopicTarget(topic="fms-alert-data", path=f"{root}/alert_topic"),
+        alerts=TopicTarget(topic="alerts", path=f"{root}/alert_topic"),
         snapshot=f"{root}/latest_snapshot",
         checkpoint=f"{root}/checkpoint",
     )

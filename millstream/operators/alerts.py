@@ -23,7 +23,7 @@ from millstream.schemas import MOTORS, SENSORS
 class AlertTemplate:
     """Six lines: a title, then one line each for device, sensors, motors, failure flag and time."""
 
-    title: str = ":rotating_light: *FMS ALERT*"
+    title: str = ":rotating_light: *Equipment ALERT*"
     device: str = "> *Device:* `{}`"
     sensors: str = "> *Sensors:* {}"
     motors: str = "> *Motors:* {}"

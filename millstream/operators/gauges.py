@@ -18,6 +18,10 @@ from millstream.operators.summary import HOURLY_ERROR_SUMMARY_SQL, error_rate, h
 from millstream.rules import STATUS_ALERT
 from millstream.schemas import HOUR_COLUMNS
 
+# Prefix of every published metric name (fms_sensor1, fms_error_rate_summary, ...), as the
+# scrapers and dashboards that read the gauges expect it.
+METRIC_PREFIX = "fms_"
+
 GAUGE_FIELDS = ["sensor1", "sensor2", "sensor3", "motor1", "motor2", "motor3", "isFail", "sensor_avg", "motor_total"]
 # Metric names of the reading gauges (without prefix) and of the summary gauges.
 GAUGE_METRIC_NAMES = {
@@ -167,9 +171,9 @@ FROM ({LATEST_GAUGES_SQL}) AS g WHERE {f} IS NOT NULL"""
 )
 
 # Summary gauges round the rate half to even at two places, on the exact ratio.
-EXPORT_GAUGES_SQL = f"""SELECT 'fms_' || metric AS metric, device, value FROM ({GAUGE_ROWS_SQL}) AS r
+EXPORT_GAUGES_SQL = f"""SELECT '{METRIC_PREFIX}' || metric AS metric, device, value FROM ({GAUGE_ROWS_SQL}) AS r
 UNION ALL
-SELECT 'fms_' || m.metric, CAST(s.DeviceId AS VARCHAR), m.value
+SELECT '{METRIC_PREFIX}' || m.metric, CAST(s.DeviceId AS VARCHAR), m.value
 FROM (SELECT *, (error_count * 10000) // total_count AS q, (error_count * 10000) % total_count AS rem
       FROM ({LATEST_SUMMARY_GAUGES_SQL}) AS x) AS s,
 LATERAL (VALUES

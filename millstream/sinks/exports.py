@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millstream.operators.gauges import METRIC_HELP
+from millstream.operators.gauges import METRIC_HELP, METRIC_PREFIX
 from millstream.schemas import SNAPSHOT_COLUMNS
 
 
@@ -41,7 +41,7 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(column).write.mode("overwrite").text(path)
 
 
-def exposition_text(lines: DataFrame, prefix: str = "fms_") -> DataFrame:
+def exposition_text(lines: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
     """Gauge lines with # HELP and # TYPE headers, ordered so each metric's block is contiguous.
 
     The help texts are a constant table of one row per metric family, joined
@@ -66,7 +66,7 @@ def exposition_text(lines: DataFrame, prefix: str = "fms_") -> DataFrame:
     return headers.unionByName(body)
 
 
-def write_exposition(lines: DataFrame, path: str, prefix: str = "fms_") -> None:
+def write_exposition(lines: DataFrame, path: str, prefix: str = METRIC_PREFIX) -> None:
     """Scrape text: each metric's headers followed by its gauge lines, metrics range-partitioned."""
     text = exposition_text(lines, prefix)
     (
