@@ -103,3 +103,22 @@ def test_repartitioning_changes_nothing(spark, sf0001):
     a = summary.hourly_error_summary(quality.classify(jobs.raw_readings(spark, sf0001)))
     b = summary.hourly_error_summary(quality.classify(jobs.raw_readings(spark, sf0001).repartition(3, "time")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hour_pruning_keeps_every_reading_of_the_hours(spark, odd):
+    """Summaries of many single hours read through the raw pre-filter equal the full summary's rows."""
+    from millstream import jobs
+    from millstream.operators.hours import parse_hour_key
+    from millstream.plans import hourly
+
+    full = jobs.hourly_error_summary(spark, odd)
+    keys = sorted({f"{r.year}{r.month}{r.day}{r.hour}" for r in full.select("year", "month", "day", "hour").collect()})
+    picked = [parse_hour_key(k) for k in keys[:: max(1, len(keys) // 60)][:60]]
+    pruned = hourly.hour_summary(jobs.raw_readings(spark, odd), picked)
+    wanted = {(k.year, f"{k.month:02d}", f"{k.day:02d}", f"{k.hour:02d}") for k in picked}
+    expected = full.join(
+        spark.createDataFrame(list(wanted), "year int, month string, day string, hour string"),
+        ["year", "month", "day", "hour"],
+    )
+    assert pruned.exceptAll(expected.select(*pruned.columns)).count() == 0
+    assert expected.select(*pruned.columns).exceptAll(pruned).count() == 0

@@ -159,3 +159,12 @@ def test_polling_stream_publishes_rounds(spark):
     assert all('"collected_at": "' in r.value for r in published)
     failed = spark.read.parquet(f"{root}/failures").collect()
     assert {r.device_id for r in failed} == {13}
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from millstream.__main__ import available_jobs, main
+
+    assert {"hourly_error_summary", "word_count", "hourly_summary_job"} <= set(available_jobs())
+    out = f"{_fresh()}/result"
+    main(["hourly_summary_job", sf0001, out, "--param", "hour=2025071012"])
+    assert spark.read.parquet(out).columns[:2] == ["DeviceId", "year"]
