@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    spark-submit --py-files millstream.zip -m millstream hourly_error_summary /data/tables /data/out/summary
+    spark-submit --py-files millstream.zip millstream/__main__.py hourly_error_summary /data/tables /data/out/summary
     python -m millstream hourly_summary_job /data/tables /data/out/hour --param hour=2025071012
 
 The Spark master, resources and `spark.checkpoint.dir` come from spark-submit
