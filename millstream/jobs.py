@@ -60,10 +60,12 @@ DEFAULT_HOUR = "2025071012"
 
 
 def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw readings table, spread over the session's cores when it is a single split."""
     return spread_small_scan(read_raw_readings(spark, table_path(tables_dir, "raw_readings")))
 
 
 def classified_readings(spark: SparkSession, tables_dir: str, rules=DEFAULT_RULES) -> DataFrame:
+    """Every raw reading classified by `rules` (the lenient NULL policy by default)."""
     return quality.classify(raw_readings(spark, tables_dir), rules)
 
 
@@ -77,24 +79,29 @@ def audit_stamps(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
 
 
 def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten reading columns with NULL motors as 0 and a NULL failure flag as false."""
     return quality.fill_defaults(raw_readings(spark, tables_dir).select(*READING_COLUMNS))
 
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's time string and its strictly parsed instant (NULL when it does not parse)."""
     return quality.with_event_time(raw_readings(spark, tables_dir)).select("time", "timestamp")
 
 
 def derive_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's sensor average and motor total, motors taken after defaults."""
     filled = quality.fill_defaults(raw_readings(spark, tables_dir))
     return quality.derive_metrics(filled).select("time", "DeviceId", "collected_at", "sensor_avg", "motor_total")
 
 
 def time_partitions(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Year and two-digit month, day, hour and minute of each reading's event time in `zone`."""
     timed = quality.with_event_time(raw_readings(spark, tables_dir).select("time"))
     return quality.with_time_partitions(timed, zone=zone).select("time", *MINUTE_COLUMNS)
 
 
 def key_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each reading's device id, event time and failure flag are usable."""
     readings = quality.with_event_time(quality.fill_defaults(raw_readings(spark, tables_dir)))
     return quality.with_validity(readings).select(
         "time", "DeviceId", "collected_at", "valid_device", "valid_time", "valid_isFail"
@@ -102,6 +109,7 @@ def key_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each sensor and motor value lies in its inclusive range (NaN is outside)."""
     readings = quality.with_event_time(quality.fill_defaults(raw_readings(spark, tables_dir)))
     return quality.with_validity(readings).select(
         "time", "DeviceId", "collected_at",
@@ -110,10 +118,12 @@ def range_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NORMAL, ALERT or CHECK for every reading, with three-valued NULL handling."""
     return classified_readings(spark, tables_dir).select("time", "DeviceId", "collected_at", "status")
 
 
 def classify_status_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NORMAL, ALERT or CHECK, where a missing device id or sensor needs a check."""
     return classified_readings(spark, tables_dir, STRICT_RULES).select(
         "time", "DeviceId", "collected_at", "status"
     )
@@ -129,10 +139,12 @@ def route_by_status(spark: SparkSession, tables_dir: str, status: str = "ALERT")
 
 
 def summary_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device id and status of every classified reading that has a device id."""
     return summary.summary_input(classified_readings(spark, tables_dir))
 
 
 def device_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device over the whole table: readings and ALERT readings."""
     return summary.device_error_counts(classified_readings(spark, tables_dir))
 
 
@@ -142,18 +154,22 @@ def hourly_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_error_summary_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly error rates per device under the strict NULL policy."""
     return summary.hourly_error_summary(classified_readings(spark, tables_dir, STRICT_RULES))
 
 
 def status_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per UTC hour and status, with zero counts for absent statuses."""
     return summary.status_counts_by_hour(classified_readings(spark, tables_dir))
 
 
 def status_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows in each (status, UTC hour) partition the classified table is written into."""
     return summary.status_partition_counts(classified_readings(spark, tables_dir))
 
 
 def summary_rerun_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device-hours whose scheduled summary ran before some of their readings were collected."""
     return summary.late_summary_rows(classified_readings(spark, tables_dir)).select(
         "DeviceId", *HOUR_COLUMNS, "late_rows", "total_count"
     )
@@ -258,14 +274,17 @@ def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, the latest known value of each measure; a missing value never overwrites one."""
     return G.latest_gauges(classified_readings(spark, tables_dir))
 
 
 def latest_summary_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, its summary row from the latest hour in which it has one."""
     return G.latest_summary_gauges(hourly_error_summary(spark, tables_dir)).select(*SUMMARY_COLUMNS)
 
 
 def gauge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest measure values as (metric, device, value) rows."""
     return G.gauge_rows(latest_gauges(spark, tables_dir))
 
 
@@ -276,6 +295,7 @@ def export_gauges(spark: SparkSession, tables_dir: str, prefix: str = G.METRIC_P
 
 
 def gauge_exposition(spark: SparkSession, tables_dir: str, prefix: str = G.METRIC_PREFIX) -> DataFrame:
+    """Scrape text lines name{device="D"} value for every published gauge."""
     return G.exposition_lines(export_gauges(spark, tables_dir, prefix))
 
 
@@ -283,6 +303,7 @@ def gauge_exposition(spark: SparkSession, tables_dir: str, prefix: str = G.METRI
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The operator note lines table."""
     return read_text_lines(spark, table_path(tables_dir, "text_lines"))
 
 
@@ -292,10 +313,12 @@ def text_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-sensitive counts of words split on Unicode white space."""
     return T.word_count(text_source(spark, tables_dir))
 
 
 def word_count_ascii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts split on runs of ASCII white space, keeping a leading empty word."""
     return T.word_count_ascii(text_source(spark, tables_dir))
 
 
@@ -310,10 +333,12 @@ def word_count_text_output(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensor topic as landed rows, spread over the cores when it is a single split."""
     return spread_small_scan(read_topic_table(spark, table_path(tables_dir, "sensor_messages")))
 
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert topic as landed rows, spread over the cores when it is a single split."""
     return spread_small_scan(read_topic_table(spark, table_path(tables_dir, "alert_messages")))
 
 
@@ -323,22 +348,26 @@ def sensor_topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each sensor message is one JSON object, and its top-level keys in order."""
     decoded = M.with_object_summary(M.decode_messages(sensor_messages(spark, tables_dir)))
     return decoded.select("kafka_partition", "kafka_offset", "is_object", "keys")
 
 
 def require_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor messages whose JSON object has both a time and a DeviceId field."""
     decoded = M.decode_messages(sensor_messages(spark, tables_dir))
     return decoded.where(M.has_required_fields(F.col("_obj"))).select("kafka_partition", "kafka_offset")
 
 
 def iso_time_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor messages whose time field is an ISO 8601 date-time naming a real instant."""
     decoded = M.decode_messages(sensor_messages(spark, tables_dir))
     timed = decoded.where(J.has_field(F.col("_obj"), "time")).withColumn("time", M.time_text(F.col("_obj")))
     return timed.where(is_iso_datetime(F.col("time"))).select("kafka_partition", "kafka_offset", "time")
 
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device id, sensors and motors of each decoded message as numbers, NULL where coercion fails."""
     decoded = M.decode_messages(sensor_messages(spark, tables_dir)).where(F.col("_obj").isNotNull())
     fields = ["DeviceId", "sensor1", "sensor2", "sensor3", "motor1", "motor2", "motor3"]
     return M.coerced(decoded).select(
@@ -347,22 +376,27 @@ def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gated_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor messages with their reject reason (NULL means accepted) and coerced fields."""
     return M.gate(sensor_messages(spark, tables_dir))
 
 
 def ingest_gate_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest gate's first failing check for each sensor message, or NULL."""
     return gated_messages(spark, tables_dir).select("kafka_partition", "kafka_offset", "reject_reason")
 
 
 def ingest_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor messages per ingest outcome: accepted or each reject reason."""
     return M.reject_report(gated_messages(spark, tables_dir))
 
 
 def quarantine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected sensor messages with their raw bytes and reason, for inspection and replay."""
     return M.quarantined_rows(gated_messages(spark, tables_dir))
 
 
 def second_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted messages per event second written in their time string."""
     return M.second_buckets(gated_messages(spark, tables_dir))
 
 
@@ -372,6 +406,7 @@ def landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted readings per raw minute partition they land in."""
     return M.raw_partition_counts(landed_readings(spark, tables_dir))
 
 
@@ -382,10 +417,12 @@ def end_to_end_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def encode_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw reading as a keyed message: device id text and the full record as JSON."""
     return M.encode_reading(raw_readings(spark, tables_dir))
 
 
 def decode_alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert topic messages decoded into typed alert rows."""
     return M.decode_alerts(alert_messages(spark, tables_dir))
 
 
@@ -404,10 +441,12 @@ def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings while the whole sensor topic stays silent for over 30 seconds, every 30 seconds."""
     return S.silence_alerts(_arrivals(spark, tables_dir))
 
 
 def silence_alerts_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings while one device's messages stop for over 30 seconds, every 30 seconds."""
     keyed = _arrivals(spark, tables_dir).where(F.col("key").isNotNull())
     return S.silence_alerts(keyed.withColumn("device", F.col("key").cast("string")), keys=["device"])
 
@@ -416,6 +455,7 @@ def silence_alerts_per_device(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def poll_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device API responses table, one row per request attempt."""
     return read_poll_responses(spark, table_path(tables_dir, "poll_responses"))
 
 
@@ -425,6 +465,7 @@ def http_poll_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that gave no reading in a round, with how their last attempt failed."""
     return P.poll_failures(poll_responses(spark, tables_dir))
 
 
@@ -459,6 +500,7 @@ def ingest_sensor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _classification_run(spark: SparkSession, tables_dir: str, label: str) -> Q.ClassifyPaths:
+    """Drain the raw table through the classification stream and its followers into fresh folders."""
     root = fresh_dir(spark, label)
     paths = Q.ClassifyPaths(
         table=f"{root}/classified",

@@ -54,10 +54,12 @@ class HourKey:
         return HourKey(moment.year, moment.month, moment.day, moment.hour)
 
 
-def parse_hour_key(key: str) -> HourKey:
-    """Accepts 'YYYYMMDDHH' or 'YYYY-MM-DD-HH'; anything that names no real hour raises ValueError."""
+def parse_hour_key(key: str, compact_only: bool = False) -> HourKey:
+    """Accepts 'YYYYMMDDHH' (and 'YYYY-MM-DD-HH' unless `compact_only`); anything else raises ValueError."""
     text = key.strip() if isinstance(key, str) else ""
-    m = re.fullmatch(r"(\d{4})(\d{2})(\d{2})(\d{2})", text) or re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})-(\d{2})", text)
+    m = re.fullmatch(r"(\d{4})(\d{2})(\d{2})(\d{2})", text)
+    if not m and not compact_only:
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})-(\d{2})", text)
     if not m:
         raise ValueError(f"not an hour key: {key!r}")
     year, month, day, hour = (int(g) for g in m.groups())

@@ -28,12 +28,15 @@ from millstream.sinks.tables import overwrite_summary_hours
 from millstream.sources.tables import read_summary, tolerant_scan
 
 
-def resolve_hour(hour: str | HourKey | None = None, trigger: datetime | None = None, zone: str = "Asia/Seoul") -> HourKey:
+def resolve_hour(
+    hour: str | HourKey | None = None, trigger: datetime | None = None, zone: str = "Asia/Seoul",
+    compact_only: bool = False,
+) -> HourKey:
     """An explicit key, else the hour before the trigger time (now by default) in `zone`."""
     if isinstance(hour, HourKey):
         return hour
     if hour is not None:
-        return parse_hour_key(hour)
+        return parse_hour_key(hour, compact_only)
     return previous_hour(trigger or datetime.now(timezone.utc), zone)
 
 
@@ -60,8 +63,11 @@ def hourly_summary_job(
     hour: str | HourKey | None = None,
     rules: QualityRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Summarise one hour into the summary table and the JSON export; returns the hour's rows."""
-    key = resolve_hour(hour)
+    """Summarise one hour into the summary table and the JSON export; returns the hour's rows.
+
+    The scheduler passes a ten-digit key; anything else fails before any read.
+    """
+    key = resolve_hour(hour, compact_only=True)
     raw = tolerant_scan(spark, raw_path, RAW_SCHEMA)
     rows = hour_summary(raw, [key], rules)
     overwrite_summary_hours(rows, targets.table)

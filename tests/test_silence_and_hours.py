@@ -62,3 +62,11 @@ def test_python_float_text(spark):
 def test_scrape_value_text(spark):
     df = spark.createDataFrame([(3069.0,), (15.83,), (float("nan"),)], "d double")
     assert [r.t for r in df.select(scrape_value_text(F.col("d")).alias("t")).collect()] == ["3069.0", "15.83", "NaN"]
+
+
+def test_scheduled_job_takes_only_compact_keys():
+    from millstream.plans.hourly import resolve_hour
+
+    assert resolve_hour("2025071012", compact_only=True).compact == "2025071012"
+    with pytest.raises(ValueError):
+        resolve_hour("2025-07-10-12", compact_only=True)
