@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millstream.schemas import (
@@ -71,6 +72,21 @@ def read_classified(spark: SparkSession, path: str) -> DataFrame:
     return tolerant_scan(spark, path, CLASSIFIED_SCHEMA)
 
 
+def classified_hour_scan(
+    spark: SparkSession, path: str, year: int, month: str, day: str, hour: str, status: str | None = None
+) -> DataFrame:
+    """One UTC hour of the stored classified table (one status, or all), read from the table root.
+
+    The filters are on partition columns, so Spark lists and reads only the
+    matching status and hour folders, and the sink's commit log decides which
+    files belong to the table.
+    """
+    rows = read_classified(spark, path).where(
+        (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day) & (F.col("hour") == hour)
+    )
+    return rows.where(F.col("status") == status) if status else rows
+
+
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """The hourly summary table; empty until the first hour is written."""
     return tolerant_scan(spark, path, SUMMARY_SCHEMA)

@@ -168,3 +168,23 @@ def test_command_line_runs_a_job(spark, sf0001):
     out = f"{_fresh()}/result"
     main(["hourly_summary_job", sf0001, out, "--param", "hour=2025071012"])
     assert spark.read.parquet(out).columns[:2] == ["DeviceId", "year"]
+
+
+def test_classified_hour_scan_prunes_partitions(spark, sf0001):
+    import contextlib
+    import io
+
+    from millstream.sinks.tables import write_classified
+    from millstream.sources.tables import classified_hour_scan
+
+    table = f"{_fresh()}/classified"
+    write_classified(jobs.classified_readings(spark, sf0001), table)
+    one = classified_hour_scan(spark, table, 2025, "07", "10", "12", status="ALERT")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        one.explain()
+    partition_filters = out.getvalue().split("PartitionFilters: [")[1].split("]")[0]
+    assert "isnotnull(year#" in partition_filters and "isnotnull(status" in partition_filters
+    expected = jobs.select_hour(spark, sf0001, "2025071012").where("status = 'ALERT'").count()
+    assert one.count() == expected
+    assert classified_hour_scan(spark, f"{_fresh()}/missing", 2025, "07", "10", "12").count() == 0
