@@ -79,3 +79,50 @@ def test_hourly_summary_stream_matches_closed_hours(spark, sf0001):
 
 def test_raw_file_stream_reads_every_row_once(spark, sf0001):
     _same(jobs.raw_file_stream(spark, sf0001), jobs.raw_readings(spark, sf0001).select(*READING_COLUMNS))
+
+
+READING_DDL = (
+    "time string, DeviceId bigint, sensor1 double, sensor2 double, sensor3 double, "
+    "motor1 bigint, motor2 bigint, motor3 bigint, isFail boolean, collected_at string"
+)
+
+
+def test_null_measure_keeps_the_older_gauge(spark):
+    # Made-up readings: device 2 reports twice; the newer reading lacks sensor1.
+    rows = [
+        ("2025-07-10T16:42:18Z", 2, 74.25, 87.2, 72.03, 1172, 810, 1087, False, "2025-07-11T01:42:18.1"),
+        ("2025-07-10T16:42:28Z", 2, None, 85.8, 78.41, 1194, 954, 1240, False, "2025-07-11T01:42:28.1"),
+    ]
+    from millstream.operators import gauges
+
+    latest = gauges.latest_gauges(quality.classify(spark.createDataFrame(rows, READING_DDL))).collect()[0]
+    assert latest.sensor1 == 74.25 and latest.sensor2 == 85.8 and latest.motor1 == 1194
+    assert latest.sensor_avg == (74.25 + 87.2 + 72.03) / 3.0
+
+
+def test_late_row_misses_the_closed_stream_hour_but_not_the_rerun(spark):
+    root = _fresh()
+    raw = f"{root}/raw"
+    on_time = [
+        (f"2025-07-10T{h:02d}:{m:02d}:00Z", 5, 50.0, 50.0, 50.0, 1000, 1000, 1000, False, "x")
+        for h in (9, 10, 11) for m in (5, 35)
+    ]
+    spark.createDataFrame(on_time, READING_DDL).write.parquet(f"{raw}/a")
+    summary_path, checkpoint = f"{root}/summary", f"{root}/checkpoint"
+
+    def run():
+        classified = Q.classified_stream(Q.raw_file_stream(spark, raw))
+        Q.drain([Q.start_hourly_summary(Q.hourly_summary_stream(classified), summary_path, checkpoint, Q.DRAIN)])
+
+    run()
+    # A reading for 09:00, collected after its hour closed (the watermark is past 10:10).
+    late = [("2025-07-10T09:50:00Z", 5, 50.0, 50.0, 150.5, 1000, 1000, 1000, False, "late")]
+    spark.createDataFrame(late, READING_DDL).write.parquet(f"{raw}/b")
+    run()
+    streamed = {r.hour: r.total_count for r in spark.read.parquet(summary_path).collect()}
+    assert streamed.get("09") == 2
+    rerun = quality.classify(spark.read.schema(READING_DDL).parquet(f"{raw}/a", f"{raw}/b"))
+    from millstream.operators import summary
+
+    batch = {r.hour: (r.total_count, r.error_count) for r in summary.hourly_error_summary(rerun).collect()}
+    assert batch["09"] == (3, 1)
