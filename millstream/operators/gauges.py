@@ -182,3 +182,9 @@ LATERAL (VALUES
              THEN s.q + 1 ELSE s.q END AS DOUBLE) / 100.0),
   ('error_count_summary', CAST(s.error_count AS DOUBLE)),
   ('total_count_summary', CAST(s.total_count AS DOUBLE))) AS m(metric, value)"""
+
+GAUGE_EXPOSITION_SQL = f"""SELECT metric, device,
+  metric || '{{device="' || device || '"}} ' ||
+    CASE WHEN isnan(value) THEN 'NaN' WHEN value = 'Infinity'::DOUBLE THEN '+Inf'
+         WHEN value = '-Infinity'::DOUBLE THEN '-Inf' ELSE CAST(value AS VARCHAR) END AS line
+FROM ({EXPORT_GAUGES_SQL}) AS g"""

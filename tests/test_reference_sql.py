@@ -48,6 +48,7 @@ CASES = {
     "silence_alerts": (jobs.silence_alerts, silence.SILENCE_ALERTS_SQL),
     "http_poll_source": (jobs.http_poll_source, polling.HTTP_POLL_SOURCE_SQL),
     "export_gauges": (jobs.export_gauges, gauges.EXPORT_GAUGES_SQL),
+    "gauge_exposition": (jobs.gauge_exposition, gauges.GAUGE_EXPOSITION_SQL),
     "sensor_topic_source": (jobs.sensor_topic_source, messages.SENSOR_TOPIC_SOURCE_SQL),
     "require_fields": (jobs.require_fields, messages.REQUIRE_FIELDS_SQL),
     "iso_time_filter": (jobs.iso_time_filter, messages.ISO_TIME_FILTER_SQL),
