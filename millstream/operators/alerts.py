@@ -85,3 +85,50 @@ def alert_messages(messages: DataFrame, template: AlertTemplate = AlertTemplate(
         _fill(template.at, F.col("at")),
     )
     return parts.withColumn("text", text)
+
+
+# --- reference SQL (DuckDB, over a view `alert_messages`) ------------------------------
+# DuckDB prints a double as Python's repr() does (95.0, 1e-05, 1e+16), so each value can be
+# rendered the way the notifier printed it.
+
+
+def _repr_sql(f: str, absent: str, bare_strings: bool) -> str:
+    t, s = f"json_type(v, '$.{f}')", f"json_extract_string(v, '$.{f}')"
+    d = f"TRY_CAST({s} AS DOUBLE)"
+    quoted = s if bare_strings else f"'''' || replace(replace({s}, '\\\\', '\\\\\\\\'), '''', '\\\\''') || ''''"
+    return f"""CASE WHEN NOT json_exists(v, '$.{f}') THEN '{absent.replace("'", "''")}'
+    WHEN {t} IN ('BIGINT', 'UBIGINT') THEN {s}
+    WHEN {t} = 'DOUBLE' THEN CASE WHEN isnan({d}) THEN 'nan' WHEN {d} = 'Infinity'::DOUBLE THEN 'inf'
+                                  WHEN {d} = '-Infinity'::DOUBLE THEN '-inf' ELSE CAST({d} AS VARCHAR) END
+    WHEN {t} = 'VARCHAR' THEN {quoted}
+    WHEN {t} = 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN 'True' ELSE 'False' END
+    WHEN {t} = 'NULL' THEN 'None'
+    ELSE CAST(json_extract(v, '$.{f}') AS VARCHAR) END"""
+
+
+def _listing_sql(names: list[str]) -> str:
+    return "'[' || " + " || ', ' || ".join(f"({_repr_sql(n, chr(39) + 'N/A' + chr(39), False)})" for n in names) + " || ']'"
+
+
+def _line(template: str, column: str) -> str:
+    before, after = template.split("{}", 1)
+    return "'" + before.replace("'", "''") + "' || " + column + " || '" + after.replace("'", "''") + "'"
+
+
+_T = AlertTemplate()
+
+NOTIFY_ALERTS_SQL = f"""SELECT kafka_partition, kafka_offset, device, sensors, motors, is_fail, "at",
+  '{_T.title}' || chr(10) || {_line(_T.device, 'device')} || chr(10) || {_line(_T.sensors, 'sensors')} || chr(10)
+    || {_line(_T.motors, 'motors')} || chr(10) || {_line(_T.is_fail, 'is_fail')} || chr(10) || {_line(_T.at, '"at"')} AS text
+FROM (
+  SELECT kafka_partition, kafka_offset,
+    {_repr_sql('DeviceId', 'Unknown', True)} AS device,
+    {_listing_sql(SENSORS)} AS sensors,
+    {_listing_sql(MOTORS)} AS motors,
+    {_repr_sql('isFail', 'False', True)} AS is_fail,
+    {_repr_sql('time', 'unknown', True)} AS "at"
+  FROM (SELECT kafka_partition, kafka_offset,
+          CASE WHEN COALESCE(json_valid(try(decode(value))), false) AND json_type(try(decode(value))) = 'OBJECT'
+               THEN try(decode(value)) END AS v
+        FROM alert_messages) AS d
+  WHERE v IS NOT NULL) AS p"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from millstream import jobs
-from millstream.operators import gauges, messages, ordering, polling, quality, silence, summary, text
+from millstream.operators import alerts, gauges, messages, ordering, polling, quality, silence, summary, text
 from millstream.plans import hourly
 
 from .conftest import assert_same_rows, oracle
@@ -49,6 +49,7 @@ CASES = {
     "http_poll_source": (jobs.http_poll_source, polling.HTTP_POLL_SOURCE_SQL),
     "export_gauges": (jobs.export_gauges, gauges.EXPORT_GAUGES_SQL),
     "gauge_exposition": (jobs.gauge_exposition, gauges.GAUGE_EXPOSITION_SQL),
+    "notify_alerts": (jobs.notify_alerts, alerts.NOTIFY_ALERTS_SQL),
     "sensor_topic_source": (jobs.sensor_topic_source, messages.SENSOR_TOPIC_SOURCE_SQL),
     "require_fields": (jobs.require_fields, messages.REQUIRE_FIELDS_SQL),
     "iso_time_filter": (jobs.iso_time_filter, messages.ISO_TIME_FILTER_SQL),
