@@ -317,3 +317,9 @@ FROM (SELECT kafka_partition, kafka_offset,
         CASE WHEN COALESCE(json_valid(try(decode(value))), false) AND json_type(try(decode(value))) = 'OBJECT'
              THEN try(decode(value)) END AS v
       FROM sensor_messages) AS d"""
+
+ENCODE_READING_SQL = """SELECT CAST(DeviceId AS VARCHAR) AS key,
+  to_json({'time': time, 'DeviceId': DeviceId, 'sensor1': sensor1, 'sensor2': sensor2, 'sensor3': sensor3,
+           'motor1': motor1, 'motor2': motor2, 'motor3': motor3, 'isFail': isFail,
+           'collected_at': collected_at}) AS value
+FROM raw_readings"""

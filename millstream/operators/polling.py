@@ -95,3 +95,17 @@ POLL_FAILURES_SQL = f"""SELECT round_id, device_id, CAST(count(*) AS INTEGER) AS
 FROM poll_responses
 GROUP BY round_id, device_id
 HAVING NOT bool_or({_GOOD})"""
+
+# The collector stamp is the clock of the run; values compare by decoded fields without it.
+POLL_DEVICES_TO_TOPIC_SQL = f"""SELECT round_id, device_id, attempt,
+  CASE json_type(body, '$.DeviceId')
+    WHEN 'VARCHAR' THEN json_extract_string(body, '$.DeviceId')
+    WHEN 'BIGINT' THEN json_extract_string(body, '$.DeviceId')
+    WHEN 'UBIGINT' THEN json_extract_string(body, '$.DeviceId')
+    WHEN 'DOUBLE' THEN CAST(TRY_CAST(json_extract_string(body, '$.DeviceId') AS DOUBLE) AS VARCHAR)
+    WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string(body, '$.DeviceId') = 'true' THEN 'True' ELSE 'False' END
+    WHEN 'NULL' THEN 'None' END AS key,
+  regexp_replace(body, '\\}}\\s*$', ', "collected_at": "1970-01-01T00:00:00.000000"}}') AS value
+FROM poll_responses
+WHERE {_GOOD} AND json_exists(body, '$.DeviceId')
+QUALIFY row_number() OVER (PARTITION BY round_id, device_id ORDER BY attempt) = 1"""

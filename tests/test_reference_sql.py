@@ -87,3 +87,30 @@ def test_silence_per_device_matches_reference_sql(spark, sf0001, odd):
         sql = f"""SELECT device, silent_since, CAST(count(*) AS BIGINT) AS n, min(alert_at) AS first,
           max(alert_at) AS last FROM ({silence.SILENCE_ALERTS_PER_DEVICE_SQL}) AS s GROUP BY device, silent_since"""
         assert_same_rows(got, oracle(tables, sql))
+
+
+def _decoded(rows, value_col="value", drop=()):
+    import json
+    import math
+
+    def norm(v):
+        if isinstance(v, float) and math.isnan(v) or v == "NaN":
+            return "NaN"
+        return v
+
+    out = []
+    for r in rows:
+        body = {k: norm(v) for k, v in json.loads(r[value_col]).items() if k not in drop}
+        rest = tuple((k, r[k]) for k in sorted(r) if k != value_col)
+        out.append((rest, tuple(sorted(body.items()))))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_json_values_match_reference_sql_by_decoded_fields(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = jobs.encode_reading(spark, tables).toArrow().to_pylist()
+    assert _decoded(got) == _decoded(oracle(tables, messages.ENCODE_READING_SQL))
+    got = jobs.poll_devices_to_topic(spark, tables).toArrow().to_pylist()
+    want = oracle(tables, polling.POLL_DEVICES_TO_TOPIC_SQL)
+    assert _decoded(got, drop=("collected_at",)) == _decoded(want, drop=("collected_at",))
