@@ -323,3 +323,11 @@ ENCODE_READING_SQL = """SELECT CAST(DeviceId AS VARCHAR) AS key,
            'motor1': motor1, 'motor2': motor2, 'motor3': motor3, 'isFail': isFail,
            'collected_at': collected_at}) AS value
 FROM raw_readings"""
+
+# A merge patch onto an empty object drops null members, as the alert encoder leaves NULL fields out.
+# event_time is the processing time of the run; values compare by decoded fields without it.
+PUBLISH_ALERT_STREAM_SQL = f"""SELECT CAST(DeviceId AS VARCHAR) AS key,
+  json_merge_patch('{{}}', to_json({{'DeviceId': DeviceId, 'sensor1': sensor1, 'sensor2': sensor2,
+    'sensor3': sensor3, 'motor1': motor1, 'motor2': motor2, 'motor3': motor3, 'isFail': isFail, 'time': time,
+    'event_time': '1970-01-01T00:00:00.000Z'}})) AS value
+FROM ({classified_readings_sql()}) AS c WHERE status = 'ALERT'"""

@@ -114,3 +114,9 @@ def test_json_values_match_reference_sql_by_decoded_fields(spark, request, folde
     got = jobs.poll_devices_to_topic(spark, tables).toArrow().to_pylist()
     want = oracle(tables, polling.POLL_DEVICES_TO_TOPIC_SQL)
     assert _decoded(got, drop=("collected_at",)) == _decoded(want, drop=("collected_at",))
+
+
+def test_published_alerts_match_reference_sql_by_decoded_fields(spark, sf0001):
+    got = jobs.publish_alert_stream(spark, sf0001).toArrow().to_pylist()
+    want = oracle(sf0001, messages.PUBLISH_ALERT_STREAM_SQL)
+    assert _decoded(got, drop=("event_time",)) == _decoded(want, drop=("event_time",))
