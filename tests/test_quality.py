@@ -11,6 +11,7 @@ from millstream.operators import quality, summary
 from millstream.rules import DEFAULT_RULES, STRICT_RULES
 from millstream.schemas import READING_SCHEMA
 
+# A made-up reading in the shape devices send; each case below changes a few of its fields.
 BASE = {
     "time": "2025-07-10T09:30:00Z", "DeviceId": 42,
     "sensor1": 24.5, "sensor2": 60.1, "sensor3": 95.0,
