@@ -27,6 +27,9 @@ INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 DOUBLE_TEXT = (
     r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
 )
+# A JSON string literal, written as an unrolled loop with possessive quantifiers so that
+# long values never recurse in the regex engine.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A bare non-finite number token between JSON punctuation, for the key listing.
 _NON_FINITE_TOKEN = r"([:\[,]\s{0,16})(-?Infinity|NaN)(\s{0,16}[,}\]])"
 
@@ -38,9 +41,15 @@ def utf8_text(value: Column) -> Column:
 
 
 def decode_object(text: Column) -> Column:
-    """The JSON object in `text` as map<string, variant>; NULL for anything that is not one object."""
+    """The JSON object in `text` as map<string, variant>; NULL for anything that is not one object.
+
+    The reader stops after the first complete value, so text must also start
+    with '{', end with '}', and, with string contents removed, never close an
+    object right before opening another (which valid JSON cannot do).
+    """
     framed = text.rlike(f"^{_JSON_SPACE}\\{{") & text.rlike(f"\\}}{_JSON_SPACE}$")
-    return F.when(framed, F.from_json(text, "map<string, variant>"))
+    concatenated = F.regexp_replace(text, _JSON_STRING, '""').rlike(r"\}\s*\{")
+    return F.when(framed & ~concatenated, F.from_json(text, "map<string, variant>"))
 
 
 def object_keys(text: Column) -> Column:

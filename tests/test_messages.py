@@ -160,3 +160,15 @@ def test_polled_readings_keep_the_body_and_add_the_stamp(spark, sf0001):
         assert value.pop("collected_at") == "2025-07-10T18:30:00.000001"
         assert value == body
         assert r.key == str(body["DeviceId"])
+
+
+def test_decoder_rejects_text_after_the_object(spark):
+    from pyspark.sql import functions as F
+
+    from millstream.functions import json as J
+
+    long_note = "x}{" * 4000  # a made-up long note holding brace pairs inside a string
+    values = ['{"a":1}{"b":2}', '{"a":1}\n{"b":{}}', '{"a":"}{"}', '{"a":{"b":[{},{}]}}', '{"note":"' + long_note + '"}']
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r.ok for r in df.select(J.decode_object(F.col("t")).isNotNull().alias("ok")).collect()]
+    assert got == [False, False, True, True, True]
