@@ -123,3 +123,19 @@ def test_hour_pruning_keeps_every_reading_of_the_hours(spark, odd):
     )
     assert pruned.exceptAll(expected.select(*pruned.columns)).count() == 0
     assert expected.select(*pruned.columns).exceptAll(pruned).count() == 0
+
+
+def test_rules_are_data(spark):
+    from millstream.rules import QualityRules
+
+    narrow = QualityRules(
+        device_range=(1, 50),
+        sensor_ranges=(("sensor1", 0.0, 30.0), ("sensor2", 0.0, 100.0), ("sensor3", 0.0, 150.0)),
+    )
+    rows = _frame(spark, [{}, {"DeviceId": 60}, {"DeviceId": 10, "sensor1": 24.5}])
+    got = [r.status for r in quality.classify(rows, narrow).collect()]
+    assert got == ["NORMAL", "CHECK", "NORMAL"]
+    wider = QualityRules(sensor_ranges=(("sensor1", 0.0, 20.0), ("sensor2", 0.0, 100.0), ("sensor3", 0.0, 150.0)))
+    assert [r.status for r in quality.classify(_frame(spark, [{}]), wider).collect()] == ["ALERT"]
+    with pytest.raises(ValueError):
+        QualityRules(null_policy="sometimes")
