@@ -126,3 +126,25 @@ def test_late_row_misses_the_closed_stream_hour_but_not_the_rerun(spark):
 
     batch = {r.hour: (r.total_count, r.error_count) for r in summary.hourly_error_summary(rerun).collect()}
     assert batch["09"] == (3, 1)
+
+
+def test_latest_gauge_state_survives_a_restart(spark, sf0001):
+    from millstream.operators import gauges
+
+    root = _fresh()
+    raw = f"{root}/raw"
+    readings = jobs.raw_readings(spark, sf0001).select(*READING_COLUMNS)
+    first, second = readings.randomSplit([0.5, 0.5], seed=11)
+    first.write.parquet(f"{raw}/a")
+
+    def run():
+        classified = Q.classified_stream(Q.raw_file_stream(spark, raw))
+        query = Q.start_latest_gauges(Q.latest_gauge_updates(classified), f"{root}/changes", f"{root}/checkpoint", Q.DRAIN)
+        Q.drain([query])
+
+    run()
+    second.write.parquet(f"{raw}/b")
+    run()
+    streamed = Q.current_gauges(spark.read.parquet(f"{root}/changes"))
+    batch = gauges.latest_gauges(quality.classify(readings))
+    _same(streamed.select(*sorted(batch.columns)), batch.select(*sorted(batch.columns)))
