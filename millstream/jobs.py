@@ -196,7 +196,7 @@ def hour_preview(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR,
     """The first `rows` classified readings of an hour in minute order, as an operator would page them."""
     key = parse_hour_key(hour)
     picked = hourly.classified_hours(raw_readings(spark, tables_dir), [key])
-    return picked.orderBy("minute", "time", "DeviceId", "collected_at").limit(rows).select(
+    return picked.orderBy("minute", "time", "DeviceId", "collected_at").limit(int(rows)).select(
         "time", "DeviceId", "collected_at", "status", "minute"
     )
 
@@ -210,7 +210,7 @@ def status_hour_check(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_
 def status_hour_samples(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR, rows: int = 20) -> DataFrame:
     """Up to `rows` readings per status in one hour, in minute order, for the operator check."""
     key = parse_hour_key(hour)
-    picked = summary.status_samples(hourly.classified_hours(raw_readings(spark, tables_dir), [key]), rows)
+    picked = summary.status_samples(hourly.classified_hours(raw_readings(spark, tables_dir), [key]), int(rows))
     return picked.select("status", "time", "DeviceId", "collected_at", *HOUR_COLUMNS, "minute")
 
 
@@ -227,6 +227,8 @@ def summary_overwrite_sink(spark: SparkSession, tables_dir: str, hours: list[str
     The second pass reruns every hour (in reverse order); dynamic partition
     overwrite must leave the table exactly as the first pass wrote it.
     """
+    if isinstance(hours, str):
+        hours = [h for h in hours.split(",") if h]
     keys = hours or [DEFAULT_HOUR, "2025070300", "2025071423", DEFAULT_HOUR, "2025070106"]
     table = f"{fresh_dir(spark, 'summary_overwrite_sink')}/summary"
     raw = table_path(tables_dir, "raw_readings")

@@ -188,3 +188,15 @@ def test_classified_hour_scan_prunes_partitions(spark, sf0001):
     expected = jobs.select_hour(spark, sf0001, "2025071012").where("status = 'ALERT'").count()
     assert one.count() == expected
     assert classified_hour_scan(spark, f"{_fresh()}/missing", 2025, "07", "10", "12").count() == 0
+
+
+def test_command_line_passes_lists_and_numbers(spark, sf0001):
+    from millstream.__main__ import main
+
+    out = f"{_fresh()}/hours"
+    main(["summary_overwrite_sink", sf0001, out, "--param", "hours=2025070300,2025070301"])
+    hours = {(r.day, r.hour) for r in spark.read.parquet(out).select("day", "hour").distinct().collect()}
+    assert hours <= {("03", "00"), ("03", "01")}
+    out = f"{_fresh()}/preview"
+    main(["hour_preview", sf0001, out, "--param", "rows=5"])
+    assert spark.read.parquet(out).count() <= 5
