@@ -200,3 +200,25 @@ def test_command_line_passes_lists_and_numbers(spark, sf0001):
     out = f"{_fresh()}/preview"
     main(["hour_preview", sf0001, out, "--param", "rows=5"])
     assert spark.read.parquet(out).count() <= 5
+
+
+def test_kafka_shaped_rows_normalise_and_publish_to_parquet(spark):
+    from datetime import datetime
+
+    from millstream.sinks.topics import TopicTarget, publish
+    from millstream.sources.topics import _normalise, with_text_key
+
+    # Made-up broker records in the Kafka source's column layout.
+    raw = spark.createDataFrame(
+        [(b"7", b'{"DeviceId": 7}', "sensors", 3, 41, datetime(2025, 7, 10, 9, 30), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    rows = with_text_key(_normalise(raw)).collect()
+    assert (rows[0].kafka_partition, rows[0].kafka_offset, rows[0].key) == (3, 41, "7")
+
+    path = f"{_fresh()}/topic"
+    target = TopicTarget(topic="sensors", path=path)
+    publish(spark.createDataFrame([("7", '{"DeviceId": 7}')], "key string, value string"), target)
+    assert spark.read.parquet(path).count() == 1
+    opts = TopicTarget(topic="sensors", bootstrap="broker:9092").producer_options()
+    assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["topic"] == "sensors"
