@@ -261,3 +261,28 @@ def drain(queries: list[StreamingQuery], timeout_s: int = 600) -> None:
             raise TimeoutError(f"streaming query {q.name} did not finish within {timeout_s} s")
         if q.exception() is not None:
             raise q.exception()
+
+
+def start_alert_notifier(
+    alerts: DataFrame, url: str, checkpoint: str, deliveries: str, post=None,
+    max_per_second: float = 2.0, trigger=CLASSIFY_TRIGGER,
+) -> StreamingQuery:
+    """Consume the alert topic, render each alert as a chat message and post it to the webhook.
+
+    Every delivery outcome is appended to `deliveries`. Posting is at least
+    once: a replayed batch posts again, and the delivery table shows both.
+    """
+    from millstream.operators.alerts import alert_messages
+    from millstream.sinks.webhook import deliver
+
+    def notify(batch: DataFrame, batch_id: int) -> None:
+        sent = deliver(alert_messages(batch), url, post=post, max_per_second=max_per_second)
+        sent.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(deliveries)
+
+    return (
+        alerts.writeStream.foreachBatch(notify)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .queryName("alert_notifier")
+        .start()
+    )

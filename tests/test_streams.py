@@ -148,3 +148,23 @@ def test_latest_gauge_state_survives_a_restart(spark, sf0001):
     streamed = Q.current_gauges(spark.read.parquet(f"{root}/changes"))
     batch = gauges.latest_gauges(quality.classify(readings))
     _same(streamed.select(*sorted(batch.columns)), batch.select(*sorted(batch.columns)))
+
+
+class AcceptingPost:
+    """A made-up webhook that accepts every post."""
+
+    def __call__(self, url, payload, timeout):
+        return 200
+
+
+def test_alert_notifier_posts_every_alert(spark, sf0001):
+    root = _fresh()
+    topic = f"{root}/alerts"
+    jobs.alert_messages(spark, sf0001).write.parquet(topic)
+    query = Q.start_alert_notifier(
+        Q.topic_stream(spark, topic), "http://hook.invalid", f"{root}/checkpoint", f"{root}/deliveries",
+        post=AcceptingPost(), max_per_second=10_000, trigger=Q.DRAIN,
+    )
+    Q.drain([query])
+    delivered = spark.read.parquet(f"{root}/deliveries")
+    assert delivered.where("status = 200").count() == jobs.notify_alerts(spark, sf0001).count()
