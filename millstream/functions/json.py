@@ -45,11 +45,15 @@ def decode_object(text: Column) -> Column:
 
     The reader stops after the first complete value, so text must also start
     with '{', end with '}', and, with string contents removed, never close an
-    object right before opening another (which valid JSON cannot do).
+    object right before opening another (which valid JSON cannot do). Outside
+    strings, the only non-finite tokens allowed are NaN, Infinity and -Infinity.
     """
     framed = text.rlike(f"^{_JSON_SPACE}\\{{") & text.rlike(f"\\}}{_JSON_SPACE}$")
-    concatenated = F.regexp_replace(text, _JSON_STRING, '""').rlike(r"\}\s*\{")
-    return F.when(framed & ~concatenated, F.from_json(text, "map<string, variant>"))
+    stripped = F.regexp_replace(text, _JSON_STRING, '""')
+    concatenated = stripped.rlike(r"\}\s*\{")
+    # The reader also takes INF, +INF, -INF and +Infinity; only NaN, Infinity and -Infinity are JSON numbers here.
+    odd_token = stripped.rlike(r"[:,\[]\s*([+-]?INF|\+Infinity|[+-]NaN)\s*[,}\]]")
+    return F.when(framed & ~concatenated & ~odd_token, F.from_json(text, "map<string, variant>"))
 
 
 def object_keys(text: Column) -> Column:

@@ -168,7 +168,8 @@ def test_decoder_rejects_text_after_the_object(spark):
     from millstream.functions import json as J
 
     long_note = "x}{" * 4000  # a made-up long note holding brace pairs inside a string
-    values = ['{"a":1}{"b":2}', '{"a":1}\n{"b":{}}', '{"a":"}{"}', '{"a":{"b":[{},{}]}}', '{"note":"' + long_note + '"}']
+    values = ['{"a":1}{"b":2}', '{"a":1}\n{"b":{}}', '{"a":"}{"}', '{"a":{"b":[{},{}]}}', '{"note":"' + long_note + '"}',
+              '{"a": INF}', '{"a": -INF}', '{"a": +Infinity}', '{"a": "INF"}', '{"a": Infinity, "b": -Infinity, "c": NaN}']
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r.ok for r in df.select(J.decode_object(F.col("t")).isNotNull().alias("ok")).collect()]
-    assert got == [False, False, True, True, True]
+    assert got == [False, False, True, True, True, False, False, False, True, True]
