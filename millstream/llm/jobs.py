@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millstream.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from millstream.llm import embedding_dedup, exact_dedup, mixing, near_dedup, packing, pii, repeated_passages, token_counts, toxicity
 from millstream.llm.tables import table
 
 
@@ -31,3 +31,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its near-duplicate group and the document that stays for it."""
     return near_dedup.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return pii.personal_data(table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens under a unigram vocabulary."""
+    return token_counts.token_counts(table(spark, tables_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and its group."""
+    return embedding_dedup.linked_embeddings(table(spark, tables_dir, "embeddings"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur elsewhere."""
+    return repeated_passages.repeated_passages(table(spark, tables_dir, "documents"))
