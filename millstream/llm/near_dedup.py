@@ -23,7 +23,7 @@ SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
 # Each class meets so many others of a bucket in one pass, in an order that differs by bucket and pass.
-NEIGHBOURS = 8
+NEIGHBOURS = 3
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -98,6 +98,8 @@ def _candidates(buckets: DataFrame, turn: int, similarity: float) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle sets have at least the given Jaccard similarity."""
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+    sets = sets.join(wanted, "id", "left_semi")
     one = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
     two = one.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -109,7 +111,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
 
     Returns doc_id, class_id (smallest doc_id with the same shingle set),
     group_id (smallest doc_id reachable by links) and kept (doc_id = group_id),
-    one row per document. Buckets of up to 9 classes are compared pair by pair;
+    one row per document. Buckets of up to 4 classes are compared pair by pair;
     larger ones in passes, each with new partners, until a pass finds no new
     link. Texts without words, null texts among them, link with nothing.
     Repeated rows get equal results, and rows without an id are left out. An
@@ -126,13 +128,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     texts = docs.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi")
     sets = saved(_shingle_sets(texts).dropDuplicates(["id"]), "shingle-sets")
 
-    groups = links = None
+    groups = links = tested = None
     for turn in count():
         if groups is None:
             open_buckets = buckets.withColumn("group", F.col("id"))
         else:
             open_buckets = buckets.where(F.col("n") > NEIGHBOURS + 1).join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-        new = saved(_verified(_candidates(open_buckets, turn, similarity), sets, similarity), "near-links")
+        pairs = _candidates(open_buckets, turn, similarity)
+        pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        new = saved(_verified(pairs, sets, similarity), "near-links")
         links = new if links is None else links.unionByName(new)
         if groups is not None and new.isEmpty():
             break
