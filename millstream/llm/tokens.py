@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import struct
 
 # str.split() splits here, the tokenizer does not.
@@ -17,6 +18,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str, keep: int = 400_000):
+        # Tasks share the machine's cores already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -32,7 +35,7 @@ class WordEncoder:
         split = [None if any(c in t for c in _NOT_SPACE) else t.split() for t in texts]
         if len(self._words) > self._keep:
             self._words = {}
-        new = list(set().union(*(set(words) - self._words.keys() for words in split if words)))
+        new = list(set().union(*(set(words).difference(self._words) for words in split if words)))
         self._words.update(zip(new, self._encode(new)))
         known = self._words.__getitem__
         return [self._encode([t])[0] if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]
