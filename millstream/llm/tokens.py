@@ -3,12 +3,29 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
+from unicodedata import is_normalized
 
 # str.split() splits here, the tokenizer does not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
 
+# The end of a sentence or clause, which is a token of its own.
+_STOP = re.compile(r"[.,](?<=[^\W\d_].)(?=\s)")
+
+
+def _plain(text: str) -> str:
+    """The text in a spelling with the same ids but fewer different words: lower case, stops apart.
+
+    Texts where lower case depends on the neighbouring letters, or whose
+    characters are not composed, stay as they are.
+    """
+    if not text.isascii() and ("\u03a3" in text or "\u0130" in text or not is_normalized("NFC", text)):
+        return text
+    return _STOP.sub(r" \g<0>", text.lower())
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space.
 
@@ -17,7 +34,7 @@ class WordEncoder:
     beyond that the store starts anew, which costs time only.
     """
 
-    def __init__(self, tokenizer_file: str, keep: int = 400_000):
+    def __init__(self, tokenizer_file: str, keep: int = 600_000):
         # Tasks share the machine's cores already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -32,7 +49,7 @@ class WordEncoder:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [None if any(c in t for c in _NOT_SPACE) else t.split() for t in texts]
+        split = [None if any(c in t for c in _NOT_SPACE) else _plain(t).split() for t in texts]
         if len(self._words) > self._keep:
             self._words = {}
         new = list(set().union(*(set(words).difference(self._words) for words in split if words)))
