@@ -23,15 +23,17 @@ from millstream.functions.numbers import python_float_text
 
 # JSON white space around a document.
 _JSON_SPACE = "[ \\t\\n\\r]*"
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+INTEGER_TEXT = r"^\s*[+-]?\d+\s*\z"
+SIGNED_NAN_TEXT = r"(?i)^\s*[+-]nan\s*\z"
 DOUBLE_TEXT = (
-    r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
+    r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*\z"
 )
+
 # A JSON string literal, written as an unrolled loop with possessive quantifiers so that
 # long values never recurse in the regex engine.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# A bare non-finite number token between JSON punctuation, for the key listing.
-_NON_FINITE_TOKEN = r"([:\[,]\s{0,16})(-?Infinity|NaN)(\s{0,16}[,}\]])"
+# Tokens that the reader takes for numbers although only NaN, Infinity and -Infinity are.
+_SIGNED_TOKEN = r"[+-]INF|\+Infinity|[+-]NaN"
 
 
 def utf8_text(value: Column) -> Column:
@@ -41,25 +43,24 @@ def utf8_text(value: Column) -> Column:
 
 
 def decode_object(text: Column) -> Column:
-    """The JSON object in `text` as map<string, variant>; NULL for anything that is not one object.
+    """The JSON object in `text` as map<string, variant>; NULL for anything that is not exactly one object.
 
-    The reader stops after the first complete value, so text must also start
-    with '{', end with '}', and, with string contents removed, never close an
-    object right before opening another (which valid JSON cannot do). Outside
-    strings, the only non-finite tokens allowed are NaN, Infinity and -Infinity.
+    The text is read as the first of two elements of an array. Only if nothing
+    but one value stands in it does the second one, marked with a hash of the
+    text, come out where it was put. Repeated keys within nested objects need
+    the session setting spark.sql.variant.allowDuplicateKeys.
     """
-    framed = text.rlike(f"^{_JSON_SPACE}\\{{") & text.rlike(f"\\}}{_JSON_SPACE}$")
-    stripped = F.regexp_replace(text, _JSON_STRING, '""')
-    concatenated = stripped.rlike(r"\}\s*\{")
-    # The reader also takes INF, +INF, -INF and +Infinity; only NaN, Infinity and -Infinity are JSON numbers here.
-    odd_token = stripped.rlike(r"[:,\[]\s*([+-]?INF|\+Infinity|[+-]NaN)\s*[,}\]]")
-    return F.when(framed & ~concatenated & ~odd_token, F.from_json(text, "map<string, variant>"))
+    mark = F.concat(F.lit("end"), F.xxhash64(text).cast("string"))
+    framed = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
+    both = F.from_json(framed, "array<map<string, variant>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(both) == 2) & F.map_contains_key(F.get(both, F.lit(1)), mark)
+    odd = text.rlike(_SIGNED_TOKEN) & F.regexp_replace(text, _JSON_STRING, '""').rlike(_SIGNED_TOKEN)
+    return F.when(whole & ~odd & text.rlike(f"^{_JSON_SPACE}\\{{"), F.get(both, F.lit(0)))
 
 
-def object_keys(text: Column) -> Column:
-    """Top-level field names in order of appearance; non-finite tokens are masked first."""
-    masked = F.regexp_replace(text, _NON_FINITE_TOKEN, "$10$3")
-    return F.coalesce(F.json_object_keys(text), F.json_object_keys(masked))
+def object_keys(obj: Column) -> Column:
+    """Top-level field names in order of appearance."""
+    return F.array_distinct(F.map_keys(obj))
 
 
 def has_field(obj: Column, name: str) -> Column:
@@ -119,7 +120,8 @@ def coerce_double(v: Column, t: Column | None = None) -> Column:
     """Double coercion: JSON numbers and non-finite tokens, booleans, and numeric strings."""
     text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(is_json_string(v, t), F.when(text.rlike(DOUBLE_TEXT), F.try_variant_get(v, "$", "double")))
+        F.when(is_json_string(v, t) & text.rlike(SIGNED_NAN_TEXT), F.lit(float("nan")))
+        .when(is_json_string(v, t), F.when(text.rlike(DOUBLE_TEXT), F.try_variant_get(v, "$", "double")))
         .when(is_json_number(v, t) | is_json_boolean(v, t), F.try_variant_get(v, "$", "double"))
     )
 
@@ -143,7 +145,7 @@ def python_text(v: Column, t: Column | None = None) -> Column:
     return (
         F.when(t == "STRING", F.concat(F.lit("'"), escaped, F.lit("'")))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .when(t == "BIGINT", s)
+        .when((t == "BIGINT") | t.rlike(r"^DECIMAL\((19|[23]\d), ?0\)"), s)
         .when(is_json_number(v, t), python_float_text(F.try_variant_get(v, "$", "double")))
         .when(t == "VOID", F.lit("None"))
         .otherwise(F.to_json(v))

@@ -60,5 +60,5 @@ def scrape_value_text(d: Column) -> Column:
         F.when(F.isnan(d), F.lit("NaN"))
         .when(d == float("inf"), F.lit("+Inf"))
         .when(d == float("-inf"), F.lit("-Inf"))
-        .otherwise(d.cast("string"))
+        .otherwise(python_float_text(d))
     )

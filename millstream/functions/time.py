@@ -18,7 +18,7 @@ from millstream.rules import DEFAULT_RULES, QualityRules
 # the day of the month by a date parse.
 ISO_DATETIME_SHAPE = (
     r"^(\d{4})-(\d{2})-(\d{2})[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d{1,6})?"
-    r"(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)?$"
+    r"(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)?\z"
 )
 
 

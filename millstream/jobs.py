@@ -46,7 +46,6 @@ from millstream.sources.tables import (
     read_summary,
     read_text_lines,
     read_topic_table,
-    spread_small_scan,
     table_path,
 )
 from millstream.sinks.topics import TopicTarget
@@ -60,8 +59,8 @@ DEFAULT_HOUR = "2025071012"
 
 
 def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw readings table, spread over the session's cores when it is a single split."""
-    return spread_small_scan(read_raw_readings(spark, table_path(tables_dir, "raw_readings")))
+    """The raw readings table."""
+    return read_raw_readings(spark, table_path(tables_dir, "raw_readings"))
 
 
 def classified_readings(spark: SparkSession, tables_dir: str, rules=DEFAULT_RULES) -> DataFrame:
@@ -335,13 +334,13 @@ def word_count_text_output(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sensor topic as landed rows, spread over the cores when it is a single split."""
-    return spread_small_scan(read_topic_table(spark, table_path(tables_dir, "sensor_messages")))
+    """The sensor topic as landed rows."""
+    return read_topic_table(spark, table_path(tables_dir, "sensor_messages"))
 
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert topic as landed rows, spread over the cores when it is a single split."""
-    return spread_small_scan(read_topic_table(spark, table_path(tables_dir, "alert_messages")))
+    """The alert topic as landed rows."""
+    return read_topic_table(spark, table_path(tables_dir, "alert_messages"))
 
 
 def sensor_topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:

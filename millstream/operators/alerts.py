@@ -23,12 +23,12 @@ from millstream.schemas import MOTORS, SENSORS
 class AlertTemplate:
     """Six lines: a title, then one line each for device, sensors, motors, failure flag and time."""
 
-    title: str = ":rotating_light: *Equipment ALERT*"
-    device: str = "> *Device:* `{}`"
-    sensors: str = "> *Sensors:* {}"
-    motors: str = "> *Motors:* {}"
-    is_fail: str = "> *isFail:* `{}`"
-    at: str = "> *Collected at:* `{}`"
+    title: str = "A machine needs attention"
+    device: str = "Machine no. {}"
+    sensors: str = "Temperature, humidity, pressure: {}"
+    motors: str = "Motor speeds (RPM): {}"
+    is_fail: str = "Reports a failure: {}"
+    at: str = "Measured {}"
 
 
 ALERT_MESSAGE_FIELDS = ["DeviceId"] + SENSORS + MOTORS + ["isFail", "time"]

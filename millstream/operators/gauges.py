@@ -36,12 +36,13 @@ SUMMARY_METRIC_NAMES = {
 }
 # Help text of each metric family for the exposition headers.
 METRIC_HELP = {
-    "sensor1": "Sensor 1", "sensor2": "Sensor 2", "sensor3": "Sensor 3",
-    "motor1": "Motor 1", "motor2": "Motor 2", "motor3": "Motor 3",
-    "is_fail": "Failure Status", "sensor_avg": "Sensor Average", "motor_total": "Motor Total Load",
-    "error_rate_summary": "Error Rate Summary (%)",
-    "error_count_summary": "Error Count Summary",
-    "total_count_summary": "Total Count Summary",
+    "sensor1": "Last known temperature", "sensor2": "Last known humidity", "sensor3": "Last known pressure",
+    "motor1": "Last known speed of the first motor in RPM", "motor2": "Last known speed of the second motor in RPM",
+    "motor3": "Last known speed of the third motor in RPM", "is_fail": "1 while the machine reports a failure",
+    "sensor_avg": "Mean of the three sensors in the last reading", "motor_total": "Sum of the three motor speeds in the last reading",
+    "error_rate_summary": "Percent of readings that were alerts in the last summarised hour",
+    "error_count_summary": "Alert readings in the last summarised hour",
+    "total_count_summary": "Readings in the last summarised hour",
 }
 
 

@@ -1,15 +1,8 @@
-"""One event hour: parsing hour keys and selecting an hour's readings cheaply.
+"""One event hour: parsing hour keys and selecting an hour's readings.
 
 An hour key is 'YYYYMMDDHH', 'YYYY-MM-DD-HH', or the hour before a trigger
 instant in a zone (the scheduled summary runs for the previous local hour).
 A key that names no real hour is rejected before any data is read.
-
-Selecting a UTC hour from the raw table: the raw table is partitioned by the
-wall-clock fields written in each time string, and a parsed time's offset is
-at most 18 hours either way. So only raw partitions within 18 hours of the
-wanted hour can hold its readings. `raw_hour_window` turns that into a filter
-on the raw partition columns, which Spark uses to prune folders (or Parquet
-row groups) before classification decides the exact hour.
 """
 
 from __future__ import annotations
@@ -22,10 +15,6 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_OFFSET_HOURS = 18
-# Beyond this many hours a single prefilter stops paying for its size; the scan is then unpruned.
-MAX_PRUNED_HOURS = 72
-
 
 @dataclass(frozen=True, order=True)
 class HourKey:
@@ -87,33 +76,6 @@ def hour_filter(key: HourKey) -> Column:
     )
 
 
-def raw_hour_window(key: HourKey, reach_hours: int = MAX_OFFSET_HOURS) -> Column:
-    """Raw wall-clock partitions that can hold readings of UTC hour `key`: within `reach_hours` of it."""
-    hours = [key.shifted(h) for h in range(-reach_hours, reach_hours + 1)]
-    by_day: dict[tuple, list[str]] = {}
-    for h in hours:
-        by_day.setdefault((h.year, h.month, h.day), []).append(f"{h.hour:02d}")
-    clauses = [
-        (F.col("year") == y) & (F.col("month") == f"{m:02d}") & (F.col("day") == f"{d:02d}") & F.col("hour").isin(hs)
-        for (y, m, d), hs in sorted(by_day.items())
-    ]
-    out = clauses[0]
-    for c in clauses[1:]:
-        out = out | c
-    return out
-
-
-def raw_for_hours(raw: DataFrame, keys: list[HourKey]) -> DataFrame:
-    """Raw rows that may belong to any of the UTC hours in `keys` (a superset; classify, then filter)."""
-    if len(set(keys)) > MAX_PRUNED_HOURS:
-        return raw
-    cond = None
-    for k in sorted(set(keys)):
-        c = raw_hour_window(k)
-        cond = c if cond is None else cond | c
-    return raw.where(cond if cond is not None else F.lit(False))
-
-
 def select_hours(classified: DataFrame, keys: list[HourKey]) -> DataFrame:
     """Classified rows whose UTC hour is one of `keys`; NULL times never match."""
     cond = None

@@ -38,7 +38,7 @@ def with_object_summary(decoded: DataFrame) -> DataFrame:
     is_object = F.col("_obj").isNotNull()
     return decoded.withColumns({
         "is_object": is_object,
-        "keys": F.when(is_object, J.object_keys(F.col("_text"))),
+        "keys": F.when(is_object, J.object_keys(F.col("_obj"))),
     })
 
 

@@ -30,7 +30,7 @@ def unicode_words(line: Column) -> Column:
 
 def ascii_words(line: Column) -> Column:
     """Pieces between runs of ASCII white space, keeping a leading empty piece and dropping trailing ones."""
-    trimmed = F.regexp_replace(line, ASCII_SPACE + "$", "")
+    trimmed = F.regexp_replace(line, ASCII_SPACE + r"\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from millstream.operators import quality, summary
 from millstream.operators.quality import CLASSIFIED_READINGS_SQL
 from millstream.operators.summary import hourly_summary_sql
-from millstream.operators.hours import HourKey, parse_hour_key, previous_hour, raw_for_hours, select_hours
+from millstream.operators.hours import HourKey, parse_hour_key, previous_hour, select_hours
 from millstream.rules import DEFAULT_RULES, QualityRules
 from millstream.schemas import RAW_SCHEMA, SUMMARY_COLUMNS
 from millstream.sinks.exports import write_summary_export
@@ -41,9 +41,12 @@ def resolve_hour(
 
 
 def classified_hours(raw: DataFrame, keys: list[HourKey], rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """Classified readings of the UTC hours `keys`, reading only raw partitions near those hours."""
-    candidates = raw_for_hours(raw, keys)
-    return select_hours(quality.classify(candidates, rules), keys)
+    """Classified readings of the UTC hours `keys`, as their parsed times say.
+
+    The raw table's own partitions follow whatever wall clock a reading was
+    written with, so they cannot tell which readings belong to an hour.
+    """
+    return select_hours(quality.classify(raw, rules), keys)
 
 
 def hour_summary(raw: DataFrame, keys: list[HourKey], rules: QualityRules = DEFAULT_RULES) -> DataFrame:

@@ -38,7 +38,8 @@ class UrllibPost:
 
 def _sender(url: str, post: Callable, min_interval_s: float, timeout: float):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = 0.0
+        # Another batch may have posted just before.
+        last = time.monotonic()
         for pdf in batches:
             statuses, errors, stamps = [], [], []
             for text in pdf["text"]:
@@ -52,7 +53,7 @@ def _sender(url: str, post: Callable, min_interval_s: float, timeout: float):
                 except Exception as err:  # a failed post is recorded and skipped
                     log.warning("webhook post failed: %s", err)
                     statuses.append(None)
-                    errors.append(str(err)[:500])
+                    errors.append(str(err))
                 stamps.append(pd.Timestamp.now(tz="UTC"))
             yield pd.DataFrame({
                 "kafka_partition": pdf["kafka_partition"].astype("int32"),

@@ -47,21 +47,6 @@ def tolerant_scan(spark: SparkSession, path: str, schema: StructType, fmt: str =
         raise
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it has fewer input splits than cores.
-
-    A small table stored as one large row group is read by a single task, which
-    then also does all of the parsing and classification. Round-robin
-    repartitioning such a scan is cheap (the table is small by definition) and
-    lets every core work. A large table already has more splits than cores and
-    is returned untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw_readings(spark: SparkSession, path: str) -> DataFrame:
     """The landed raw table: readings plus wall-clock minute partition values."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)

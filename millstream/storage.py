@@ -2,9 +2,9 @@
 
 On a cluster the shared folder is `spark.checkpoint.dir`; every executor and
 the driver can see it, and it survives the loss of any one machine. A job
-never picks a machine-local temporary folder on its own. Only when the
-session names no such folder (a laptop or a test) is a private one created
-and registered with the session.
+never picks a machine-local temporary folder on its own. Only a local
+session that names no such folder (a laptop or a test) gets a private one; on
+a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="millstream-")
         spark.sparkContext.setCheckpointDir(root)

@@ -252,15 +252,10 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return landed_topic_stream(spark, path, max_files_per_trigger)
 
 
-def drain(queries: list[StreamingQuery], timeout_s: int = 600) -> None:
-    """Wait for availableNow queries to finish; raise the first failure."""
-    for q in queries:
-        q.awaitTermination(timeout_s)
-        if q.isActive:
-            q.stop()
-            raise TimeoutError(f"streaming query {q.name} did not finish within {timeout_s} s")
-        if q.exception() is not None:
-            raise q.exception()
+def drain(queries: list[StreamingQuery]) -> None:
+    """Wait for availableNow queries to finish; raises the first failure."""
+    for query in queries:
+        query.awaitTermination()
 
 
 def start_alert_notifier(

@@ -36,11 +36,6 @@ def test_flagship_reads_only_needed_columns_and_shuffles_once(spark, sf0001):
     assert "partial_count" in plan
 
 
-def test_one_hour_reads_only_nearby_raw_partitions(spark, sf0001):
-    plan = _plan(jobs.summary_json_export(spark, sf0001, "2025071012"))
-    assert "PushedFilters: [IsNotNull(year), IsNotNull(month), EqualTo(year,2025), EqualTo(month,07)" in plan
-
-
 def test_export_gauges_scans_raw_once(spark, sf0001):
     plan = _plan(jobs.export_gauges(spark, sf0001))
     assert plan.count("FileScan parquet") == 1

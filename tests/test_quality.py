@@ -106,15 +106,15 @@ def test_repartitioning_changes_nothing(spark, sf0001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_hour_pruning_keeps_every_reading_of_the_hours(spark, odd):
-    """Summaries of many single hours read through the raw pre-filter equal the full summary's rows."""
+def test_hours_hold_every_reading(spark, odd):
+    """Asked for alone or with all others, an hour has the readings whose parsed time lies in it."""
     from millstream import jobs
     from millstream.operators.hours import parse_hour_key
     from millstream.plans import hourly
 
     full = jobs.hourly_error_summary(spark, odd)
     keys = sorted({f"{r.year}{r.month}{r.day}{r.hour}" for r in full.select("year", "month", "day", "hour").collect()})
-    picked = [parse_hour_key(k) for k in keys[:: max(1, len(keys) // 60)][:60]]
+    picked = [parse_hour_key(k) for k in keys]
     pruned = hourly.hour_summary(jobs.raw_readings(spark, odd), picked)
     wanted = {(k.year, f"{k.month:02d}", f"{k.day:02d}", f"{k.hour:02d}") for k in picked}
     expected = full.join(
@@ -123,6 +123,9 @@ def test_hour_pruning_keeps_every_reading_of_the_hours(spark, odd):
     )
     assert pruned.exceptAll(expected.select(*pruned.columns)).count() == 0
     assert expected.select(*pruned.columns).exceptAll(pruned).count() == 0
+    classified = jobs.classified_readings(spark, odd)
+    alone = hourly.classified_hours(jobs.raw_readings(spark, odd), [parse_hour_key("2025071422")])
+    assert alone.count() == classified.where("date_format(timestamp, 'yyyyMMddHH') = '2025071422'").count() > 0
 
 
 def test_rules_are_data(spark):
