@@ -42,20 +42,43 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _framed(text: Column, mark: Column) -> Column:
+    """The text as the first of two elements of an array, the second an object with the key `mark`.
+
+    Only if nothing but one value stands in the text does the second element
+    come out where it was put.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
+
+
+def _end_mark(text: Column) -> Column:
+    """A key that the text itself cannot hold by chance."""
+    return F.concat(F.lit("end"), F.xxhash64(text).cast("string"))
+
+
+def _has_odd_token(text: Column) -> Column:
+    return text.rlike(_SIGNED_TOKEN) & F.regexp_replace(text, _JSON_STRING, '""').rlike(_SIGNED_TOKEN)
+
+
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value of any type; false for NULL."""
+    mark = _end_mark(text)
+    both = F.from_json(_framed(text, mark), "array<variant>", {"allowSingleQuotes": "false"})
+    ends = F.try_variant_get(F.get(both, F.lit(1)), "$", "map<string, int>")
+    whole = (F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull() & F.map_contains_key(ends, mark)
+    return F.coalesce(whole & ~_has_odd_token(text), F.lit(False))
+
+
 def decode_object(text: Column) -> Column:
     """The JSON object in `text` as map<string, variant>; NULL for anything that is not exactly one object.
 
-    The text is read as the first of two elements of an array. Only if nothing
-    but one value stands in it does the second one, marked with a hash of the
-    text, come out where it was put. Repeated keys within nested objects need
-    the session setting spark.sql.variant.allowDuplicateKeys.
+    Repeated keys within nested objects need the session setting
+    spark.sql.variant.allowDuplicateKeys.
     """
-    mark = F.concat(F.lit("end"), F.xxhash64(text).cast("string"))
-    framed = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
-    both = F.from_json(framed, "array<map<string, variant>>", {"allowSingleQuotes": "false"})
+    mark = _end_mark(text)
+    both = F.from_json(_framed(text, mark), "array<map<string, variant>>", {"allowSingleQuotes": "false"})
     whole = (F.size(both) == 2) & F.map_contains_key(F.get(both, F.lit(1)), mark)
-    odd = text.rlike(_SIGNED_TOKEN) & F.regexp_replace(text, _JSON_STRING, '""').rlike(_SIGNED_TOKEN)
-    return F.when(whole & ~odd & text.rlike(f"^{_JSON_SPACE}\\{{"), F.get(both, F.lit(0)))
+    return F.when(whole & ~_has_odd_token(text) & text.rlike(f"^{_JSON_SPACE}\\{{"), F.get(both, F.lit(0)))
 
 
 def object_keys(obj: Column) -> Column:
@@ -68,8 +91,9 @@ def has_field(obj: Column, name: str) -> Column:
 
 
 def field(obj: Column, name: str) -> Column:
-    """A field as a variant; NULL when absent."""
-    return obj.getItem(name)
+    """A field as a variant, the last one where its key is repeated; NULL when absent."""
+    place = F.array_position(F.reverse(F.map_keys(obj)), F.lit(name)).cast("int") - 1
+    return F.get(F.reverse(F.map_values(obj)), place)
 
 
 def json_type(v: Column) -> Column:

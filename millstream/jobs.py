@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from millstream.functions import json as J
 from millstream.functions.time import is_iso_datetime
 from millstream.operators import alerts as A
+from millstream.operators import device_history as D
 from millstream.operators import gauges as G
 from millstream.operators import messages as M
 from millstream.operators import ordering, quality, summary
@@ -26,7 +27,7 @@ from millstream.operators import silence as S
 from millstream.operators import text as T
 from millstream.operators.hours import parse_hour_key, previous_hour
 from millstream.plans import hourly
-from millstream.rules import DEFAULT_RULES, STRICT_RULES
+from millstream.rules import DEFAULT_RULES, STATUSES, STRICT_RULES
 from millstream.schemas import (
     CLASSIFIED_COLUMNS,
     HOUR_COLUMNS,
@@ -40,6 +41,7 @@ from millstream.schemas import (
 from millstream.sinks import exports
 from millstream.sinks import tables as sinks
 from millstream.sources.tables import (
+    classified_hour_scan,
     read_classified,
     read_poll_responses,
     read_raw_readings,
@@ -271,6 +273,44 @@ def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("pos", *SNAPSHOT_COLUMNS)
 
 
+def status_hour_scan(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR, status: str | None = None) -> DataFrame:
+    """The stored classified readings of one UTC hour, of one status or all, read from their partitions only."""
+    if status is not None and status not in STATUSES:
+        raise ValueError(f"status must be one of {', '.join(STATUSES)}, not {status!r}")
+    key = parse_hour_key(hour)
+    table = f"{fresh_dir(spark, 'status_hour_scan')}/classified"
+    sinks.write_classified(classified_readings(spark, tables_dir), table)
+    return classified_hour_scan(spark, table, **key.parts(), status=status).select(*CLASSIFIED_COLUMNS)
+
+
+# --- devices over time ---------------------------------------------------------
+
+
+def status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of a device's status between consecutive readings."""
+    return D.status_changes(classified_readings(spark, tables_dir))
+
+
+def device_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, alerts, checks, failure share and longest silence per device and UTC day."""
+    return D.device_health_daily(classified_readings(spark, tables_dir))
+
+
+def hourly_measure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, mean and maximum of every measure per device and UTC hour."""
+    return D.hourly_measure_stats(classified_readings(spark, tables_dir))
+
+
+def rule_change_impact(spark: SparkSession, tables_dir: str, old=DEFAULT_RULES, new=STRICT_RULES) -> DataFrame:
+    """How many readings of each device would change status if the quality rules changed."""
+    return D.rule_change_impact(raw_readings(spark, tables_dir), old, new)
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incomplete, out-of-range, repeated and out-of-order readings per device and issue."""
+    return D.data_quality_report(raw_readings(spark, tables_dir))
+
+
 # --- gauges ------------------------------------------------------------------
 
 
@@ -438,7 +478,7 @@ def notify_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor messages whose value is UTF-8 JSON (any JSON value), arriving at their broker time."""
     text = J.utf8_text(F.col("value"))
-    return S.arrivals_of(sensor_messages(spark, tables_dir), F.from_json(text, "variant").isNotNull())
+    return S.arrivals_of(sensor_messages(spark, tables_dir), J.is_json(text))
 
 
 def silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Writers for the partitioned tables.
 
-Before a partitioned write the rows are repartitioned on the partition
-columns, so each task writes whole partitions and a partition gets a few
-large files instead of one small file per task.
+Before a partitioned write the rows are rebalanced on the partition columns:
+a small partition is written by one task as one file, and a partition that is
+too large for one task is split between several.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from millstream.schemas import CLASSIFIED_COLUMNS, CLASSIFIED_PARTITIONS, HOUR_C
 
 
 def _clustered(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.repartition(*[F.col(c) for c in columns])
+    return df.hint("rebalance", *[F.col(c) for c in columns])
 
 
 def write_raw(landed: DataFrame, path: str, mode: str = "append", compression: str = "snappy") -> None:

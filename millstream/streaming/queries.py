@@ -170,12 +170,13 @@ def start_classification(
     raw stream again, and the alert reader only opens status=ALERT folders.
     """
     readings = raw_file_stream(spark, raw_path, max_files_per_trigger)
+    # The followers need the table's folder to exist before its first batch.
+    empty = spark.createDataFrame([], CLASSIFIED_SCHEMA)
+    empty.write.mode("ignore").partitionBy(*CLASSIFIED_PARTITIONS).parquet(paths.table)
     main = start_classified_sink(classified_stream(readings, rules), paths.table, f"{paths.checkpoint}/table", trigger)
-    # The followers read the table through its commit log, which the first batch creates.
+    # Followers that stop at what is there must find all of it; live ones see each batch as it is committed.
     if trigger.get("availableNow"):
         drain([main])
-    else:
-        main.processAllAvailable()
     return [main] + start_followers(spark, paths, trigger)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from millstream import jobs
-from millstream.operators import alerts, gauges, messages, ordering, polling, quality, silence, summary, text
+from millstream.operators import alerts, device_history, gauges, messages, ordering, polling, quality, silence, summary, text
 from millstream.plans import hourly
 
 from .conftest import assert_same_rows, oracle
@@ -65,6 +65,11 @@ CASES = {
     "raw_partition_counts": (jobs.raw_partition_counts, messages.RAW_PARTITION_COUNTS_SQL),
     "end_to_end_hourly_summary": (jobs.end_to_end_hourly_summary, messages.END_TO_END_HOURLY_SUMMARY_SQL),
     "poll_failures": (jobs.poll_failures, polling.POLL_FAILURES_SQL),
+    "status_changes": (jobs.status_changes, device_history.STATUS_CHANGES_SQL),
+    "device_health_daily": (jobs.device_health_daily, device_history.DEVICE_HEALTH_DAILY_SQL),
+    "hourly_measure_stats": (jobs.hourly_measure_stats, device_history.HOURLY_MEASURE_STATS_SQL),
+    "rule_change_impact": (jobs.rule_change_impact, device_history.RULE_CHANGE_IMPACT_SQL),
+    "data_quality_report": (jobs.data_quality_report, device_history.DATA_QUALITY_REPORT_SQL),
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from millstream import jobs
@@ -168,3 +169,27 @@ def test_alert_notifier_posts_every_alert(spark, sf0001):
     Q.drain([query])
     delivered = spark.read.parquet(f"{root}/deliveries")
     assert delivered.where("status = 200").count() == jobs.notify_alerts(spark, sf0001).count()
+
+
+def test_alerts_are_published_while_readings_keep_arriving(spark, sf0001, tmp_path):
+    import time
+
+    root = str(tmp_path)
+    alerts = jobs.classified_readings(spark, sf0001).where("status = 'ALERT'").select(*READING_COLUMNS).limit(20).cache()
+    alerts.write.parquet(f"{root}/raw/0")
+    paths = Q.ClassifyPaths(f"{root}/table", TopicTarget(topic="alerts", path=f"{root}/alerts"), f"{root}/snapshot", f"{root}/checkpoint")
+    running = Q.start_classification(spark, f"{root}/raw", paths, trigger={"processingTime": "0 seconds"})
+    try:
+        sent, batch, deadline = 0, 0, time.monotonic() + 90
+        while not sent and time.monotonic() < deadline:
+            batch += 1
+            alerts.write.parquet(f"{root}/raw/{batch}")
+            try:
+                sent = spark.read.schema("key string, value string").parquet(paths.alerts.path).count()
+            except AnalysisException:
+                time.sleep(0.2)
+        assert sent
+        assert all(query.isActive for query in running)
+    finally:
+        for query in running:
+            query.stop()

@@ -25,3 +25,17 @@ def test_signed_nan_and_trailing_line_breaks(spark):
     obj = J.decode_object(F.col("text"))
     number, long, time = row.select(J.coerce_double(J.field(obj, "a")), J.python_text(J.field(obj, "b")), is_iso_datetime(F.col("time"))).first()
     assert math.isnan(number) and long == "12345678901234567890" and time is False
+
+
+def test_any_single_json_value_is_json(spark):
+    """The texts are made up; each holds one JSON value or only looks as if it did."""
+    good = ['{"a":1}', "[1,2]", " 12 ", '"x"', "null", "NaN", '{"a":{"b":[1]}}']
+    bad = ['{"a":1}{"b":2}', "[1,2] x", "1 2", "{'a':1}", "1,2", "", "+INF", '{"a":1', None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string").select("text", J.is_json(F.col("text")).alias("ok")).collect()
+    assert [r.text for r in rows if r.ok] == good
+
+
+def test_last_of_repeated_keys_counts(spark):
+    obj = J.decode_object(F.lit('{"a":1,"b":5,"a":2}'))
+    row = spark.range(1).select(J.field(obj, "a").cast("int").alias("a"), J.field(obj, "b").cast("int").alias("b"), J.field(obj, "c").isNull().alias("c")).first()
+    assert tuple(row) == (2, 5, True)
