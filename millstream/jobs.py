@@ -222,6 +222,19 @@ def hourly_summary_job(spark: SparkSession, tables_dir: str, hour: str = DEFAULT
     return hourly.hourly_summary_job(spark, table_path(tables_dir, "raw_readings"), targets, hour)
 
 
+def rerun_late_hours(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hours with late readings summarised again, with each device's counts before and after.
+
+    The summary table is first filled as the scheduled runs left it, without
+    the readings that came too late for them.
+    """
+    root = out_dir or fresh_dir(spark, "rerun_late_hours")
+    targets = hourly.SummaryTargets(table=f"{root}/summary", export=f"{root}/summary_json")
+    in_time = summary.with_lateness(classified_readings(spark, tables_dir)).where("not late")
+    sinks.overwrite_summary_hours(summary.hourly_error_summary(in_time), targets.table)
+    return hourly.rerun_late_hours(spark, table_path(tables_dir, "raw_readings"), targets, f"{root}/before")
+
+
 def summary_overwrite_sink(spark: SparkSession, tables_dir: str, hours: list[str] | None = None) -> DataFrame:
     """Run a list of hours into one summary table twice over and read the table back.
 

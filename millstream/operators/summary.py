@@ -102,12 +102,8 @@ def status_samples(classified: DataFrame, rows: int = 20) -> DataFrame:
     return ranked.where(F.col("_n") <= rows).drop("_n")
 
 
-def late_summary_rows(
-    classified: DataFrame,
-    collector_offset: str = "+09:00",
-    grace_minutes: int = 10,
-) -> DataFrame:
-    """Device-hours whose scheduled summary ran before some of their readings were collected.
+def with_lateness(classified: DataFrame, collector_offset: str = "+09:00", grace_minutes: int = 10) -> DataFrame:
+    """Classified readings with a device and a time, and `late`: whether their hour's scheduled summary missed them.
 
     The summary of an hour runs `grace_minutes` after the hour ends. A reading is
     late when its collector stamp, a wall clock at `collector_offset`, falls after
@@ -119,9 +115,14 @@ def late_summary_rows(
     hour_start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600)
     deadline = hour_start + F.expr(f"INTERVAL {60 + grace_minutes} MINUTES")
     keyed = classified.where(F.col("DeviceId").isNotNull() & F.col("timestamp").isNotNull())
-    flagged = keyed.withColumn("_late", F.coalesce(collected > deadline, F.lit(False)))
+    return keyed.withColumn("late", F.coalesce(collected > deadline, F.lit(False)))
+
+
+def late_summary_rows(classified: DataFrame, collector_offset: str = "+09:00", grace_minutes: int = 10) -> DataFrame:
+    """Device-hours whose scheduled summary ran before some of their readings were collected."""
+    flagged = with_lateness(classified, collector_offset, grace_minutes)
     counts = flagged.groupBy("DeviceId", hour_index(F.col("timestamp")).alias("_hour")).agg(
-        F.count_if(F.col("_late")).alias("late_rows"),
+        F.count_if(F.col("late")).alias("late_rows"),
         F.count(F.lit(1)).alias("total_count"),
     )
     return with_hour_columns(counts.where(F.col("late_rows") > 0))
@@ -159,14 +160,23 @@ FROM hours AS h CROSS JOIN statuses AS s"""
 STATUS_PARTITION_COUNTS_SQL = f"""SELECT status, year, month, day, hour, CAST(count(*) AS BIGINT) AS rows
 FROM ({CLASSIFIED_READINGS_SQL}) AS c GROUP BY status, year, month, day, hour"""
 
-SUMMARY_RERUN_HOURS_SQL = f"""SELECT DeviceId, year, month, day, hour,
-  CAST(count_if(late) AS BIGINT) AS late_rows, CAST(count(*) AS BIGINT) AS total_count
-FROM (
-  SELECT *, COALESCE(
+LATE_READINGS_SQL = f"""SELECT *, COALESCE(
       CASE WHEN regexp_full_match(collected_at, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?')
            THEN TRY_CAST(collected_at AS TIMESTAMP) - INTERVAL 9 HOUR END
         > date_trunc('hour', "timestamp") + INTERVAL 70 MINUTE, false) AS late
   FROM ({CLASSIFIED_READINGS_SQL}) AS c
-  WHERE DeviceId IS NOT NULL AND "timestamp" IS NOT NULL) AS t
+  WHERE DeviceId IS NOT NULL AND "timestamp" IS NOT NULL"""
+
+SUMMARY_RERUN_HOURS_SQL = f"""SELECT DeviceId, year, month, day, hour,
+  CAST(count_if(late) AS BIGINT) AS late_rows, CAST(count(*) AS BIGINT) AS total_count
+FROM ({LATE_READINGS_SQL}) AS t
 GROUP BY DeviceId, year, month, day, hour
 HAVING count_if(late) > 0"""
+
+RERUN_LATE_HOURS_SQL = f"""SELECT n.DeviceId, n.year, n.month, n.day, n.hour,
+  n.total_count - COALESCE(l.late_rows, 0) AS first_total_count, n.error_count - COALESCE(l.late_errors, 0) AS first_error_count,
+  n.total_count, n.error_count, n.error_rate
+FROM ({HOURLY_ERROR_SUMMARY_SQL}) AS n
+SEMI JOIN ({SUMMARY_RERUN_HOURS_SQL}) AS h USING (year, month, day, hour)
+LEFT JOIN (SELECT DeviceId, year, month, day, hour, count(*) AS late_rows, count(*) FILTER (WHERE status = 'ALERT') AS late_errors
+           FROM ({LATE_READINGS_SQL}) AS t WHERE late GROUP BY ALL) AS l USING (DeviceId, year, month, day, hour)"""

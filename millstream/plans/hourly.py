@@ -1,8 +1,7 @@
 """The scheduled hourly summary and its companions.
 
 `hourly_summary_job` is what the scheduler runs at minute 10 of every hour:
-it validates the hour key, reads only the raw partitions that can hold that
-UTC hour, classifies them, counts each device's readings and alerts, replaces
+it validates the hour key, classifies the raw readings of that UTC hour, counts each device's readings and alerts, replaces
 that hour's partition of the summary table (dynamic overwrite, so reruns are
 idempotent) and exports one JSON record per device. A missing raw table is an
 empty hour; any other read or write error fails the run so the scheduler can
@@ -22,8 +21,8 @@ from millstream.operators.quality import CLASSIFIED_READINGS_SQL
 from millstream.operators.summary import hourly_summary_sql
 from millstream.operators.hours import HourKey, parse_hour_key, previous_hour, select_hours
 from millstream.rules import DEFAULT_RULES, QualityRules
-from millstream.schemas import RAW_SCHEMA, SUMMARY_COLUMNS
-from millstream.sinks.exports import write_summary_export
+from millstream.schemas import HOUR_COLUMNS, RAW_SCHEMA, SUMMARY_COLUMNS
+from millstream.sinks.exports import write_hour_exports, write_summary_export
 from millstream.sinks.tables import overwrite_summary_hours
 from millstream.sources.tables import read_summary, tolerant_scan
 
@@ -73,7 +72,7 @@ def hourly_summary_job(
     key = resolve_hour(hour, compact_only=True)
     raw = tolerant_scan(spark, raw_path, RAW_SCHEMA)
     rows = hour_summary(raw, [key], rules)
-    overwrite_summary_hours(rows, targets.table)
+    overwrite_summary_hours(rows, targets.table, [key])
     stored = read_summary(spark, targets.table).where(
         (F.col("year") == key.year) & (F.col("month") == f"{key.month:02d}")
         & (F.col("day") == f"{key.day:02d}") & (F.col("hour") == f"{key.hour:02d}")
@@ -93,10 +92,37 @@ def backfill_hours(
     """
     keys = sorted({parse_hour_key(h) for h in hours})
     raw = tolerant_scan(spark, raw_path, RAW_SCHEMA)
-    overwrite_summary_hours(hour_summary(raw, keys, rules), table)
+    overwrite_summary_hours(hour_summary(raw, keys, rules), table, keys)
     return keys
 
 
+def rerun_late_hours(
+    spark: SparkSession, raw_path: str, targets: SummaryTargets, before: str, rules: QualityRules = DEFAULT_RULES
+) -> DataFrame:
+    """Summarise again every hour that gained readings after its scheduled run, and compare.
+
+    The rows that the summary table held for these hours are kept at `before`.
+    Then the hours' partitions and export folders are replaced; other hours are
+    not touched. Returns each device-hour's stored and former counts.
+    """
+    classified = quality.classify(tolerant_scan(spark, raw_path, RAW_SCHEMA), rules)
+    late = summary.late_summary_rows(classified).select(*HOUR_COLUMNS).distinct()
+    late.write.parquet(f"{before}/hours")
+    late = spark.read.schema(late.schema).parquet(f"{before}/hours")
+    read_summary(spark, targets.table).join(late, HOUR_COLUMNS, "left_semi").write.parquet(f"{before}/summary")
+    overwrite_summary_hours(summary.hourly_error_summary(classified).join(late, HOUR_COLUMNS, "left_semi"), targets.table)
+    stored = read_summary(spark, targets.table).join(late, HOUR_COLUMNS, "left_semi")
+    if targets.export:
+        write_hour_exports(stored, targets.export)
+    former = read_summary(spark, f"{before}/summary").select(
+        "DeviceId", *HOUR_COLUMNS, F.col("total_count").alias("first_total_count"), F.col("error_count").alias("first_error_count")
+    )
+    compared = stored.join(former, ["DeviceId", *HOUR_COLUMNS], "left").fillna(0, ["first_total_count", "first_error_count"])
+    return compared.select(
+        "DeviceId", *HOUR_COLUMNS, "first_total_count", "first_error_count", "total_count", "error_count", "error_rate"
+    )
+
+
 def summary_hour_rows(spark: SparkSession, table: str, hour: str | HourKey) -> DataFrame:
     """One stored hour read from the table root by partition filter, without its partition columns."""
     key = resolve_hour(hour)

@@ -6,11 +6,13 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millstream.operators.gauges import METRIC_HELP, METRIC_PREFIX
-from millstream.schemas import SNAPSHOT_COLUMNS
+from millstream.schemas import HOUR_COLUMNS, SNAPSHOT_COLUMNS
 
 
 def write_batch_snapshot(batch: DataFrame, path: str) -> bool:
@@ -22,13 +24,14 @@ def write_batch_snapshot(batch: DataFrame, path: str) -> bool:
     return True
 
 
-def summary_export_rows(summary: DataFrame) -> DataFrame:
-    """One record per device: counts and the error rate rounded half to even at 2 places."""
+def summary_export_rows(summary: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """One record per device: counts, the error rate rounded half to even at 2 places, and `more` columns as they are."""
     return summary.select(
         F.col("DeviceId").cast("string").alias("device"),
         "total_count",
         "error_count",
         F.bround(F.col("error_rate"), 2).alias("error_rate"),
+        *more,
     )
 
 
@@ -36,6 +39,12 @@ def write_summary_export(summary: DataFrame, path: str) -> None:
     summary_export_rows(summary).write.mode("overwrite").json(path)
 
 
+def write_hour_exports(summary: DataFrame, path: str) -> None:
+    """The export records of many hours, one folder for each; folders of other hours stay as they are."""
+    records = summary_export_rows(summary, HOUR_COLUMNS)
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*HOUR_COLUMNS).json(path)
+
+
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Text part files, one line per row, as a word-count job's output folder holds them."""
     lines.select(column).write.mode("overwrite").text(path)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millstream.operators.hours import HourKey
 from millstream.schemas import CLASSIFIED_COLUMNS, CLASSIFIED_PARTITIONS, HOUR_COLUMNS, MINUTE_COLUMNS
+from millstream.storage import fresh_dir
 
 
 def _clustered(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -38,12 +40,22 @@ def write_classified(classified: DataFrame, path: str, mode: str = "append") ->
     )
 
 
-def overwrite_summary_hours(summary: DataFrame, path: str) -> None:
-    """Replace exactly the hours present in `summary`; every other hour of the table is untouched.
+def overwrite_summary_hours(summary: DataFrame, path: str, hours: list[HourKey] | None = None) -> None:
+    """Replace exactly the hours present in `summary` or listed in `hours`; every other hour is untouched.
 
     Dynamic partition overwrite makes a rerun of an hour idempotent and lets a
-    backfill of many hours run as one job.
+    backfill of many hours run as one job. It replaces only hours that have
+    rows, so a listed hour without any gets one row without a device, which
+    the summary reader leaves out.
     """
+    if hours:
+        spark = summary.sparkSession
+        staged = fresh_dir(spark, "summary-hours")
+        summary.write.parquet(staged)
+        summary = spark.read.schema(summary.schema).parquet(staged)
+        listed = spark.createDataFrame([tuple(key.parts().values()) for key in hours], "year int, month string, day string, hour string")
+        emptied = listed.join(summary.select(*HOUR_COLUMNS).distinct(), HOUR_COLUMNS, "left_anti")
+        summary = summary.unionByName(emptied, allowMissingColumns=True)
     (
         _clustered(summary, HOUR_COLUMNS)
         .write.mode("overwrite")

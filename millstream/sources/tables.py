@@ -73,8 +73,11 @@ def classified_hour_scan(
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """The hourly summary table; empty until the first hour is written."""
-    return tolerant_scan(spark, path, SUMMARY_SCHEMA)
+    """The hourly summary table; empty until the first hour is written.
+
+    A row without a device only marks an hour that a rerun found empty.
+    """
+    return tolerant_scan(spark, path, SUMMARY_SCHEMA).where("DeviceId is not null")
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:

@@ -222,3 +222,23 @@ def test_kafka_shaped_rows_normalise_and_publish_to_parquet(spark):
     assert spark.read.parquet(path).count() == 1
     opts = TopicTarget(topic="sensors", bootstrap="broker:9092").producer_options()
     assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["topic"] == "sensors"
+
+
+def test_rerun_of_an_hour_that_became_empty_replaces_it(spark, sf0001):
+    root = _fresh()
+    targets = hourly.SummaryTargets(table=f"{root}/summary")
+    raw = table_path(sf0001, "raw_readings")
+    assert hourly.hourly_summary_job(spark, raw, targets, "2025071012").count() > 0
+    hourly.hourly_summary_job(spark, raw, targets, "2025070300")
+    assert hourly.hourly_summary_job(spark, f"{root}/no-readings", targets, "2025071012").count() == 0
+    assert hourly.summary_hour_rows(spark, targets.table, "2025070300").count() > 0
+
+
+def test_stored_hour_scan_reads_one_status_or_all(spark, sf0001):
+    whole = jobs.status_hour_scan(spark, sf0001)
+    expected = jobs.select_hour(spark, sf0001)
+    assert whole.select(*expected.columns).exceptAll(expected).isEmpty() and whole.count() == expected.count() > 0
+    parts = [jobs.status_hour_scan(spark, sf0001, status=s).count() for s in ("NORMAL", "ALERT", "CHECK")]
+    assert sum(parts) == whole.count()
+    with pytest.raises(ValueError):
+        jobs.status_hour_scan(spark, sf0001, status="OTHER")
