@@ -4,12 +4,14 @@ Texts with the same set of word shingles form one class. Classes that agree in
 a whole band of their signatures become candidates, and each candidate pair is
 verified by the Jaccard similarity of its full shingle sets. Documents joined
 by verified links form a group, of which the one with the smallest id stays.
+
+Where many classes share a band, most are alike enough to form one group soon.
+So each first meets a few random others, and only pairs that are then still in
+different groups are looked up one by one, by the rarest shingle they share.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,11 @@ BANDS = 20
 ROWS = 5
 # Each class meets so many others of a bucket in one pass, in an order that differs by bucket and pass.
 NEIGHBOURS = 3
+PASSES = 2
+# Rows of one bucket or shingle that one task handles together.
+_BLOCK = 256
+_SHINGLE_BLOCK = 4096
+_COUNTERS = 1 << 20
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -71,8 +78,8 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
 def _candidates(buckets: DataFrame, turn: int, similarity: float) -> DataFrame:
     """Distinct pairs (a, b) of classes near each other in a bucket, not yet in one group and not too different in size.
 
-    `buckets` has id, size, band and group. It is sorted over all tasks, so a
-    bucket of any size is split between them.
+    `buckets` has id, size, band, n (classes in the band) and group. Large
+    buckets are split at random between tasks, small ones stay whole.
     """
 
     def pairs(batches):
@@ -92,10 +99,72 @@ def _candidates(buckets: DataFrame, turn: int, similarity: float) -> DataFrame:
             tail = [x[-NEIGHBOURS:] for x in (band, ids, size, group)]
 
     order = F.xxhash64(F.lit(turn), "band", "id")
-    placed = buckets.select("band", order.alias("place"), "id", "size", "group").repartitionByRange("band", "place").sortWithinPartitions("band", "place")
+    placed = buckets.select("band", order.alias("place"), "id", "size", "group", F.ceil(F.col("n") / _BLOCK).alias("blocks"))
+    placed = placed.repartition("band", F.pmod("place", "blocks")).sortWithinPartitions("band", "place")
     return placed.mapInArrow(pairs, "a long, b long").distinct()
 
 
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many sets hold the shingles of each counter; a shingle's counter is its lowest bits."""
+    counter = F.col("shingle").bitwiseAND(F.lit(_COUNTERS - 1))
+    found = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter.alias("counter")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(_COUNTERS, dtype=np.int64)
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """shingle, id, size, group and reach: shingles that can be the rarest one a set shares with a similar set.
+
+    Two sets that share no rarer shingle than this one have at most the rest of
+    either in common. `reach` is the size of the largest set for which that is
+    still enough.
+    """
+    counts = _shingle_counts(sets)
+    per_common = (1 + similarity) / similarity
+
+    def rare(batches):
+        for batch in batches:
+            lists = batch.column("shingles")
+            values, size = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+            owner = np.repeat(np.arange(len(size)), size)
+            seen = counts[values & (_COUNTERS - 1)]
+            order = np.lexsort((values, seen, owner))
+            rest = np.repeat(np.cumsum(size), size) - np.arange(len(values))
+            reach = np.floor(rest * per_common + 1e-6).astype(np.int64) - size[owner]
+            at = np.flatnonzero((reach >= similarity * size[owner] - 1e-6) & (seen[order] > 1))
+            own = owner[at]
+            columns = [values[order[at]], batch.column("id").to_numpy()[own], size[own].astype(np.int64), batch.column("group").to_numpy()[own], reach[at]]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["shingle", "id", "size", "group", "reach"])
+
+    return sets.select("id", "group", "shingles").mapInArrow(rare, "shingle long, id long, size long, group long, reach long")
+
+
+def _open_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a, b) of sets in different groups, among them all that have the given Jaccard similarity.
+
+    `sets` has id, group and shingles. Most sets that share a rare shingle are
+    in one group by now, so the others meet all and that group meets the others.
+    """
+    rows = saved(_rare_shingles(sets, similarity), "rare-shingles")
+    # Of two similar sets the smaller one reaches beyond its own size.
+    per_group = rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), F.max(F.expr("reach >= size")).alias("short"))
+    shared = per_group.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.max_by("group", "n").alias("main"), F.max("short").alias("short"))
+    shared = saved(shared.where("groups > 1 and short").select("shingle", "main", F.ceil(F.col("n") / _SHINGLE_BLOCK).alias("blocks")), "shared-shingles")
+    rows = saved(rows.join(shared, "shingle"), "open-shingles")
+
+    def met(few: DataFrame, many: DataFrame) -> DataFrame:
+        few = few.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        many = many.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        x, y = few.alias("x"), many.alias("y")
+        same = F.expr("x.shingle = y.shingle and x.block = y.block")
+        pairs = x.join(y, same & F.expr("x.group != y.group and x.reach >= y.size and y.reach >= x.size"))
+        return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+    others = rows.where("group != main")
+    return met(others.where("reach >= size"), rows).unionByName(met(others, rows.where("group = main and reach >= size"))).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle sets have at least the given Jaccard similarity."""
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
@@ -111,9 +180,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
 
     Returns doc_id, class_id (smallest doc_id with the same shingle set),
     group_id (smallest doc_id reachable by links) and kept (doc_id = group_id),
-    one row per document. Buckets of up to 4 classes are compared pair by pair;
-    larger ones in passes, each with new partners, until a pass finds no new
-    link. Texts without words, null texts among them, link with nothing.
+    one row per document. Every two classes that share a band are in one group
+    or have been compared, however many share it. Texts without words, null texts among them, link with nothing.
     Repeated rows get equal results, and rows without an id are left out. An
     empty table gives an empty result; other columns are ignored.
     """
@@ -129,7 +197,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     sets = saved(_shingle_sets(texts).dropDuplicates(["id"]), "shingle-sets")
 
     groups = links = tested = None
-    for turn in count():
+    for turn in range(PASSES):
         if groups is None:
             open_buckets = buckets.withColumn("group", F.col("id"))
         else:
@@ -139,10 +207,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
         tested = pairs if tested is None else tested.unionByName(pairs)
         new = saved(_verified(pairs, sets, similarity), "near-links")
         links = new if links is None else links.unionByName(new)
-        if groups is not None and new.isEmpty():
-            break
         groups = saved(components(links), "groups")
 
+    crowded = buckets.where(F.col("n") > NEIGHBOURS + 1).select("id").distinct().join(groups, "id", "left")
+    crowded = saved(crowded.select("id", F.coalesce("component", "id").alias("group")), "crowded-ids")
+    pairs = saved(_open_pairs(sets.join(crowded, "id"), similarity).join(tested, ["a", "b"], "left_anti"), "open-pairs")
+    new = saved(_verified(pairs, sets, similarity), "near-links")
+    if not new.isEmpty():
+        groups = saved(components(links.unionByName(new)), "groups")
+
     found = signed.select("doc_id", "digest").join(classes.select("digest", F.col("id").alias("class_id")), "digest", "left")
     found = found.withColumn("class_id", F.coalesce("class_id", "doc_id")).join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
     group_id = F.coalesce("component", "class_id")

@@ -17,6 +17,7 @@ from millstream.llm.pii import base_spans, find_spans, fit_segment_weights, pers
 from millstream.llm.repeated_passages import repeated_passages
 from millstream.llm.token_counts import UnigramVocabulary, token_counts
 from millstream.llm.toxicity import toxicity_scores
+from tests.llm.conftest import words
 
 
 def by_id(df) -> dict:
@@ -54,6 +55,17 @@ def test_near_duplicates_are_those_with_similar_shingles(docs, texts):
     assert {i: r["group_id"] for i, r in by_id(near_duplicates(docs)).items()} == expected
 
 
+def test_a_few_near_copies_among_many_alike_pages_are_found(spark):
+    # Made-up pages from one template are 0.78 alike; thirty pairs share seven more words, which makes them 0.81 alike.
+    template = words(50, 404)
+    own = [words(1000 + i, 55).split() for i in range(630)]
+    for i in range(30):
+        own[600 + i][-7:] = own[i][-7:]
+    rows = [(i, " ".join(w) + " " + template) for i, w in enumerate(own)]
+    found = by_id(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["group_id"] for i, r in found.items() if not r["kept"]} == {600 + i: i for i in range(30)}
+
+
 def test_repeated_stretches_go_in_all_places(docs, texts):
     seen = defaultdict(int)
     for text in texts.values():
@@ -148,8 +160,6 @@ def test_poisson_rates_bring_sources_to_their_weights(spark):
 
 
 def test_toxicity_is_learnt_from_labels_that_are_not_held_out(spark):
-    from tests.llm.conftest import words
-
     # Invented insults stand for toxic language.
     rows = [(i, words(i, 60) + (" you zzfool are a qqscum and zzfool" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
