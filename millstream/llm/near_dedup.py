@@ -44,10 +44,11 @@ def _signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in text_groups(texts):
-                values, counts, starts = shingles(texts[a:b])
+                values, _, starts = shingles(texts[a:b])
                 some = np.flatnonzero(np.diff(starts))
                 size = np.diff(starts)
-                owner = prob_minhash(values, 1 + np.log(counts), starts, bands * rows)
+                # Equal weights, since links are defined on sets: repeats within a text must not hide a similar one.
+                owner = prob_minhash(values, np.ones(len(values)), starts, bands * rows)
                 digests = [d if n else None for d, n in zip(set_digests(values, starts), size)]
                 yield pa.record_batch(
                     [

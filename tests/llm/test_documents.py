@@ -66,6 +66,13 @@ def test_a_few_near_copies_among_many_alike_pages_are_found(spark):
     assert {i: r["group_id"] for i, r in found.items() if not r["kept"]} == {600 + i: i for i in range(30)}
 
 
+def test_lines_repeated_within_a_page_do_not_hide_near_copies(spark):
+    # Made-up pairs of pages, 0.81 alike, each page with a line of its own that it repeats fifty times.
+    rows = [(i, words(2000 + i // 2, 124) + f" {words(3000 + i, 10)}" * 50) for i in range(60)]
+    found = by_id(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["group_id"] for i, r in found.items()} == {i: i - i % 2 for i in range(60)}
+
+
 def test_repeated_stretches_go_in_all_places(docs, texts):
     seen = defaultdict(int)
     for text in texts.values():
