@@ -594,7 +594,7 @@ def json_snapshot_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly error counts over event-time windows, emitted once the watermark closes each hour."""
     root = fresh_dir(spark, "stream_hourly_summary")
-    classified = Q.classified_stream(Q.raw_file_stream(spark, table_path(tables_dir, "raw_readings")))
+    classified = Q.classified_stream(Q.raw_file_stream(spark, table_path(tables_dir, "raw_readings"), max_files_per_trigger=None))
     Q.drain([Q.start_hourly_summary(Q.hourly_summary_stream(classified), f"{root}/summary", f"{root}/checkpoint", Q.DRAIN)])
     return spark.read.parquet(f"{root}/summary")
 

@@ -38,18 +38,17 @@ CLASSIFY_TRIGGER = {"processingTime": "10 seconds"}
 DRAIN = {"availableNow": True}
 
 
-def raw_file_stream(spark: SparkSession, raw_path: str, max_files_per_trigger: int = 50) -> DataFrame:
+def raw_file_stream(spark: SparkSession, raw_path: str, max_files_per_trigger: int | None = 50) -> DataFrame:
     """New raw Parquet files under `raw_path`, nested folders included, as reading rows.
 
     The schema is fixed: columns a file adds are ignored, and the partition
-    folders are not parsed, since the classifier derives its own hour.
+    folders are not parsed, since the classifier derives its own hour. Without
+    `max_files_per_trigger` a batch takes all files that are there.
     """
-    return (
-        spark.readStream.schema(READING_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(raw_path)
-    )
+    reader = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(raw_path)
 
 
 def start_raw_copy(readings: DataFrame, out_path: str, checkpoint: str, trigger=DRAIN) -> StreamingQuery:
@@ -187,7 +186,11 @@ def start_followers(spark: SparkSession, paths: ClassifyPaths, trigger=CLASSIFY_
 
 
 def hourly_summary_stream(classified: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Error counts per device and event hour, each hour emitted once the watermark passes its end."""
+    """Error counts per device and event hour, each hour emitted once the watermark passes its end.
+
+    Files of a stored table are in no order of time, so a replay has to read
+    them in one batch: split, its later batches would lose readings as late.
+    """
     timed = classified.where(F.col("DeviceId").isNotNull() & F.col("timestamp").isNotNull())
     windows = timed.withWatermark("timestamp", lateness).groupBy(
         F.window("timestamp", "1 hour").alias("w"), "DeviceId"

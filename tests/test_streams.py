@@ -129,6 +129,15 @@ def test_late_row_misses_the_closed_stream_hour_but_not_the_rerun(spark):
     assert batch["09"] == (3, 1)
 
 
+def test_replayed_table_of_many_files_keeps_every_closed_hour(spark):
+    # Made-up readings, one file for each of 130 hours, the latest hour written first.
+    root = _fresh()
+    rows = [(f"2025-07-{10 + h // 24}T{h % 24:02d}:30:00Z", 5, 50.0, 50.0, 50.0, 1000, 1000, 1000, False, "x") for h in range(129, -1, -1)]
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 130), READING_DDL).write.parquet(f"{root}/raw_readings.parquet")
+    found = {(r.day, r.hour): r.total_count for r in jobs.stream_hourly_summary(spark, root).collect()}
+    assert found == {(f"{10 + h // 24}", f"{h % 24:02d}"): 1 for h in range(129)}
+
+
 def test_latest_gauge_state_survives_a_restart(spark, sf0001):
     from millstream.operators import gauges
 
