@@ -1,11 +1,13 @@
 """Token counts of whole texts under a unigram vocabulary, without building the tokens.
 
-An Aho-Corasick automaton lists all vocabulary pieces in a word. Dynamic
-programming over their ends carries the best score and the number of pieces on
-that path. Words are independent, so each is worked out once per task.
+An Aho-Corasick automaton lists all vocabulary pieces in a part of the text.
+Dynamic programming over their ends carries the best score and the number of
+pieces on that path. Texts are cut where no piece can span the cut, mostly into
+words with the spaces before them, so each part is worked out once per task.
 """
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,8 +40,8 @@ class UnigramVocabulary:
         return cls({model.id_to_piece(i): model.get_score(i) for i in text}, any(model.is_byte(i) for i in ids))
 
 
-class WordCounts(dict):
-    """(pieces, score) of each word on its best path.
+class PartCounts(dict):
+    """(pieces, score) of each part of a text on its best path.
 
     Among equal scores the longest last piece wins, and runs of unknown
     characters are one token unless they fall back to bytes.
@@ -56,9 +58,16 @@ class WordCounts(dict):
         self._single = {p for p in vocabulary.scores if len(p) == 1}
         self._unknown = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
         self._bytes = vocabulary.byte_fallback
+        self._parts = _parts(vocabulary)
 
-    def __missing__(self, word: str) -> tuple[int, float]:
-        text = WORD_START + word
+    def of_text(self, text: str) -> tuple[int, float]:
+        """(pieces, score) of a whole text, white space included."""
+        if not text:
+            return 0, 0.0
+        found = [self[part] for part in self._parts.findall(WORD_START + text.replace(" ", WORD_START))]
+        return sum(n for n, _ in found), float(sum(s for _, s in found))
+
+    def __missing__(self, text: str) -> tuple[int, float]:
         ending: list[list[tuple[int, float]]] = [[] for _ in range(len(text) + 1)]
         for last, piece in self._pieces.iter(text):
             ending[last + 1].append(piece)
@@ -76,14 +85,24 @@ class WordCounts(dict):
                 best.append((best[end - 1][0] + self._unknown, count + more, True))
             else:
                 best.append((score, best[end - length][1] + 1, False))
-        self[word] = found = (best[-1][1], best[-1][0])
+        self[text] = found = (best[-1][1], best[-1][0])
         return found
 
 
+def _parts(vocabulary: UnigramVocabulary) -> re.Pattern:
+    """Matches the parts of a text that no piece, and no run of unknown characters, reaches across."""
+    if any(WORD_START in piece.lstrip(WORD_START) for piece in vocabulary.scores) or WORD_START not in vocabulary.scores:
+        return re.compile("(?s).+")
+    # Bytes of unknown characters count one by one, so line breaks and tabs without a piece are parts of their own.
+    alone = "".join(c for c in "\n\t" if vocabulary.byte_fallback and not any(c in piece for piece in vocabulary.scores))
+    return re.compile(f"{WORD_START}*[^{WORD_START}{alone}]+|{WORD_START}+" + (f"|[{alone}]" if alone else ""))
+
+
 def token_counts(docs: DataFrame, vocabulary: UnigramVocabulary | None = None) -> DataFrame:
     """doc_id, n_words, n_tokens and score (of the best path) for every document.
 
-    Words are what white space separates. Null and empty texts have no tokens.
+    Words are what white space separates; tokens cover the white space too.
+    Null and empty texts have no tokens.
     Repeated rows are counted alike, an empty table gives an empty result, and
     other columns are ignored. `vocabulary` defaults to piece_bpe_32k.model in
     the folder that TOKENIZER_DIR names.
@@ -92,14 +111,13 @@ def token_counts(docs: DataFrame, vocabulary: UnigramVocabulary | None = None) -
 
     @F.pandas_udf("n_words long, n_tokens long, score double")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = WordCounts(pieces)
+        known = PartCounts(pieces)
         for texts in batches:
             rows = []
             for text in texts:
                 if len(known) > 400_000:
                     known.clear()
-                found = [known[word] for word in text.split()]
-                rows.append((len(found), sum(n for n, _ in found), float(sum(s for _, s in found))))
+                rows.append((len(text.split()), *known.of_text(text)))
             yield pd.DataFrame(rows, columns=["n_words", "n_tokens", "score"])
 
     return docs.select("doc_id", counts(text_or_empty()).alias("of")).select("doc_id", "of.*")

@@ -112,18 +112,18 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(docs, texts):
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 2048) + 1
 
 
-def test_token_counts_equal_the_unigram_tokenizers(docs, texts):
-    from tokenizers import Tokenizer, models, pre_tokenizers
+def test_token_counts_equal_the_unigram_tokenizers(spark, docs, texts):
+    from tokenizers import Tokenizer, models, normalizers
 
     vocabulary = UnigramVocabulary.from_sentencepiece(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     least = min(vocabulary.scores.values())
     pieces = [("<unk>", 0.0), *vocabulary.scores.items(), *((f"<0x{i:02X}>", least) for i in range(256))]
     tokenizer = Tokenizer(models.Unigram(pieces, 0, True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()])
-    found = by_id(token_counts(docs))
-    for i, text in texts.items():
-        if "\x1c" not in text:
-            assert found[i]["n_tokens"] == len(tokenizer.encode(text, add_special_tokens=False).ids)
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
+    code = "  def f(x):\r\n\t\tif x:\n\n        return  [x,\t1]   \n é\n\u3000end▁ of \n"
+    found = by_id(token_counts(docs.select("doc_id", "text").unionByName(spark.createDataFrame([(99, code)], "doc_id long, text string"))))
+    for i, text in (texts | {99: code}).items():
+        assert found[i]["n_tokens"] == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 PATTERNS = {
