@@ -10,6 +10,7 @@ Tasks return link counts and the links that hold groups together, not all pairs.
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -154,14 +155,16 @@ def linked_embeddings(vectors: DataFrame, cosine: float = COSINE, projections: i
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where("vec_id is not null")
     classes = saved(vectors.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vector-classes")
     usable = classes.withColumn("length", F.size("embedding"))
-    width, least = window_and_count(cosine, projections, MISS)
+    width, least = window_and_count(cosine, projections, MISS / 2)
+    # One projection alone decides which tiles meet, so it has to reach further than a window.
+    apart = NormalDist(0, math.sqrt(2 - 2 * cosine)).inv_cdf(1 - MISS / 4) if cosine < 1 else width
     projected = saved(_projected(usable.select("id", "embedding"), projections, seed).join(usable.select("id", "copies", "length"), "id"), "projections")
 
     tiles = -(-projected.count() // _TILE)
     bounds = projected.agg(F.percentile_approx("first", [i / tiles for i in range(1, tiles)], 10_000)).first()[0] if tiles > 1 else []
     edges = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<double>")
     tile = lambda at: F.size(F.filter(edges, lambda edge: edge < at))
-    reach = F.sequence(tile(F.col("first") - width), tile(F.col("first") + width))
+    reach = F.sequence(tile(F.col("first") - apart), tile(F.col("first") + apart))
     # A tile takes part as a whole, so that both sides of a pair of tiles are complete.
     placed = projected.withColumn("tile", tile(F.col("first")))
     meets = saved(placed.select("length", "tile", F.explode(reach).alias("with")).distinct(), "meeting-tiles")

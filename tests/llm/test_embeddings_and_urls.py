@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 
+from millstream.llm import embedding_dedup
 from millstream.llm.embedding_dedup import linked_embeddings
 from millstream.llm.url_filters import filter_captures
 
@@ -26,6 +27,20 @@ def test_links_and_groups_equal_brute_force(spark):
         assert tuple(found[i]) == (i, 0, i, True)
 
 
+def test_links_far_apart_in_one_projection_are_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_TILE", 40)
+    # Two vectors that differ only along the first projection, among random ones.
+    along = np.random.default_rng([11, 16]).standard_normal((16, embedding_dedup.PROJECTIONS))[:, 0]
+    along /= np.linalg.norm(along)
+    across = np.eye(16)[0] - along[0] * along
+    across /= np.linalg.norm(across)
+    half = np.arccos(0.905) / 2
+    pair = [np.cos(half) * across + side * np.sin(half) * along for side in (1, -1)]
+    vectors = [v.tolist() for v in (*pair, *np.random.default_rng(2).standard_normal((400, 16)))]
+    found = {r["vec_id"]: r for r in linked_embeddings(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")).collect()}
+    assert found[1]["component_id"] == 0
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = [("ads.example", day(2), True), ("ads.example", day(5), False), ("Site.example/bad/", day(1), True), (None, day(1), True), ("x.example", None, True)]
