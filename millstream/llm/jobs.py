@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millstream.llm import embedding_dedup, exact_dedup, mixing, near_dedup, packing, pii, repeated_passages, token_counts, toxicity
+from millstream.llm import (
+    embedding_dedup, exact_dedup, line_dedup, mixing, near_dedup, packing, pii, repeated_passages, token_counts, toxicity, whitening,
+)
 from millstream.llm.tables import table
 
 
@@ -51,3 +54,19 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 200 bytes or more that occur elsewhere."""
     return repeated_passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's numbers of lines and of dropped lines, and the digest of the lines that stay."""
+    kept = line_dedup.without_repeated_lines(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding on the four strongest components, one row for each of them."""
+    whitened = whitening.whiten_embeddings(table(spark, tables_dir, "embeddings"))
+    parts = whitened.withColumn("_part", F.explode(F.arrays_zip(F.sequence(F.lit(1), F.size("whitened")), "whitened", "explained")))
+    return parts.select(
+        "vec_id", F.col("_part")["0"].alias("component"), "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.col("_part.whitened").alias("whitened"), F.col("_part.explained").alias("explained"), "identity_error",
+    )
