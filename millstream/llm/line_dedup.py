@@ -8,6 +8,8 @@ by position. Line texts never cross the network; their 128-bit hashes do.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,15 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def line_key(line: Column) -> Column:
-    """A line without ASCII white space at its ends and with A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), _UPPER, _UPPER.lower())
+    """A line without ASCII white space at its ends and with A-Z in lower case.
+
+    Trimming a set of characters and replacing them one by one are slow, so
+    only lines that need it take that way.
+    """
+    at_ends = reduce(Column.__or__, (line.startswith(c) | line.endswith(c) for c in WHITE_SPACE))
+    stripped = F.when(at_ends, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
+    ascii_only = F.octet_length(stripped) == F.char_length(stripped)
+    return F.when(ascii_only, F.lower(stripped)).otherwise(F.translate(stripped, _UPPER, _UPPER.lower()))
 
 
 def _split(text: Column) -> Column:
@@ -46,9 +55,9 @@ def without_repeated_lines(docs: DataFrame, min_length: int = 10, min_documents:
     """
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("_version", F.xxhash64("text"))
     lines = texts.select("doc_id", "_version", F.posexplode(_split(F.col("text"))).alias("place", "line"))
-    keyed = lines.withColumn("line", line_key(F.col("line"))).where(F.char_length("line") >= min_length).select(
-        "doc_id", "_version", "place", F.unhex(F.md5("line")).alias("key")
-    )
+    key = line_key(F.col("line"))
+    keys = lines.select("doc_id", "_version", "place", F.when(F.char_length(key) >= min_length, F.unhex(F.md5(key))).alias("key"))
+    keyed = saved(keys, "line-keys").where(F.col("key").isNotNull())
     holders = keyed.groupBy("key").agg(
         F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")
     )
