@@ -129,8 +129,12 @@ def _crossing_runs(ids: np.ndarray, spans: np.ndarray) -> dict[tuple[int, int, i
     n = len(ids)
     backward = ids[::-1]
     runs: dict[tuple[int, int, int], list[int]] = {}
+    around: dict[int, list[tuple[int, int, int]]] = {}
 
     def extend(span: int, first: int, period: int) -> None:
+        known = around.setdefault(span, [])
+        if any(period % p == 0 and start <= first and first + period < end for start, end, p in known):
+            return
         low, _, high = map(int, spans[span])
         if first < low or first + period >= high or ids[first] != ids[first + period]:
             return
@@ -139,6 +143,7 @@ def _crossing_runs(ids: np.ndarray, spans: np.ndarray) -> dict[tuple[int, int, i
         key = (start, end, period)
         if end - start >= max(MIN_WORDS, MIN_REPEATS * period) and (key in runs or not _is_repetition(ids[start : start + period])):
             runs.setdefault(key, []).append(span)
+            known.append(key)
 
     middles = spans[:, 1]
     keys, alive, size = ids, np.arange(n), 1
