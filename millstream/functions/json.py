@@ -16,6 +16,8 @@ built-in expressions, never as a Python function per row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def _end_mark(text: Column) -> Column:
 
 
 def _has_odd_token(text: Column) -> Column:
-    return text.rlike(_SIGNED_TOKEN) & F.regexp_replace(text, _JSON_STRING, '""').rlike(_SIGNED_TOKEN)
+    # Plain searches come first: patterns are slow on long texts, and few texts need them.
+    suspect = reduce(Column.__or__, (text.contains(token) for token in ("+INF", "-INF", "+Infinity", "+NaN", "-NaN")))
+    return suspect & text.rlike(_SIGNED_TOKEN) & F.regexp_replace(text, _JSON_STRING, '""').rlike(_SIGNED_TOKEN)
 
 
 def is_json(text: Column) -> Column:
@@ -81,6 +85,23 @@ def decode_object(text: Column) -> Column:
     return F.when(whole & ~_has_odd_token(text) & text.rlike(f"^{_JSON_SPACE}\\{{"), F.get(both, F.lit(0)))
 
 
+def read_fields(text: Column, names: list[str]) -> Column:
+    """The text parsed once for `whole_fields`; store it as an attribute before use."""
+    fields = "".join(f"`{name}`: variant, " for name in names)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(framed, f"array<struct<{fields}_end: bigint>>", {"allowSingleQuotes": "false"})
+
+
+def whole_fields(text: Column, read: Column) -> Column:
+    """The named fields of the JSON object in `text` as a struct of variants; NULL for anything but exactly one object.
+
+    A missing field is NULL, a field holding JSON null is a variant of its own,
+    and the last of repeated keys counts.
+    """
+    whole = (F.size(read) == 2) & (F.get(read, F.lit(1))["_end"] == F.xxhash64(text))
+    return F.when(whole & ~_has_odd_token(text) & text.rlike(f"^{_JSON_SPACE}\\{{"), F.get(read, F.lit(0)))
+
+
 def object_keys(obj: Column) -> Column:
     """Top-level field names in order of appearance."""
     return F.array_distinct(F.map_keys(obj))
@@ -134,20 +155,14 @@ def coerce_long(v: Column, t: Column | None = None) -> Column:
     `t` is the value's JSON type when the caller has already computed it.
     """
     text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(is_json_string(v, t), F.when(text.rlike(INTEGER_TEXT), F.try_variant_get(v, "$", "bigint")))
-        .when(is_json_number(v, t) | is_json_boolean(v, t), F.try_variant_get(v, "$", "bigint"))
-    )
+    return F.when(~is_json_string(v, t) | text.rlike(INTEGER_TEXT), F.try_variant_get(v, "$", "bigint"))
 
 
 def coerce_double(v: Column, t: Column | None = None) -> Column:
     """Double coercion: JSON numbers and non-finite tokens, booleans, and numeric strings."""
     text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(is_json_string(v, t) & text.rlike(SIGNED_NAN_TEXT), F.lit(float("nan")))
-        .when(is_json_string(v, t), F.when(text.rlike(DOUBLE_TEXT), F.try_variant_get(v, "$", "double")))
-        .when(is_json_number(v, t) | is_json_boolean(v, t), F.try_variant_get(v, "$", "double"))
-    )
+    number = F.when(~is_json_string(v, t) | text.rlike(DOUBLE_TEXT), F.try_variant_get(v, "$", "double"))
+    return F.coalesce(number, F.when(is_json_string(v, t) & text.rlike(SIGNED_NAN_TEXT), F.lit(float("nan"))))
 
 
 def json_text_of_key(v: Column) -> Column:

@@ -403,7 +403,7 @@ def sensor_topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each sensor message is one JSON object, and its top-level keys in order."""
-    decoded = M.with_object_summary(M.decode_messages(sensor_messages(spark, tables_dir)))
+    decoded = M.with_object_summary(M.decode_maps(sensor_messages(spark, tables_dir)))
     return decoded.select("kafka_partition", "kafka_offset", "is_object", "keys")
 
 
@@ -416,7 +416,7 @@ def require_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def iso_time_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor messages whose time field is an ISO 8601 date-time naming a real instant."""
     decoded = M.decode_messages(sensor_messages(spark, tables_dir))
-    timed = decoded.where(J.has_field(F.col("_obj"), "time")).withColumn("time", M.time_text(F.col("_obj")))
+    timed = decoded.where(F.col("_obj.time").isNotNull()).withColumn("time", M.time_text(F.col("_obj")))
     return timed.where(is_iso_datetime(F.col("time"))).select("kafka_partition", "kafka_offset", "time")
 
 

@@ -37,8 +37,8 @@ ALERT_MESSAGE_FIELDS = ["DeviceId"] + SENSORS + MOTORS + ["isFail", "time"]
 def _staged(decoded: DataFrame) -> DataFrame:
     """Each field's presence, variant and JSON type in columns of their own (keeps code generation small)."""
     obj = F.col("_obj")
-    staged = decoded.withColumns({f"_k_{f}": J.has_field(obj, f) for f in ALERT_MESSAGE_FIELDS})
-    staged = staged.withColumns({f"_v_{f}": J.field(obj, f) for f in ALERT_MESSAGE_FIELDS})
+    staged = decoded.withColumns({f"_k_{f}": obj[f].isNotNull() for f in ALERT_MESSAGE_FIELDS})
+    staged = staged.withColumns({f"_v_{f}": obj[f] for f in ALERT_MESSAGE_FIELDS})
     return staged.withColumns({f"_t_{f}": J.json_type(F.col(f"_v_{f}")) for f in ALERT_MESSAGE_FIELDS})
 
 
@@ -66,7 +66,7 @@ def _fill(template: str, value: Column) -> Column:
 
 def alert_messages(messages: DataFrame, template: AlertTemplate = AlertTemplate()) -> DataFrame:
     """One chat message per alert topic message whose value is a JSON object."""
-    decoded = _staged(decode_messages(messages).where(F.col("_obj").isNotNull()))
+    decoded = _staged(decode_messages(messages, ALERT_MESSAGE_FIELDS).where(F.col("_obj").isNotNull()))
     parts = decoded.select(
         "kafka_partition", "kafka_offset",
         _plain("DeviceId", "Unknown").alias("device"),

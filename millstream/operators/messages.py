@@ -21,16 +21,32 @@ INTEGER_FIELDS = ["DeviceId"] + MOTORS
 DOUBLE_FIELDS = SENSORS
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Adds `_text` (the value as UTF-8 text) and `_obj` (its JSON object as map<string, variant>).
+GATED_FIELDS = ["time", "DeviceId"] + SENSORS + MOTORS + ["isFail", "collected_at"]
+
+
+def stored(rows: DataFrame, keep: list[str] | None = None, **columns: Column) -> DataFrame:
+    """All columns, or those in `keep`, and new ones that are computed once a row, whatever later steps filter on or derive from them.
+
+    They come out of a one-row generator. Spark would otherwise copy their
+    expressions into every filter that uses them.
+    """
+    return rows.select(*(keep or ["*"]), F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def decode_messages(messages: DataFrame, fields: list[str] = GATED_FIELDS) -> DataFrame:
+    """Adds `_obj`, the named fields of the value's JSON object as a struct of variants.
 
-    The object comes out of a one-row generator, so it is an attribute of its
-    own: filters on fields derived from it (such as the reject reason) cannot
-    be rewritten into repeated parses of the message.
+    It is NULL unless the value is UTF-8 text of exactly one object. Each value is parsed once.
     """
     text = messages.withColumn("_text", J.utf8_text(F.col("value")))
-    decoded = F.array(F.struct(J.decode_object(F.col("_text")).alias("_obj")))
-    return text.select("*", F.inline(decoded))
+    read = stored(text, _read=J.read_fields(F.col("_text"), fields))
+    return read.withColumn("_obj", J.whole_fields(F.col("_text"), F.col("_read"))).drop("_text", "_read")
+
+
+def decode_maps(messages: DataFrame) -> DataFrame:
+    """Adds `_obj`, the value's JSON object with all its fields as map<string, variant>."""
+    text = messages.withColumn("_text", J.utf8_text(F.col("value")))
+    return stored(text, _obj=J.decode_object(F.col("_text"))).drop("_text")
 
 
 def with_object_summary(decoded: DataFrame) -> DataFrame:
@@ -43,14 +59,11 @@ def with_object_summary(decoded: DataFrame) -> DataFrame:
 
 
 def has_required_fields(obj: Column) -> Column:
-    return J.has_field(obj, "time") & J.has_field(obj, "DeviceId")
+    return obj["time"].isNotNull() & obj["DeviceId"].isNotNull()
 
 
 def time_text(obj: Column) -> Column:
-    return J.as_string(J.field(obj, "time"))
-
-
-GATED_FIELDS = ["time", "DeviceId"] + SENSORS + MOTORS + ["isFail", "collected_at"]
+    return J.as_string(obj["time"])
 
 
 def _staged_fields(decoded: DataFrame) -> DataFrame:
@@ -60,7 +73,7 @@ def _staged_fields(decoded: DataFrame) -> DataFrame:
     expression small enough for whole-stage code generation.
     """
     obj = F.col("_obj")
-    values = decoded.withColumns({f"_v_{f}": J.field(obj, f) for f in GATED_FIELDS})
+    values = decoded.withColumns({f"_v_{f}": obj[f] for f in GATED_FIELDS})
     return values.withColumns({f"_t_{f}": J.json_type(F.col(f"_v_{f}")) for f in GATED_FIELDS})
 
 
@@ -80,7 +93,8 @@ def _typed(staged: DataFrame) -> DataFrame:
     return staged.withColumns(cols)
 
 
-def _reason(typed: DataFrame) -> DataFrame:
+def _reason() -> Column:
+    """The first failing check of a message with coerced fields, or NULL."""
     obj = F.col("_obj")
     chain = F.when(obj.isNull(), F.lit("malformed_json")).when(
         ~has_required_fields(obj), F.lit("missing_field")
@@ -89,7 +103,7 @@ def _reason(typed: DataFrame) -> DataFrame:
         chain = chain.when(F.col(f"_c_{name}").isNull(), F.lit(f"bad_{name}"))
     fail_type = F.col("_t_isFail")
     bad_fail = F.col("_v_isFail").isNotNull() & (fail_type != "VOID") & (fail_type != "BOOLEAN")
-    return typed.withColumn("reject_reason", chain.when(bad_fail, F.lit("bad_isFail")))
+    return chain.when(bad_fail, F.lit("bad_isFail"))
 
 
 def coerced(decoded: DataFrame) -> DataFrame:
@@ -98,8 +112,11 @@ def coerced(decoded: DataFrame) -> DataFrame:
 
 
 def gate(messages: DataFrame) -> DataFrame:
-    """Decodes each message and adds its reject_reason (NULL means accepted) and coerced `_c_` fields."""
-    return _reason(coerced(decode_messages(messages)))
+    """Messages with their reject_reason (NULL means accepted) and coerced `_c_` fields, each worked out once."""
+    values = [F.col(f"_c_{name}") for name in READING_COLUMNS]
+    return stored(coerced(decode_messages(messages)), messages.columns, reject_reason=_reason(), values=F.struct(*values)).select(
+        *messages.columns, "reject_reason", "values.*"
+    )
 
 
 def landed_rows(gated: DataFrame) -> DataFrame:
@@ -157,23 +174,21 @@ def encode_alert(classified_alerts: DataFrame, event_time: Column | None = None)
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Typed alert rows; an absent field or one of another JSON type is NULL."""
-    decoded = decode_messages(messages).where(F.col("_obj").isNotNull())
+    decoded = decode_messages(messages, [*ALERT_FIELDS, "event_time"]).where(F.col("_obj").isNotNull())
     obj = F.col("_obj")
 
     def integer(name):
-        v = J.field(obj, name)
-        return F.when(J.json_type(v) == "BIGINT", F.try_variant_get(v, "$", "bigint")).alias(name)
+        return F.when(J.json_type(obj[name]) == "BIGINT", F.try_variant_get(obj[name], "$", "bigint")).alias(name)
 
     def number(name):
-        v = J.field(obj, name)
-        return F.when(J.is_json_number(v), F.try_variant_get(v, "$", "double")).alias(name)
+        return F.when(J.is_json_number(obj[name]), F.try_variant_get(obj[name], "$", "double")).alias(name)
 
-    event_text = J.as_string(J.field(obj, "event_time"))
+    event_text = J.as_string(obj["event_time"])
     return decoded.select(
         "kafka_partition", "kafka_offset",
         integer("DeviceId"), *[number(s) for s in SENSORS], *[integer(m) for m in MOTORS],
-        J.as_boolean(J.field(obj, "isFail")).alias("isFail"),
-        J.as_string(J.field(obj, "time")).alias("time"),
+        J.as_boolean(obj["isFail"]).alias("isFail"),
+        J.as_string(obj["time"]).alias("time"),
         F.try_to_timestamp(event_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")).alias("event_time"),
     )
 
