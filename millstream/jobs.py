@@ -215,11 +215,24 @@ def status_hour_samples(spark: SparkSession, tables_dir: str, hour: str = DEFAUL
     return picked.select("status", "time", "DeviceId", "collected_at", *HOUR_COLUMNS, "minute")
 
 
-def hourly_summary_job(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR, out_dir: str | None = None) -> DataFrame:
-    """The scheduled summary of one hour: stored by dynamic overwrite and exported as JSON."""
+def stored_classified(spark: SparkSession, tables_dir: str) -> str:
+    """Path of a new classified table of this folder's readings, as the classification job leaves it."""
+    table = f"{fresh_dir(spark, 'classified')}/table"
+    sinks.write_classified(classified_readings(spark, tables_dir), table)
+    return table
+
+
+def hourly_summary_job(
+    spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR, out_dir: str | None = None, classified: str | None = None
+) -> DataFrame:
+    """The scheduled summary of one hour: stored by dynamic overwrite and exported as JSON.
+
+    `classified` is the path of the classified table; without it one is made
+    from the raw readings first.
+    """
     root = out_dir or fresh_dir(spark, "hourly_summary_job")
     targets = hourly.SummaryTargets(table=f"{root}/summary", export=f"{root}/summary_json")
-    return hourly.hourly_summary_job(spark, table_path(tables_dir, "raw_readings"), targets, hour)
+    return hourly.hourly_summary_job(spark, classified or stored_classified(spark, tables_dir), targets, hour)
 
 
 def rerun_late_hours(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,9 +258,9 @@ def summary_overwrite_sink(spark: SparkSession, tables_dir: str, hours: list[str
         hours = [h for h in hours.split(",") if h]
     keys = hours or [DEFAULT_HOUR, "2025070300", "2025071423", DEFAULT_HOUR, "2025070106"]
     table = f"{fresh_dir(spark, 'summary_overwrite_sink')}/summary"
-    raw = table_path(tables_dir, "raw_readings")
-    hourly.backfill_hours(spark, raw, table, keys)
-    hourly.backfill_hours(spark, raw, table, list(reversed(keys)))
+    classified = stored_classified(spark, tables_dir)
+    hourly.backfill_hours(spark, classified, table, keys)
+    hourly.backfill_hours(spark, classified, table, list(reversed(keys)))
     return read_summary(spark, table).select(*SUMMARY_COLUMNS)
 
 
@@ -291,9 +304,7 @@ def status_hour_scan(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_H
     if status is not None and status not in STATUSES:
         raise ValueError(f"status must be one of {', '.join(STATUSES)}, not {status!r}")
     key = parse_hour_key(hour)
-    table = f"{fresh_dir(spark, 'status_hour_scan')}/classified"
-    sinks.write_classified(classified_readings(spark, tables_dir), table)
-    return classified_hour_scan(spark, table, **key.parts(), status=status).select(*CLASSIFIED_COLUMNS)
+    return classified_hour_scan(spark, stored_classified(spark, tables_dir), **key.parts(), status=status).select(*CLASSIFIED_COLUMNS)
 
 
 # --- devices over time ---------------------------------------------------------

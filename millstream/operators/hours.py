@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -67,19 +67,11 @@ def previous_hour(instant: datetime, zone: str = "Asia/Seoul") -> HourKey:
     return HourKey.of(local - timedelta(hours=1))
 
 
-def hour_filter(key: HourKey) -> Column:
-    """Rows whose year, month, day and hour columns equal the key's parts."""
-    p = key.parts()
-    return (
-        (F.col("year") == p["year"]) & (F.col("month") == p["month"])
-        & (F.col("day") == p["day"]) & (F.col("hour") == p["hour"])
-    )
+def select_hours(rows: DataFrame, keys: list[HourKey]) -> DataFrame:
+    """Rows whose year, month, day and hour columns are those of one of `keys`; NULL times never match.
 
-
-def select_hours(classified: DataFrame, keys: list[HourKey]) -> DataFrame:
-    """Classified rows whose UTC hour is one of `keys`; NULL times never match."""
-    cond = None
-    for k in sorted(set(keys)):
-        c = hour_filter(k)
-        cond = c if cond is None else cond | c
-    return classified.where(cond if cond is not None else F.lit(False))
+    All keys are looked up in one set. On a table partitioned by these columns
+    Spark opens only the folders of the hours asked for.
+    """
+    hour = F.concat(F.lpad(F.col("year").cast("string"), 4, "0"), "month", "day", "hour")
+    return rows.where(hour.isin(sorted({key.compact for key in keys})))

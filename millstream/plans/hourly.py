@@ -1,11 +1,11 @@
 """The scheduled hourly summary and its companions.
 
 `hourly_summary_job` is what the scheduler runs at minute 10 of every hour:
-it validates the hour key, classifies the raw readings of that UTC hour, counts each device's readings and alerts, replaces
-that hour's partition of the summary table (dynamic overwrite, so reruns are
-idempotent) and exports one JSON record per device. A missing raw table is an
-empty hour; any other read or write error fails the run so the scheduler can
-retry it.
+it validates the hour key, reads that UTC hour's partitions of the classified
+table, counts each device's readings and alerts, replaces that hour's partition
+of the summary table (dynamic overwrite, so reruns are idempotent) and exports
+one JSON record per device. A missing classified table is an empty hour; any
+other read or write error fails the run so the scheduler can retry it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from millstream.rules import DEFAULT_RULES, QualityRules
 from millstream.schemas import HOUR_COLUMNS, RAW_SCHEMA, SUMMARY_COLUMNS
 from millstream.sinks.exports import write_hour_exports, write_summary_export
 from millstream.sinks.tables import overwrite_summary_hours
-from millstream.sources.tables import read_summary, tolerant_scan
+from millstream.sources.tables import read_classified, read_summary, tolerant_scan
 
 
 def resolve_hour(
@@ -52,6 +52,11 @@ def hour_summary(raw: DataFrame, keys: list[HourKey], rules: QualityRules = DEFA
     return summary.hourly_error_summary(classified_hours(raw, keys, rules))
 
 
+def stored_hours_summary(spark: SparkSession, classified_path: str, keys: list[HourKey]) -> DataFrame:
+    """Error rates per device in the given hours, from their partitions of the classified table only."""
+    return summary.hourly_error_summary(select_hours(read_classified(spark, classified_path), keys))
+
+
 @dataclass(frozen=True)
 class SummaryTargets:
     table: str
@@ -59,31 +64,22 @@ class SummaryTargets:
 
 
 def hourly_summary_job(
-    spark: SparkSession,
-    raw_path: str,
-    targets: SummaryTargets,
-    hour: str | HourKey | None = None,
-    rules: QualityRules = DEFAULT_RULES,
+    spark: SparkSession, classified_path: str, targets: SummaryTargets, hour: str | HourKey | None = None
 ) -> DataFrame:
     """Summarise one hour into the summary table and the JSON export; returns the hour's rows.
 
     The scheduler passes a ten-digit key; anything else fails before any read.
     """
     key = resolve_hour(hour, compact_only=True)
-    raw = tolerant_scan(spark, raw_path, RAW_SCHEMA)
-    rows = hour_summary(raw, [key], rules)
-    overwrite_summary_hours(rows, targets.table, [key])
-    stored = read_summary(spark, targets.table).where(
-        (F.col("year") == key.year) & (F.col("month") == f"{key.month:02d}")
-        & (F.col("day") == f"{key.day:02d}") & (F.col("hour") == f"{key.hour:02d}")
-    ).select(*SUMMARY_COLUMNS)
+    overwrite_summary_hours(stored_hours_summary(spark, classified_path, [key]), targets.table, [key])
+    stored = select_hours(read_summary(spark, targets.table), [key]).select(*SUMMARY_COLUMNS)
     if targets.export:
         write_summary_export(stored, targets.export)
     return stored
 
 
 def backfill_hours(
-    spark: SparkSession, raw_path: str, table: str, hours: list[str], rules: QualityRules = DEFAULT_RULES
+    spark: SparkSession, classified_path: str, table: str, hours: list[str]
 ) -> list[HourKey]:
     """Run many hours as one job: every listed hour is recomputed and replaces its own partition.
 
@@ -91,8 +87,7 @@ def backfill_hours(
     never touched.
     """
     keys = sorted({parse_hour_key(h) for h in hours})
-    raw = tolerant_scan(spark, raw_path, RAW_SCHEMA)
-    overwrite_summary_hours(hour_summary(raw, keys, rules), table, keys)
+    overwrite_summary_hours(stored_hours_summary(spark, classified_path, keys), table, keys)
     return keys
 
 
@@ -125,12 +120,7 @@ def rerun_late_hours(
 
 def summary_hour_rows(spark: SparkSession, table: str, hour: str | HourKey) -> DataFrame:
     """One stored hour read from the table root by partition filter, without its partition columns."""
-    key = resolve_hour(hour)
-    p = key.parts()
-    stored = read_summary(spark, table).where(
-        (F.col("year") == p["year"]) & (F.col("month") == p["month"])
-        & (F.col("day") == p["day"]) & (F.col("hour") == p["hour"])
-    )
+    stored = select_hours(read_summary(spark, table), [resolve_hour(hour)])
     return stored.select("DeviceId", "total_count", "error_count", "error_rate")
 
 

@@ -39,3 +39,18 @@ def test_flagship_reads_only_needed_columns_and_shuffles_once(spark, sf0001):
 def test_export_gauges_scans_raw_once(spark, sf0001):
     plan = _plan(jobs.export_gauges(spark, sf0001))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_hours_of_the_classified_table_are_read_from_their_partitions(spark, sf0001):
+    from millstream.operators.hours import parse_hour_key, select_hours
+    from millstream.plans.hourly import stored_hours_summary
+
+    table = jobs.stored_classified(spark, sf0001)
+    one = [parse_hour_key("2025071012")]
+    plan = _plan(stored_hours_summary(spark, table, one))
+    assert "PartitionFilters: [" in plan and "concat(lpad" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    read = jobs.read_classified(spark, table)
+    files = {r[0] for r in select_hours(read, one).select("_metadata.file_path").distinct().collect()}
+    assert files and all("/month=07/day=10/hour=12/" in f for f in files)
+    many = [one[0].shifted(h) for h in range(1000)]
+    assert stored_hours_summary(spark, table, many).count() > stored_hours_summary(spark, table, one).count() > 0

@@ -13,7 +13,7 @@ from millstream.plans import hourly
 from millstream.schemas import CLASSIFIED_SCHEMA, SUMMARY_COLUMNS
 from millstream.sinks import exports, webhook
 from millstream.sources import device_api, snapshots
-from millstream.sources.tables import read_classified, table_path, tolerant_scan
+from millstream.sources.tables import read_classified, tolerant_scan
 
 
 def _fresh() -> str:
@@ -32,11 +32,11 @@ def test_missing_path_is_empty_and_other_errors_raise(spark):
 def test_rerunning_hours_changes_nothing_and_other_hours_stay(spark, sf0001):
     root = _fresh()
     table = f"{root}/summary"
-    raw = table_path(sf0001, "raw_readings")
-    hourly.backfill_hours(spark, raw, table, ["2025070300", "2025070301"])
+    classified = jobs.stored_classified(spark, sf0001)
+    hourly.backfill_hours(spark, classified, table, ["2025070300", "2025070301"])
     first = spark.read.parquet(table).select(*SUMMARY_COLUMNS).collect()
-    hourly.backfill_hours(spark, raw, table, ["2025070301"])
-    hourly.backfill_hours(spark, raw, table, ["2025070300", "2025070300"])
+    hourly.backfill_hours(spark, classified, table, ["2025070301"])
+    hourly.backfill_hours(spark, classified, table, ["2025070300", "2025070300"])
     again = spark.read.parquet(table).select(*SUMMARY_COLUMNS).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     expected = jobs.hourly_error_summary(spark, sf0001).where(
@@ -227,9 +227,9 @@ def test_kafka_shaped_rows_normalise_and_publish_to_parquet(spark):
 def test_rerun_of_an_hour_that_became_empty_replaces_it(spark, sf0001):
     root = _fresh()
     targets = hourly.SummaryTargets(table=f"{root}/summary")
-    raw = table_path(sf0001, "raw_readings")
-    assert hourly.hourly_summary_job(spark, raw, targets, "2025071012").count() > 0
-    hourly.hourly_summary_job(spark, raw, targets, "2025070300")
+    classified = jobs.stored_classified(spark, sf0001)
+    assert hourly.hourly_summary_job(spark, classified, targets, "2025071012").count() > 0
+    hourly.hourly_summary_job(spark, classified, targets, "2025070300")
     assert hourly.hourly_summary_job(spark, f"{root}/no-readings", targets, "2025071012").count() == 0
     assert hourly.summary_hour_rows(spark, targets.table, "2025070300").count() > 0
 
