@@ -26,13 +26,14 @@ from millstream.operators import polling as P
 from millstream.operators import silence as S
 from millstream.operators import text as T
 from millstream.operators.hours import parse_hour_key, previous_hour
-from millstream.plans import hourly
+from millstream.plans import hourly, upkeep
 from millstream.rules import DEFAULT_RULES, STATUSES, STRICT_RULES
 from millstream.schemas import (
     CLASSIFIED_COLUMNS,
     HOUR_COLUMNS,
     LANDED_SCHEMA,
     MINUTE_COLUMNS,
+    MOTORS,
     READING_COLUMNS,
     READING_SCHEMA,
     SNAPSHOT_COLUMNS,
@@ -564,6 +565,28 @@ def ingest_sensor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("kafka_partition", "kafka_offset", *READING_COLUMNS, *MINUTE_COLUMNS)
 
 
+def quarantine_replay(spark: SparkSession, tables_dir: str, optional: tuple[str, ...] = tuple(MOTORS)) -> DataFrame:
+    """Quarantined messages gated again with numbers that may now be missing; those that pass land.
+
+    The tables are first filled by gating the whole sensor topic.
+    """
+    root = fresh_dir(spark, "quarantine_replay")
+    quarantine_table(spark, tables_dir).write.parquet(f"{root}/quarantine")
+    return upkeep.replay_quarantine(spark, f"{root}/raw", f"{root}/quarantine", optional)
+
+
+def compact_raw_table(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
+    """The raw table read back after its small files were merged.
+
+    The table is first stored as ingest leaves it, in up to `files` files for
+    each minute.
+    """
+    raw = f"{fresh_dir(spark, 'compact_raw_table')}/raw"
+    raw_readings(spark, tables_dir).repartition(int(files)).write.partitionBy(*MINUTE_COLUMNS).parquet(raw)
+    upkeep.compact_raw(spark, raw)
+    return read_raw_readings(spark, raw)
+
+
 def _classification_run(spark: SparkSession, tables_dir: str, label: str) -> Q.ClassifyPaths:
     """Drain the raw table through the classification stream and its followers into fresh folders."""
     root = fresh_dir(spark, label)

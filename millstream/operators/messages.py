@@ -8,6 +8,8 @@ become a reason on a quarantined row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,14 +95,20 @@ def _typed(staged: DataFrame) -> DataFrame:
     return staged.withColumns(cols)
 
 
-def _reason() -> Column:
-    """The first failing check of a message with coerced fields, or NULL."""
+def _reason(optional: Sequence[str] = ()) -> Column:
+    """The first failing check of a message with coerced fields, or NULL.
+
+    An `optional` number may be missing or JSON null, but not of another kind.
+    """
     obj = F.col("_obj")
     chain = F.when(obj.isNull(), F.lit("malformed_json")).when(
         ~has_required_fields(obj), F.lit("missing_field")
     ).when(~is_iso_datetime(F.col("_c_time")), F.lit("bad_time"))
     for name in ["DeviceId"] + SENSORS + MOTORS:
-        chain = chain.when(F.col(f"_c_{name}").isNull(), F.lit(f"bad_{name}"))
+        bad = F.col(f"_c_{name}").isNull()
+        if name in optional:
+            bad = bad & F.coalesce(F.col(f"_t_{name}") != "VOID", F.lit(False))
+        chain = chain.when(bad, F.lit(f"bad_{name}"))
     fail_type = F.col("_t_isFail")
     bad_fail = F.col("_v_isFail").isNotNull() & (fail_type != "VOID") & (fail_type != "BOOLEAN")
     return chain.when(bad_fail, F.lit("bad_isFail"))
@@ -111,10 +119,13 @@ def coerced(decoded: DataFrame) -> DataFrame:
     return _typed(_staged_fields(decoded))
 
 
-def gate(messages: DataFrame) -> DataFrame:
-    """Messages with their reject_reason (NULL means accepted) and coerced `_c_` fields, each worked out once."""
+def gate(messages: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+    """Messages with their reject_reason (NULL means accepted) and coerced `_c_` fields, each worked out once.
+
+    Numbers named in `optional` may be missing.
+    """
     values = [F.col(f"_c_{name}") for name in READING_COLUMNS]
-    return stored(coerced(decode_messages(messages)), messages.columns, reject_reason=_reason(), values=F.struct(*values)).select(
+    return stored(coerced(decode_messages(messages)), messages.columns, reject_reason=_reason(optional), values=F.struct(*values)).select(
         *messages.columns, "reject_reason", "values.*"
     )
 

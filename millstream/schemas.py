@@ -53,6 +53,16 @@ LANDED_SCHEMA = StructType(
     + READING_FIELDS + MINUTE_PARTITION_FIELDS
 )
 
+# Messages that the ingest gate holds back, with the first check that they fail.
+QUARANTINE_SCHEMA = StructType([
+    StructField("kafka_partition", IntegerType()),
+    StructField("kafka_offset", LongType()),
+    StructField("kafka_ts", TimestampType()),
+    StructField("key", StringType()),
+    StructField("value", BinaryType()),
+    StructField("reject_reason", StringType()),
+])
+
 # Classified table as stored: partitioned by status, then the UTC event hour.
 CLASSIFIED_FIELDS = READING_FIELDS + [
     StructField("timestamp", TimestampType()),

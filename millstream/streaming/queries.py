@@ -2,8 +2,8 @@
 
 Each `start_*` function builds its query from the same batch operators and
 starts it with a checkpoint, so a restart resumes exactly where the last
-committed micro-batch ended. File sinks write through Spark's commit log,
-which makes them exactly-once: a replayed batch never duplicates rows.
+committed micro-batch ended. File sinks write through Spark's commit log, and
+ingest through one change per batch, so a replayed batch never duplicates rows.
 
 Trigger intervals default to the operating cadence (5 s for ingest, 10 s for
 classification); pass {"availableNow": True} to drain what is there and stop.
@@ -29,6 +29,7 @@ from millstream.schemas import (
     MINUTE_COLUMNS,
     READING_SCHEMA,
 )
+from millstream.sinks.changes import UNMERGED_FILES, Addition, change_once
 from millstream.sinks.exports import write_batch_snapshot
 from millstream.sinks.topics import TopicTarget, publish_stream
 from millstream.sources.topics import landed_topic_stream
@@ -43,9 +44,10 @@ def raw_file_stream(spark: SparkSession, raw_path: str, max_files_per_trigger: i
 
     The schema is fixed: columns a file adds are ignored, and the partition
     folders are not parsed, since the classifier derives its own hour. Without
-    `max_files_per_trigger` a batch takes all files that are there.
+    `max_files_per_trigger` a batch takes all files that are there. Merged
+    files only repeat readings that came in small ones, so they are left out.
     """
-    reader = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").option("pathGlobFilter", UNMERGED_FILES)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(raw_path)
@@ -69,35 +71,28 @@ class IngestPaths:
     checkpoint: str
 
 
-def start_ingest(messages: DataFrame, paths: IngestPaths, trigger=INGEST_TRIGGER) -> list[StreamingQuery]:
+def start_ingest(messages: DataFrame, paths: IngestPaths, trigger=INGEST_TRIGGER) -> StreamingQuery:
     """Gate a sensor topic stream: land accepted readings by written minute, quarantine the rest.
 
-    Two file sinks read the same topic under one checkpoint folder. Each keeps
-    its own commit log, so after a restart neither loses nor repeats a
-    message, and a malformed message is a quarantined row, never a failure.
+    One query gates each message once and writes both tables as one change per
+    micro-batch. A batch that is repeated after a stop, wherever it stopped,
+    neither loses nor repeats a message, and a malformed message is a
+    quarantined row, never a failure.
     """
-    gated = M.gate(messages)
-    landed = M.landed_rows(gated)
-    rejected = M.quarantined_rows(gated)
-    land = (
-        landed.writeStream.format("parquet")
-        .option("path", paths.raw)
-        .option("checkpointLocation", f"{paths.checkpoint}/landing")
-        .option("compression", "snappy")
-        .partitionBy(*MINUTE_COLUMNS)
-        .trigger(**trigger)
-        .queryName("ingest_landing")
-        .start()
-    )
-    hold = (
-        rejected.writeStream.format("parquet")
-        .option("path", paths.quarantine)
-        .option("checkpointLocation", f"{paths.checkpoint}/quarantine")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        gated = M.gate(batch).persist()
+        landed = Addition(M.landed_rows(gated), paths.raw, tuple(MINUTE_COLUMNS))
+        rejected = Addition(M.quarantined_rows(gated), paths.quarantine)
+        change_once(batch.sparkSession, f"{paths.checkpoint}/tables", f"batch-{batch_id}", [landed, rejected])
+        gated.unpersist()
+
+    return (
+        messages.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{paths.checkpoint}/topic")
         .trigger(**trigger)
-        .queryName("ingest_quarantine")
+        .queryName("ingest")
         .start()
     )
-    return [land, hold]
 
 
 def classified_stream(readings: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -256,9 +251,9 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return landed_topic_stream(spark, path, max_files_per_trigger)
 
 
-def drain(queries: list[StreamingQuery]) -> None:
+def drain(queries: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait for availableNow queries to finish; raises the first failure."""
-    for query in queries:
+    for query in queries if isinstance(queries, list) else [queries]:
         query.awaitTermination()
 
 
