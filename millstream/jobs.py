@@ -59,6 +59,8 @@ from millstream.storage import fresh_dir
 
 # The hour the single-hour jobs look at when no hour is given.
 DEFAULT_HOUR = "2025071012"
+# The fleet's device ids, which are watched from the start.
+WATCHED_DEVICES = [str(device) for device in range(1, 101)]
 
 
 def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -502,8 +504,7 @@ def notify_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor messages whose value is UTF-8 JSON (any JSON value), arriving at their broker time."""
-    text = J.utf8_text(F.col("value"))
-    return S.arrivals_of(sensor_messages(spark, tables_dir), J.is_json(text))
+    return S.arrivals_of(sensor_messages(spark, tables_dir), J.is_json(J.utf8_text(F.col("value"))))
 
 
 def silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,6 +518,22 @@ def silence_alerts_per_device(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.silence_alerts(keyed.withColumn("device", F.col("key").cast("string")), keys=["device"])
 
 
+def device_silence_watch(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, devices: list[str] = WATCHED_DEVICES
+) -> DataFrame:
+    """Every silence of over 30 seconds per device, from a stream of arrivals, also of devices never heard from.
+
+    The watch lasts from `start` to `end`, by default from the first to the last message.
+    """
+    root = fresh_dir(spark, "device_silence_watch")
+    messages = Q.topic_stream(spark, table_path(tables_dir, "sensor_messages"))
+    Q.drain(Q.start_arrival_log(messages, f"{root}/arrivals", f"{root}/checkpoint", Q.DRAIN))
+    first, last = sensor_messages(spark, tables_dir).agg(F.min("kafka_ts"), F.max("kafka_ts")).select(
+        *[F.unix_micros(F.coalesce(F.lit(given).cast("timestamp"), F.col(name))) for given, name in ((start, "min(kafka_ts)"), (end, "max(kafka_ts)"))]
+    ).first()
+    return S.device_silences(spark.read.parquet(f"{root}/arrivals"), first, last, devices)
+
+
 # --- device polling --------------------------------------------------------------
 
 
@@ -575,14 +592,16 @@ def quarantine_replay(spark: SparkSession, tables_dir: str, optional: tuple[str,
     return upkeep.replay_quarantine(spark, f"{root}/raw", f"{root}/quarantine", optional)
 
 
-def compact_raw_table(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
+def compact_raw_table(spark: SparkSession, tables_dir: str, files: int = 2) -> DataFrame:
     """The raw table read back after its small files were merged.
 
     The table is first stored as ingest leaves it, in up to `files` files for
     each minute.
     """
     raw = f"{fresh_dir(spark, 'compact_raw_table')}/raw"
-    raw_readings(spark, tables_dir).repartition(int(files)).write.partitionBy(*MINUTE_COLUMNS).parquet(raw)
+    writer = F.pmod(F.hash("collected_at"), F.lit(int(files)))
+    spread = raw_readings(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism, *MINUTE_COLUMNS, writer)
+    spread.write.partitionBy(*MINUTE_COLUMNS).parquet(raw)
     upkeep.compact_raw(spark, raw)
     return read_raw_readings(spark, raw)
 

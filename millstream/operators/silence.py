@@ -81,6 +81,28 @@ def silence_alerts(arrivals: DataFrame, keys: list[str] | None = None, threshold
     )
 
 
+def device_silences(arrivals: DataFrame, start: int, end: int, devices: list[str], threshold_s: int = THRESHOLD_SECONDS) -> DataFrame:
+    """One row per silence of a device within a watch from `start` to `end`, in microseconds since 1970.
+
+    `arrivals` has the columns device and arrival. Watched are all `devices`,
+    heard from or not, and every other device that arrives. resumed_at is NULL
+    while a silence lasts at the end; alerts counts its warnings so far.
+    """
+    width = threshold_s * 1_000_000
+    at = F.unix_micros("arrival")
+    within = arrivals.where(at.between(start, end)).select("device", "arrival")
+    listed = arrivals.sparkSession.createDataFrame([(device,) for device in devices], "device string")
+    watched = within.select("device").union(listed).distinct()
+    borders = watched.select("device", F.explode(F.array(*(F.timestamp_micros(F.lit(t)) for t in (start, end)))).alias("arrival"))
+    at_end = within.where(at == end).select("device", F.lit(end).alias("b"), F.lit(True).alias("heard")).distinct()
+    gaps = _gaps(within.unionByName(borders), ["device"], threshold_s).join(at_end, ["device", "b"], "left")
+    return gaps.select(
+        "device", F.timestamp_micros("a").alias("silent_since"),
+        F.when((F.col("b") < end) | F.col("heard"), F.timestamp_micros("b")).alias("resumed_at"),
+        F.floor((F.col("b") - F.col("a") - 1) / width).cast("long").alias("alerts"),
+    )
+
+
 def arrivals_of(messages: DataFrame, decodes: Column) -> DataFrame:
     """Messages that count as arrivals, with their broker time as `arrival`."""
     return messages.where(decodes).withColumn("arrival", F.col("kafka_ts"))
@@ -107,5 +129,15 @@ SELECT {keys}a AS silent_since, a + to_microseconds(CAST(k * 30000000 AS BIGINT)
 FROM (SELECT {keys}a, unnest(generate_series(1, k_max)) AS k FROM n WHERE k_max >= 1) AS e"""
 
 
+DEVICE_SILENCE_WATCH_SQL = f"""WITH w AS (SELECT min(kafka_ts) AS b, max(kafka_ts) AS c FROM sensor_messages),
+a AS (SELECT decode(key) AS device, kafka_ts AS t FROM sensor_messages WHERE key IS NOT NULL AND {_DECODES}),
+d AS (SELECT device FROM a UNION SELECT CAST(i AS VARCHAR) FROM generate_series(1, 100) AS s(i)),
+e AS (SELECT device, t, true AS heard FROM a UNION ALL SELECT device, b, false FROM d, w UNION ALL SELECT device, c, false FROM d, w),
+p AS (SELECT device, t, bool_or(heard) AS heard FROM e GROUP BY device, t),
+g AS (SELECT device, t, lead(t) OVER n AS next, lead(heard) OVER n AS heard FROM p WINDOW n AS (PARTITION BY device ORDER BY t))
+SELECT device, t AS silent_since, CASE WHEN heard THEN next END AS resumed_at,
+  CAST((epoch_us(next) - epoch_us(t) - 1) // 30000000 AS BIGINT) AS alerts
+FROM g WHERE epoch_us(next) - epoch_us(t) > 30000000"""
+
 SILENCE_ALERTS_SQL = _silence_sql(None)
 SILENCE_ALERTS_PER_DEVICE_SQL = _silence_sql("device")

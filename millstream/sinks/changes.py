@@ -14,14 +14,21 @@ rename is atomic, as in HDFS.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
+from zlib import crc32
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Merged files start with this character. Streams of new files leave them out: their rows were read before.
 MERGED = "~"
 UNMERGED_FILES = f"[^{MERGED}]*"
 
+# Renames that the driver has under way at the same time.
+_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Addition:
@@ -46,6 +53,9 @@ class _Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self.path(path))
 
+    def make(self, folder: str) -> None:
+        self._fs.mkdirs(self.path(folder))
+
     def children(self, folder: str) -> list[tuple[str, bool]]:
         """Names in a folder, and whether each is a folder; hidden ones are left out."""
         found = self._fs.listStatus(self.path(folder)) if self.exists(folder) else []
@@ -53,18 +63,43 @@ class _Files:
         return sorted((name, is_folder) for name, is_folder in names if name[0] not in "_.")
 
     def move(self, source: str, target: str) -> None:
-        """Renames a file or folder; one that is gone has been moved before."""
-        self._fs.mkdirs(self.path(target).getParent())
-        if self.exists(source) and not self._fs.rename(self.path(source), self.path(target)) and self.exists(source):
+        """Renames a file or folder into an existing folder; one that is gone has been moved before."""
+        if not self._renamed(source, target) and self.exists(source):
             raise OSError(f"could not move {source} to {target}")
 
+    def _renamed(self, source: str, target: str) -> bool:
+        try:
+            return self._fs.rename(self.path(source), self.path(target))
+        except Py4JJavaError:
+            # Some file systems answer a missing source with an error.
+            if self.exists(source):
+                raise
+            return False
+
+    def move_all(self, moves: list[tuple[str, str]]) -> None:
+        with ThreadPoolExecutor(_AT_ONCE) as pool:
+            list(pool.map(lambda move: self.move(*move), moves))
+
     def move_into(self, folder: str, table: str, mark: str) -> None:
-        """Moves all files below `folder` to the same places below `table`, their names led by `mark`."""
-        for name, is_folder in self.children(folder):
-            if is_folder and (mark or self.exists(f"{table}/{name}")):
-                self.move_into(f"{folder}/{name}", f"{table}/{name}", mark)
-            else:
-                self.move(f"{folder}/{name}", f"{table}/{mark}{name}")
+        """Moves all files below `folder` to the same places below `table`, their names led by `mark`.
+
+        Folders that the table lacks move as a whole unless their files need the mark.
+        """
+        def sort(places: tuple[str, str]) -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
+            source, target = places
+            self.make(target)
+            moves, deeper = [], []
+            for name, is_folder in self.children(source):
+                inside = is_folder and (mark or self.exists(f"{target}/{name}"))
+                (deeper if inside else moves).append((f"{source}/{name}", f"{target}/{'' if is_folder else mark}{name}"))
+            return moves, deeper
+
+        folders = [(folder, table)]
+        while folders:
+            with ThreadPoolExecutor(_AT_ONCE) as pool:
+                sorted_out = list(pool.map(sort, folders))
+            self.move_all([move for moves, _ in sorted_out for move in moves])
+            folders = [place for _, deeper in sorted_out for place in deeper]
 
 
 def change_once(spark: SparkSession, home: str, label: str, additions: list[Addition], replaced: DataFrame | None = None) -> bool:
@@ -95,11 +130,11 @@ def finish_changes(spark: SparkSession, home: str) -> None:
     for label, _ in files.children(f"{home}/_changes"):
         folder = f"{home}/_changes/{label}"
         if files.exists(f"{folder}/replaced"):
-            for row in spark.read.text(f"{folder}/replaced").toLocalIterator():
-                path = spark._jvm.java.net.URI(row.value)
-                old = spark._jvm.org.apache.hadoop.fs.Path(path)
-                files.move(old.toString(), f"{folder}/old{path.getRawPath()}")
+            files.make(f"{folder}/old")
+            old = [unquote(row.value) for row in spark.read.text(f"{folder}/replaced").collect()]
+            files.move_all([(path, f"{folder}/old/{crc32(path.encode())}-{path.rsplit('/', 1)[1]}") for path in old])
         for row in spark.read.text(f"{folder}/moves").collect():
             number, table, mark = row.value.split("\t")
             files.move_into(f"{folder}/{number}", table, mark)
+        files.make(f"{home}/_done")
         files.move(folder, f"{home}/_done/{label}")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millstream.functions import json as J
 from millstream.functions.time import hour_fields, session_zone
 from millstream.operators import gauges as G
 from millstream.operators import messages as M
@@ -247,6 +248,20 @@ def current_gauges(changes: DataFrame) -> DataFrame:
     return changes.groupBy("DeviceId").agg(F.max_by(row, F.col("batch_id")).alias("_r")).select("DeviceId", "_r.*")
 
 
+def start_arrival_log(messages: DataFrame, path: str, checkpoint: str, trigger=INGEST_TRIGGER) -> StreamingQuery:
+    """Append the device and broker time of every readable message to a table of arrivals."""
+    readable = messages.where(F.col("key").isNotNull() & J.is_json(J.utf8_text(F.col("value"))))
+    arrivals = readable.select(F.col("key").cast("string").alias("device"), F.col("kafka_ts").alias("arrival"))
+    return (
+        arrivals.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .queryName("arrival_log")
+        .start()
+    )
+
+
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return landed_topic_stream(spark, path, max_files_per_trigger)
 

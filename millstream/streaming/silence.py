@@ -8,9 +8,9 @@ timeout of `threshold_s`; when it expires without arrivals, a warning row is
 emitted and the timeout is armed again, so warnings repeat while the silence
 lasts.
 
-To warn before the very first message, union the arrivals with `seed_row`:
-a single row from Spark's rate source opens the feed's state at query start
-without counting as an arrival.
+To warn before the very first message, union the arrivals with `seed_rows`:
+one row per key from Spark's rate source opens its state at query start
+without counting as an arrival. So devices never heard from are watched too.
 """
 
 from __future__ import annotations
@@ -66,11 +66,11 @@ def silence_warnings(arrivals: DataFrame, key_col: str | None = None, threshold_
     )
 
 
-def seed_row(spark: SparkSession) -> DataFrame:
-    """One row at query start, from the rate source, that opens the feed's state."""
+def seed_rows(spark: SparkSession, keys: list[str] | None = None) -> DataFrame:
+    """One row per key at query start, from the rate source, that opens the key's state."""
     rate = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
     return rate.where(F.col("value") == 0).select(
-        F.col("timestamp").alias("arrival"), F.lit(True).alias("seed")
+        F.explode(F.array(*map(F.lit, keys or [FEED_KEY]))).alias("device"), F.col("timestamp").alias("arrival"), F.lit(True).alias("seed")
     )
 
 
@@ -98,16 +98,20 @@ def start_silence_watch(
     post=None,
     threshold_s: int = 30,
     trigger: dict | None = None,
+    devices: list[str] | None = None,
 ):
-    """Run the feed-wide watcher and post every warning to the webhook, recording each delivery.
+    """Run the watcher and post every warning to the webhook, recording each delivery.
 
     `arrivals` needs an `arrival` timestamp column; the watch starts counting
-    at query start even before the first message arrives.
+    at query start even before the first message arrives. With `devices` each
+    device is watched by itself, those named from the start and others from
+    their first arrival on; then `arrivals` needs a `device` column as well.
     """
     from millstream.sinks.webhook import deliver
 
-    stream = arrivals.select("arrival", F.lit(False).alias("seed")).unionByName(seed_row(spark))
-    warnings = silence_warnings(stream, threshold_s=threshold_s)
+    device = F.col("device") if devices else F.lit(FEED_KEY).alias("device")
+    stream = arrivals.select(device, "arrival", F.lit(False).alias("seed")).unionByName(seed_rows(spark, devices))
+    warnings = silence_warnings(stream, "device", threshold_s)
 
     def post_batch(batch: DataFrame, batch_id: int) -> None:
         deliver(warning_text(batch), url, post=post).write.mode("append").parquet(deliveries)

@@ -58,3 +58,33 @@ def test_watch_warns_before_the_first_message_and_posts(spark):
     finally:
         query.stop()
     assert sent >= 1
+
+
+def test_each_device_is_watched_and_a_restart_keeps_its_last_arrival(spark):
+    root = tempfile.mkdtemp(prefix="device-watch-", dir="/tmp")
+    heard = datetime(2025, 7, 10, 9, 30)
+    spark.createDataFrame([("1", heard)], "device string, arrival timestamp").write.parquet(f"{root}/in/1")
+
+    def warned(wanted: int) -> dict:
+        arrivals = spark.readStream.schema("device string, arrival timestamp").option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        stream = arrivals.selectExpr("device", "arrival", "false AS seed").unionByName(silence.seed_rows(spark, ["1", "2"]))
+        query = (
+            silence.silence_warnings(stream, "device", threshold_s=1).writeStream.format("parquet").option("path", f"{root}/warnings")
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="500 milliseconds").start()
+        )
+        try:
+            deadline, found = time.time() + 60, {}
+            while time.time() < deadline and (len(found) < 2 or min(map(len, found.values())) < wanted):
+                time.sleep(1)
+                found = {}
+                if os.path.exists(f"{root}/warnings/_spark_metadata"):
+                    for row in spark.read.schema(silence.OUTPUT_SCHEMA).parquet(f"{root}/warnings").collect():
+                        found.setdefault(row.key, []).append(row.silent_since)
+        finally:
+            query.stop()
+        return found
+
+    before = warned(1)
+    assert before.keys() == {"1", "2"} and set(before["1"]) == {heard}
+    after = warned(len(before["1"]) + len(before["2"]) + 1)
+    assert set(after["1"]) == {heard} and set(after["2"]) == set(before["2"])

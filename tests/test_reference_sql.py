@@ -32,6 +32,7 @@ CASES = {
     "status_partition_counts": (jobs.status_partition_counts, summary.STATUS_PARTITION_COUNTS_SQL),
     "summary_rerun_hours": (jobs.summary_rerun_hours, summary.SUMMARY_RERUN_HOURS_SQL),
     "rerun_late_hours": (jobs.rerun_late_hours, summary.RERUN_LATE_HOURS_SQL),
+    "device_silence_watch": (jobs.device_silence_watch, silence.DEVICE_SILENCE_WATCH_SQL),
     "select_hour": (jobs.select_hour, hourly.SELECT_HOUR_SQL),
     "status_hour_check": (jobs.status_hour_check, hourly.STATUS_HOUR_CHECK_SQL),
     "hourly_summary_job": (jobs.hourly_summary_job, hourly.HOURLY_SUMMARY_JOB_SQL),

@@ -38,6 +38,7 @@ class Stopped(Exception):
 def stop_after(monkeypatch, moves: int):
     """Lets the given number of file moves pass, then fails as a killed job would."""
     real, left = changes._Files.move, [moves]
+    monkeypatch.setattr(changes, "_AT_ONCE", 1)
 
     def move(self, source, target):
         if not left[0]:
