@@ -26,7 +26,7 @@ from millstream.operators import polling as P
 from millstream.operators import silence as S
 from millstream.operators import text as T
 from millstream.operators.hours import parse_hour_key, previous_hour
-from millstream.plans import hourly, upkeep
+from millstream.plans import handover, hourly, upkeep
 from millstream.rules import DEFAULT_RULES, STATUSES, STRICT_RULES
 from millstream.schemas import (
     CLASSIFIED_COLUMNS,
@@ -362,6 +362,14 @@ def export_gauges(spark: SparkSession, tables_dir: str, prefix: str = G.METRIC_P
     return G.all_gauge_rows(per_device, prefix)
 
 
+def handover_gauges(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR, prefix: str = G.METRIC_PREFIX) -> DataFrame:
+    """Gauges from the two JSON files of one hour: an array of readings and an object of figures by device."""
+    root = fresh_dir(spark, "handover_gauges")
+    files = f"{root}/readings.json", f"{root}/figures.json"
+    handover.write_handover(hourly.classified_hours(raw_readings(spark, tables_dir), [parse_hour_key(hour)]), *files)
+    return handover.handover_gauges(spark, *files, prefix)
+
+
 def gauge_exposition(spark: SparkSession, tables_dir: str, prefix: str = G.METRIC_PREFIX) -> DataFrame:
     """Scrape text lines name{device="D"} value for every published gauge."""
     return G.exposition_lines(export_gauges(spark, tables_dir, prefix))

@@ -45,6 +45,32 @@ def write_hour_exports(summary: DataFrame, path: str) -> None:
     records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*HOUR_COLUMNS).json(path)
 
 
+def _write_joined(items: DataFrame, path: str, opening: str, closing: str) -> None:
+    """One text file: the opening, all `item`s with commas between them, the closing.
+
+    A single file has a single writer; it streams the rows and sorts them on
+    disk where they are many, and all work before it stays distributed.
+    """
+    spark = items.sparkSession
+    ends = spark.createDataFrame([(0, opening), (2, closing)], "_part int, item string")
+    lines = items.select(F.lit(1).alias("_part"), "item").unionByName(ends).repartition(1).sortWithinPartitions("_part")
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    comma = F.when((F.col("_part") == 1) & (F.col("_place") > 1), F.lit(",")).otherwise(F.lit(""))
+    placed.select(F.concat(comma, "item")).write.mode("overwrite").text(path)
+
+
+def write_json_array(rows: DataFrame, path: str) -> None:
+    """All rows as the elements of one JSON array in one file; NULL fields are left out."""
+    _write_joined(rows.select(F.to_json(F.struct("*")).alias("item")), path, "[", "]")
+
+
+def write_json_object(rows: DataFrame, key: str, path: str) -> None:
+    """One JSON object in one file that maps each row's `key`, which is text, to its other columns."""
+    others = F.struct(*[c for c in rows.columns if c != key])
+    name = F.regexp_replace(F.to_json(F.array(key)), r"^\[|\]$", "")
+    _write_joined(rows.select(F.concat(name, F.lit(":"), F.to_json(others)).alias("item")), path, "{", "}")
+
+
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Text part files, one line per row, as a word-count job's output folder holds them."""
     lines.select(column).write.mode("overwrite").text(path)

@@ -57,6 +57,6 @@ def read_summary_export(spark: SparkSession, path: str, keyed_object: bool = Fal
     """
     if not keyed_object:
         return spark.read.schema(SUMMARY_EXPORT_SCHEMA).json(path)
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     entries = whole.select(F.explode(F.from_json(F.col("value"), _SUMMARY_MAP)).alias("device", "f"))
     return entries.select("device", "f.total_count", "f.error_count", "f.error_rate")

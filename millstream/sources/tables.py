@@ -8,6 +8,8 @@ table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +33,14 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return (err.getCondition() or "") == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
-def tolerant_scan(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table that may not exist yet: a missing path is an empty table.
+def or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: StructType) -> DataFrame:
+    """What `read` gives, or an empty table where its path does not exist.
 
     Only a missing path is forgiven. A corrupt file, a permission problem or a
     schema clash still fails the job, so a scheduler's retry can fire.
     """
     try:
-        df = spark.read.schema(schema).format(fmt).load(path)
+        df = read()
         df.schema  # resolves the relation, which lists the path
         return df
     except AnalysisException as err:
@@ -47,6 +49,11 @@ def tolerant_scan(spark: SparkSession, path: str, schema: StructType, fmt: str =
         raise
 
 
+def tolerant_scan(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table that may not exist yet: a missing path is an empty table."""
+    return or_empty(spark, lambda: spark.read.schema(schema).format(fmt).load(path), schema)
+
+
 def read_raw_readings(spark: SparkSession, path: str) -> DataFrame:
     """The landed raw table: readings plus wall-clock minute partition values."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)

@@ -10,7 +10,7 @@ import pytest
 
 from millstream import jobs
 from millstream.operators import alerts, device_history, gauges, messages, ordering, polling, quality, silence, summary, text
-from millstream.plans import hourly
+from millstream.plans import handover, hourly
 
 from .conftest import assert_same_rows, oracle
 
@@ -33,6 +33,7 @@ CASES = {
     "summary_rerun_hours": (jobs.summary_rerun_hours, summary.SUMMARY_RERUN_HOURS_SQL),
     "rerun_late_hours": (jobs.rerun_late_hours, summary.RERUN_LATE_HOURS_SQL),
     "device_silence_watch": (jobs.device_silence_watch, silence.DEVICE_SILENCE_WATCH_SQL),
+    "handover_gauges": (jobs.handover_gauges, handover.HANDOVER_GAUGES_SQL),
     "select_hour": (jobs.select_hour, hourly.SELECT_HOUR_SQL),
     "status_hour_check": (jobs.status_hour_check, hourly.STATUS_HOUR_CHECK_SQL),
     "hourly_summary_job": (jobs.hourly_summary_job, hourly.HOURLY_SUMMARY_JOB_SQL),
