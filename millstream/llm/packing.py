@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from millstream.llm.tables import saved, text_or_empty
-from millstream.llm.tokens import WordEncoder
+from millstream.llm.tokens import word_encoder
 
 CAPACITY = 2048
 END_OF_TEXT = 0
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     end = END_OF_TEXT.to_bytes(4, "little")
 
     def pieces(batches):
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(first, _TEXTS_AT_ONCE)

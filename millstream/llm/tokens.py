@@ -1,10 +1,11 @@
-"""Token ids of whole texts from a word-level BPE tokenizer, with words encoded once per task."""
+"""Token ids of whole texts from a word-level BPE tokenizer, with common words encoded once per worker process."""
 
 from __future__ import annotations
 
 import os
 import re
 import struct
+from functools import lru_cache
 from unicodedata import is_normalized
 
 # str.split() splits here, the tokenizer does not.
@@ -26,15 +27,22 @@ def _plain(text: str) -> str:
     return _STOP.sub(r" \g<0>", text.lower())
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The worker process's encoder; its tasks share the words it knows."""
+    return WordEncoder(tokenizer_file)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space.
 
     Such a tokenizer's ids of a text are those of its words in order, so each
-    distinct word is encoded once and kept. At most `keep` words are kept;
-    beyond that the store starts anew, which costs time only.
+    distinct word is encoded once and kept. Once `keep` words were used, the
+    store starts anew and the last one serves as a reserve, so words that keep
+    coming stay and rare ones go. That costs time only.
     """
 
-    def __init__(self, tokenizer_file: str, keep: int = 600_000):
+    def __init__(self, tokenizer_file: str, keep: int = 200_000):
         # Tasks share the machine's cores already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -42,6 +50,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._keep = keep
         self._words: dict[str, bytes] = {}
+        self._reserve: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -51,8 +60,10 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [None if any(c in t for c in _NOT_SPACE) else _plain(t).split() for t in texts]
         if len(self._words) > self._keep:
-            self._words = {}
-        new = list(set().union(*(set(words).difference(self._words) for words in split if words)))
+            self._words, self._reserve = {}, self._words
+        wanted = set().union(*(set(words).difference(self._words) for words in split if words))
+        new = list(wanted.difference(self._reserve))
+        self._words.update((word, self._reserve[word]) for word in wanted.intersection(self._reserve))
         self._words.update(zip(new, self._encode(new)))
         known = self._words.__getitem__
         return [self._encode([t])[0] if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]
