@@ -26,7 +26,7 @@ from millstream.operators import polling as P
 from millstream.operators import silence as S
 from millstream.operators import text as T
 from millstream.operators.hours import parse_hour_key, previous_hour
-from millstream.plans import handover, hourly, upkeep
+from millstream.plans import handover, hourly, notification, upkeep
 from millstream.rules import DEFAULT_RULES, STATUSES, STRICT_RULES
 from millstream.schemas import (
     CLASSIFIED_COLUMNS,
@@ -566,6 +566,11 @@ def poll_devices_to_topic(spark: SparkSession, tables_dir: str, clock=None) -> D
     return P.readings_to_publish(poll_responses(spark, tables_dir), stamp)
 
 
+def poll_to_notification(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Device polls to the chat message of every ALERT; with `url` each message is posted to that webhook."""
+    return notification.poll_to_notification(poll_responses(spark, tables_dir), fresh_dir(spark, "poll_to_notification"), url)
+
+
 # --- streams ---------------------------------------------------------------------
 # Each stream job drains what is there (availableNow) into fresh folders under the
 # shared checkpoint folder and returns the stored result. The same start_* functions

@@ -9,6 +9,7 @@ so teams can translate it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,11 +65,11 @@ def _fill(template: str, value: Column) -> Column:
     return F.concat(F.lit(before), value, F.lit(after))
 
 
-def alert_messages(messages: DataFrame, template: AlertTemplate = AlertTemplate()) -> DataFrame:
-    """One chat message per alert topic message whose value is a JSON object."""
+def alert_messages(messages: DataFrame, template: AlertTemplate = AlertTemplate(), keep: Sequence[str] = ()) -> DataFrame:
+    """One chat message per alert topic message whose value is a JSON object, with the columns in `keep`."""
     decoded = _staged(decode_messages(messages, ALERT_MESSAGE_FIELDS).where(F.col("_obj").isNotNull()))
     parts = decoded.select(
-        "kafka_partition", "kafka_offset",
+        "kafka_partition", "kafka_offset", *[F.col(c).alias(f"_kept_{c}") for c in keep],
         _plain("DeviceId", "Unknown").alias("device"),
         _listing(SENSORS).alias("sensors"),
         _listing(MOTORS).alias("motors"),
@@ -84,7 +85,7 @@ def alert_messages(messages: DataFrame, template: AlertTemplate = AlertTemplate(
         _fill(template.is_fail, F.col("is_fail")),
         _fill(template.at, F.col("at")),
     )
-    return parts.withColumn("text", text)
+    return parts.select(*[c for c in parts.columns if not c.startswith("_kept_")], *[F.col(f"_kept_{c}").alias(c) for c in keep], text.alias("text"))
 
 
 # --- reference SQL (DuckDB, over a view `alert_messages`) ------------------------------

@@ -130,15 +130,15 @@ def gate(messages: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def landed_rows(gated: DataFrame) -> DataFrame:
-    """Accepted messages as raw readings, partitioned by the wall-clock minute written in their time."""
+def landed_rows(gated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted messages as raw readings with the columns in `keep`, partitioned by the wall-clock minute written in their time."""
     accepted = gated.where(F.col("reject_reason").isNull())
     typed = accepted.select(
-        "kafka_partition", "kafka_offset", *[F.col(f"_c_{n}").alias(n) for n in READING_COLUMNS]
+        "kafka_partition", "kafka_offset", *keep, *[F.col(f"_c_{n}").alias(n) for n in READING_COLUMNS]
     )
     parts = written_minute_fields(F.col("time"))
     return typed.withColumns(parts).select(
-        "kafka_partition", "kafka_offset", *READING_COLUMNS, *MINUTE_COLUMNS
+        "kafka_partition", "kafka_offset", *keep, *READING_COLUMNS, *MINUTE_COLUMNS
     )
 
 
@@ -173,14 +173,14 @@ def encode_reading(readings: DataFrame) -> DataFrame:
     return readings.select(F.col("DeviceId").cast("string").alias("key"), value.alias("value"))
 
 
-def encode_alert(classified_alerts: DataFrame, event_time: Column | None = None) -> DataFrame:
+def encode_alert(classified_alerts: DataFrame, event_time: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Keyed JSON of an ALERT reading; NULL fields are left out, event_time is the processing time."""
     stamp = event_time if event_time is not None else F.current_timestamp()
     value = F.to_json(
         F.struct(*[F.col(c) for c in ALERT_FIELDS], stamp.alias("event_time")),
         {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"},
     )
-    return classified_alerts.select(F.col("DeviceId").cast("string").alias("key"), value.alias("value"))
+    return classified_alerts.select(F.col("DeviceId").cast("string").alias("key"), value.alias("value"), *keep)
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ too large for one task is split between several.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,10 @@ def write_raw(landed: DataFrame, path: str, mode: str = "append", compression: s
     )
 
 
-def write_classified(classified: DataFrame, path: str, mode: str = "append") -> None:
-    """Classified readings under status/year/month/day/hour, so status filters prune files."""
+def write_classified(classified: DataFrame, path: str, mode: str = "append", keep: Sequence[str] = ()) -> None:
+    """Classified readings, with the columns in `keep`, under status/year/month/day/hour, so status filters prune files."""
     (
-        _clustered(classified.select(*CLASSIFIED_COLUMNS), CLASSIFIED_PARTITIONS)
+        _clustered(classified.select(*keep, *CLASSIFIED_COLUMNS), CLASSIFIED_PARTITIONS)
         .write.mode(mode)
         .partitionBy(*CLASSIFIED_PARTITIONS)
         .parquet(path)
