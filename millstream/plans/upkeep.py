@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from millstream.operators import messages as M
 from millstream.schemas import LANDED_SCHEMA, MINUTE_COLUMNS, QUARANTINE_SCHEMA
 from millstream.sinks.changes import Addition, change_once, finish_changes
-from millstream.sources.tables import tolerant_scan
+from millstream.sources.tables import or_empty
 from millstream.storage import fresh_dir
 
 
@@ -46,21 +49,18 @@ def compact_raw(spark: SparkSession, raw: str, modified_before: datetime | None
     The merged files take the place of the small ones in one change, which the
     next run finishes if this one stops midway. Classification streams don't
     read merged files, so they must have read the small ones: with
-    `modified_before`, only older files are merged.
+    `modified_before`, in the session's time zone, only older files are merged.
     """
     finish_changes(spark, raw)
-    rows = tolerant_scan(spark, raw, LANDED_SCHEMA)
-    if rows.isEmpty():
-        return
-    stored = rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+    reader = spark.read.schema(LANDED_SCHEMA).option("basePath", raw)
     if modified_before is not None:
-        stored = stored.where(F.col("modified") < F.lit(modified_before))
-    listed = fresh_dir(spark, "compaction")
-    stored.select("file", *MINUTE_COLUMNS).distinct().write.parquet(listed)
-    files = spark.read.parquet(listed)
-    several = files.groupBy(*MINUTE_COLUMNS).count().where("count > 1")
-    small = files.join(several, MINUTE_COLUMNS, "left_semi").select("file")
-    if small.isEmpty():
+        reader = reader.option("modifiedBefore", f"{modified_before:%Y-%m-%dT%H:%M:%S}")
+    by_minute = defaultdict(list)
+    for file in or_empty(spark, lambda: reader.parquet(raw), LANDED_SCHEMA).inputFiles():
+        by_minute[file.rsplit("/", 1)[0]].append(file)
+    small = [file for files in by_minute.values() if len(files) > 1 for file in files]
+    if not small:
         return
-    merged = stored.join(small, "file", "left_semi").select(*LANDED_SCHEMA.names).hint("rebalance", *[F.col(c) for c in MINUTE_COLUMNS])
-    change_once(spark, raw, f"merge-{listed.rsplit('-', 1)[1]}", [Addition(merged, raw, tuple(MINUTE_COLUMNS), merged=True)], replaced=small)
+    merged = reader.parquet(*map(unquote, small)).hint("rebalance", *[F.col(c) for c in MINUTE_COLUMNS])
+    replaced = spark.createDataFrame([(file,) for file in small], "file string")
+    change_once(spark, raw, f"merge-{uuid.uuid4().hex}", [Addition(merged, raw, tuple(MINUTE_COLUMNS), merged=True)], replaced)
