@@ -19,13 +19,13 @@ from millstream import jobs
 
 
 def available_jobs() -> dict:
-    """Public functions of millstream.jobs that take (spark, tables_dir)."""
+    """Public functions of millstream.jobs that take (spark, tables_dir) and return a table."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "tables_dir"]:
+        signature = inspect.signature(fn)
+        if list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
             out[name] = fn
     return out
 
