@@ -6,15 +6,16 @@ verified by the Jaccard similarity of its full shingle sets. Documents joined
 by verified links form a group, of which the one with the smallest id stays.
 
 Where many classes share a band, most are alike enough to form one group soon.
-So each first meets a few random others, and only pairs that are then still in
-different groups are looked up one by one, by the rarest shingle they share.
+So tasks first compare random blocks of them and return only what joins groups.
+Pairs that are then still in different groups are looked up one by one, by the
+rarest shingle they share.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstream.llm.components import components
@@ -24,11 +25,13 @@ from millstream.llm.tables import saved
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
-# Each class meets so many others of a bucket in one pass, in an order that differs by bucket and pass.
-NEIGHBOURS = 3
-PASSES = 2
-# Rows of one bucket or shingle that one task handles together.
+# In buckets of at most so many classes all pairs are compared at once.
+SMALL = 4
+# Classes, and shingles of all of them, that one task compares with each other on average.
 _BLOCK = 256
+_BLOCK_SHINGLES = 1_000_000
+_COLUMNS = 4096
+# Rows of one shingle that one task handles together.
 _SHINGLE_BLOCK = 4096
 _COUNTERS = 1 << 20
 
@@ -76,33 +79,70 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sets, "id long, shingles array<long>")
 
 
-def _candidates(buckets: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b) of classes near each other in a bucket, not yet in one group and not too different in size.
-
-    `buckets` has id, size, band, n (classes in the band) and group. Large
-    buckets are split at random between tasks, small ones stay whole.
+def _alike_in_size(a: str, b: str, similarity: float) -> Column:
+    """Sets too different in size cannot be similar."""
+    return F.least(a, b) >= similarity * F.greatest(a, b)
+
+
+def _small_bucket_pairs(buckets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of classes that share a bucket of at most SMALL classes."""
+    members = F.array_sort(F.collect_list(F.struct("id", "size")))
+    small = buckets.where(F.col("n") <= SMALL).groupBy("band").agg(members.alias("of"))
+    pairs = small.select(F.posexplode("of").alias("place", "x"), "of").select("x", F.explode(F.expr("slice(of, place + 2, size(of))")).alias("y"))
+    return pairs.where(_alike_in_size("x.size", "y.size", similarity)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
+def _joined(sizes: np.ndarray, shingles: np.ndarray, groups: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of groups that similar sets join, one fewer than the groups so joined. `shingles` holds all sets in order."""
+    n, owner = len(sizes), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    owner, column = owner[order], np.cumsum(np.diff(shingles[order], prepend=shingles[order][:1]) != 0)
+    common = np.zeros((n, n), dtype=np.float32)
+    for first in range(0, int(column[-1]) + 1, _COLUMNS):
+        a, b = np.searchsorted(column, (first, first + _COLUMNS))
+        held = np.zeros((n, _COLUMNS), dtype=np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        common += held @ held.T
+    near = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+    near |= groups[:, None] == groups[None, :]
+    pairs, left = [], np.ones(n, dtype=bool)
+    for root in range(n):
+        reached, new = np.zeros(n, dtype=bool), np.arange(n) == root
+        while left[root] and new.any():
+            reached |= new
+            new = near[new].any(axis=0) & ~reached
+        left &= ~reached
+        pairs += [(int(groups[root]), g) for g in np.unique(groups[reached]).tolist() if g != groups[root]]
+    return pairs
+
+
+def _blocks() -> Column:
+    """How many tasks share the work on a bucket."""
+    return F.ceil(F.greatest(F.col("n") / _BLOCK, F.col("shingles_in_band") / _BLOCK_SHINGLES))
+
+
+def _joined_in_buckets(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of groups joined by similar sets that meet in a bucket.
+
+    Large buckets are dealt at random into blocks. One task compares a whole
+    block, and only what joins two groups leaves it.
     """
+    placed = buckets.select("id", "group", "band", F.pmod(F.xxhash64("band", "id"), _blocks()).alias("block"))
 
-    def pairs(batches):
-        tail = None
-        for batch in batches:
-            band, ids, size, group = now = [batch.column(c).to_numpy() for c in ("band", "id", "size", "group")]
-            if tail is not None:
-                band, ids, size, group = (np.concatenate(x) for x in zip(tail, now))
-            seen = 0 if tail is None else len(tail[0])
-            for step in range(1, NEIGHBOURS + 1):
-                at = np.arange(max(seen, step), len(band))
-                at = at[(band[at] == band[at - step]) & (group[at] != group[at - step])]
-                x, y = at, at - step
-                at = np.minimum(size[x], size[y]) >= similarity * np.maximum(size[x], size[y])
-                x, y = ids[x[at]], ids[y[at]]
-                yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
-            tail = [x[-NEIGHBOURS:] for x in (band, ids, size, group)]
-
-    order = F.xxhash64(F.lit(turn), "band", "id")
-    placed = buckets.select("band", order.alias("place"), "id", "size", "group", F.ceil(F.col("n") / _BLOCK).alias("blocks"))
-    placed = placed.repartition("band", F.pmod("place", "blocks")).sortWithinPartitions("band", "place")
-    return placed.mapInArrow(pairs, "a long, b long").distinct()
+    def joined(block: pa.Table) -> pa.Table:
+        lists = block.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        pairs = _joined(sizes, lists.flatten().to_numpy(), block.column("group").to_numpy(), similarity)
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+    return placed.join(sets, "id").groupBy("band", "block").applyInArrow(joined, "a long, b long").distinct()
+
+
+def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with the group of each class."""
+    known = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    several = known.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    return known.join(several.select("band"), "band", "left_semi")
 
 
 def _shingle_counts(sets: DataFrame) -> np.ndarray:
@@ -191,32 +231,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.min_by(F.struct("size", "bands"), "doc_id").alias("of"))
     classes = saved(classes.select("digest", "id", "of.*"), "classes")
     buckets = classes.select("id", "size", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles_in_band")).where("n > 1")
     buckets = saved(buckets.join(shared, "band"), "buckets")
     wanted = saved(buckets.select("id").distinct(), "candidate-ids")
     texts = docs.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi")
     sets = saved(_shingle_sets(texts).dropDuplicates(["id"]), "shingle-sets")
 
-    groups = links = tested = None
-    for turn in range(PASSES):
-        if groups is None:
-            open_buckets = buckets.withColumn("group", F.col("id"))
-        else:
-            open_buckets = buckets.where(F.col("n") > NEIGHBOURS + 1).join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-        pairs = _candidates(open_buckets, turn, similarity)
-        pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        new = saved(_verified(pairs, sets, similarity), "near-links")
-        links = new if links is None else links.unionByName(new)
+    crowded = saved(buckets.where(F.col("n") > SMALL), "crowded-buckets")
+    pairs = saved(_small_bucket_pairs(buckets, similarity), "near-pairs")
+    links = saved(_verified(pairs, sets, similarity), "near-links")
+
+    # Each class first meets others in its largest bucket alone, which leaves few buckets with several groups.
+    largest = crowded.groupBy("id").agg(F.max_by(F.struct("band", "n", "shingles_in_band"), F.struct("n", "band")).alias("of")).select("id", F.col("id").alias("group"), "of.*")
+    links = links.unionByName(saved(_joined_in_buckets(largest, sets, similarity), "near-links"))
+    mixed = saved(_mixed(crowded, saved(components(links), "groups")), "mixed-buckets")
+    links = links.unionByName(saved(_joined_in_buckets(mixed, sets, similarity), "near-links"))
+    groups = saved(components(links), "groups")
+
+    # Buckets that one task held as a whole are done.
+    divided = saved(_mixed(mixed.where(_blocks() > 1).drop("group"), groups).select("id", "group").distinct(), "crowded-ids")
+    if not divided.isEmpty():
+        pairs = saved(_open_pairs(sets.join(divided, "id"), similarity), "open-pairs")
+        links = links.unionByName(saved(_verified(pairs, sets, similarity), "near-links"))
         groups = saved(components(links), "groups")
 
-    crowded = buckets.where(F.col("n") > NEIGHBOURS + 1).select("id").distinct().join(groups, "id", "left")
-    crowded = saved(crowded.select("id", F.coalesce("component", "id").alias("group")), "crowded-ids")
-    pairs = saved(_open_pairs(sets.join(crowded, "id"), similarity).join(tested, ["a", "b"], "left_anti"), "open-pairs")
-    new = saved(_verified(pairs, sets, similarity), "near-links")
-    if not new.isEmpty():
-        groups = saved(components(links.unionByName(new)), "groups")
-
     found = signed.select("doc_id", "digest").join(classes.select("digest", F.col("id").alias("class_id")), "digest", "left")
     found = found.withColumn("class_id", F.coalesce("class_id", "doc_id")).join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
     group_id = F.coalesce("component", "class_id")
