@@ -21,7 +21,7 @@ from millstream.operators import alerts as A
 from millstream.operators import device_history as D
 from millstream.operators import gauges as G
 from millstream.operators import messages as M
-from millstream.operators import ordering, quality, summary
+from millstream.operators import ordering, outliers, quality, summary
 from millstream.operators import polling as P
 from millstream.operators import silence as S
 from millstream.operators import text as T
@@ -338,6 +338,11 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.data_quality_report(raw_readings(spark, tables_dir))
 
 
+def unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values within their range but far from what the same device showed over the day before."""
+    return outliers.unusual_readings(raw_readings(spark, tables_dir))
+
+
 # --- gauges ------------------------------------------------------------------
 
 

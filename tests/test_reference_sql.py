@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from millstream import jobs
-from millstream.operators import alerts, device_history, gauges, messages, ordering, polling, quality, silence, summary, text
+from millstream.operators import alerts, device_history, gauges, messages, ordering, outliers, polling, quality, silence, summary, text
 from millstream.plans import handover, hourly
 
 from .conftest import assert_same_rows, oracle
@@ -72,6 +72,7 @@ CASES = {
     "device_health_daily": (jobs.device_health_daily, device_history.DEVICE_HEALTH_DAILY_SQL),
     "hourly_measure_stats": (jobs.hourly_measure_stats, device_history.HOURLY_MEASURE_STATS_SQL),
     "rule_change_impact": (jobs.rule_change_impact, device_history.RULE_CHANGE_IMPACT_SQL),
+    "unusual_readings": (jobs.unusual_readings, outliers.UNUSUAL_READINGS_SQL),
     "data_quality_report": (jobs.data_quality_report, device_history.DATA_QUALITY_REPORT_SQL),
 }
 
