@@ -2,9 +2,10 @@
 
 A baseline is a window that slides over time. Its sums need no pass over the
 window for each value: every value is added once when it enters and taken off
-once when it leaves. Sums run within stretches as long as the window, which
-start from the values of the stretch before, so no task needs a device's whole
-history.
+once when it leaves. Sums run within stretches of two windows, which also get
+the values of the window before them, so no task needs a device's whole
+history. Readings are shuffled as they are; what the sums need of them is
+worked out after that.
 """
 
 from __future__ import annotations
@@ -52,13 +53,17 @@ def unusual_readings(
     timed = readings.withColumn("timestamp", parse_event_time(F.col("time"))).where("DeviceId is not null and timestamp is not null")
     values = timed.select("DeviceId", F.unix_micros("timestamp").alias("ts"), *[_in_range(*r) for r in ranges])
 
-    # A value enters after its own time, is there from the start of the next stretch, and leaves within that one.
-    entry = F.col("ts") + 1
-    next_start = _start(entry, length) + length
-    events = [(F.col("ts"), 0), (entry, 1), (next_start, 1), (entry + length, -1)]
-    moves = F.explode(F.array(*[F.struct(at.cast("long").alias("at"), F.lit(sign).alias("sign")) for at, sign in events]))
-    moved = values.select("*", moves.alias("move")).select("DeviceId", "ts", *measures, "move.*")
-    so_far = Window.partitionBy("DeviceId", _start(F.col("at"), length)).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Every stretch that a value is judged in or may count in gets the reading once.
+    at = F.col("ts")
+    stretches = F.array_distinct(F.array(_start(at, 2 * length), _start(at + length, 2 * length)))
+    dealt = values.select("*", F.explode(stretches).alias("stretch")).repartition("DeviceId", "stretch")
+
+    # A value is judged at its own time, enters after that and leaves when the window has passed it.
+    events = F.array(*[F.struct((at + after).alias("at"), F.lit(sign).alias("sign")) for after, sign in [(0, 0), (1, 1), (length + 1, -1)]])
+    moved = dealt.select("*", F.inline(events)).where((F.col("sign") != 0) | (F.col("stretch") == _start(at, 2 * length)))
+    # Sorted before the wide columns of the sums are added.
+    moved = moved.sortWithinPartitions("DeviceId", "stretch", "at")
+    so_far = Window.partitionBy("DeviceId", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
     def running(name: str) -> Column:
         whole = F.round(F.col(name) * _SCALE).cast("decimal(12,0)")

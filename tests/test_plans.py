@@ -54,3 +54,10 @@ def test_hours_of_the_classified_table_are_read_from_their_partitions(spark, sf0
     assert files and all("/month=07/day=10/hour=12/" in f for f in files)
     many = [one[0].shifted(h) for h in range(1000)]
     assert stored_hours_summary(spark, table, many).count() > stored_hours_summary(spark, table, one).count() > 0
+
+
+def test_outlier_sums_are_worked_out_after_the_shuffle(spark, sf0001):
+    plan = _plan(jobs.unusual_readings(spark, sf0001))
+    assert plan.count("Exchange") == 1
+    below = plan.split("Exchange")[1]
+    assert "decimal" not in below and "sign" not in below
