@@ -6,6 +6,10 @@ ready. From then on the change is certain: its files are only moved into
 place, one after the other, and whoever finds an unfinished change finishes
 it. A change has a label, and a second one with the same label does nothing.
 
+Rows of a partitioned table are brought together by folder before they are
+written, so a change leaves one file in each folder it touches. What a write
+costs then depends on the folders, not on how many tasks the rows come from.
+
 Files that were taken out stay in the change's folder under `_done` until an
 operator removes them. Tables and changes must share a file system in which a
 rename is atomic, as in HDFS.
@@ -102,6 +106,18 @@ class _Files:
             folders = [place for _, deeper in sorted_out for place in deeper]
 
 
+def _by_folder(added: Addition) -> DataFrame:
+    """The rows dealt out so that one task has all of a folder, and neighbouring folders with it.
+
+    The number of tasks is fixed: chosen by size, a few tasks would write
+    thousands of small files one after the other.
+    """
+    if not added.partitions:
+        return added.rows
+    tasks = int(added.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return added.rows.repartitionByRange(tasks, *added.partitions)
+
+
 def change_once(spark: SparkSession, home: str, label: str, additions: list[Addition], replaced: DataFrame | None = None) -> bool:
     """Adds rows to tables and takes out the `replaced` files, all of it once; False if the label was used before.
 
@@ -114,7 +130,7 @@ def change_once(spark: SparkSession, home: str, label: str, additions: list[Addi
     if not known:
         attempt = f"{home}/_changes/_{uuid.uuid4().hex}"
         for i, added in enumerate(additions):
-            added.rows.write.partitionBy(*added.partitions).parquet(f"{attempt}/{i}")
+            _by_folder(added).write.partitionBy(*added.partitions).parquet(f"{attempt}/{i}")
         moves = [(f"{i}\t{added.table}\t{MERGED if added.merged else ''}",) for i, added in enumerate(additions)]
         spark.createDataFrame(moves, "value string").coalesce(1).write.text(f"{attempt}/moves")
         if replaced is not None:

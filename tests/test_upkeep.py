@@ -112,3 +112,10 @@ def test_merging_keeps_rows_and_hides_merged_files_from_streams(spark, root, mon
     assert follow() == 18
     readings.limit(1).write.mode("append").partitionBy("year", "month", "day", "hour", "minute").parquet(raw)
     assert follow() == 19
+
+
+def test_a_change_leaves_one_file_in_each_folder_however_many_tasks_its_rows_come_from(spark, root):
+    rows = spark.range(0, 120, 1, 6).selectExpr("id", "id % 4 as part")
+    changes.change_once(spark, f"{root}/home", "first", [changes.Addition(rows, f"{root}/table", ("part",))])
+    assert len(glob.glob(f"{root}/table/part=*/*.parquet")) == 4
+    assert spark.read.parquet(f"{root}/table").count() == 120
