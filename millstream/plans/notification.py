@@ -42,9 +42,10 @@ def poll_to_notification(
     """
     spark = responses.sparkSession
     topic = _as_topic(readings_to_publish(responses, clock).drop("attempt"), f"{root}/sensor_topic")
-    gated = M.gate(topic)
+    gated = M.gate(topic).persist()
     landed = Addition(M.landed_rows(gated, PAIR), f"{root}/raw", tuple(MINUTE_COLUMNS))
     change_once(spark, f"{root}/tables", "polls", [landed, Addition(M.quarantined_rows(gated), f"{root}/quarantine")])
+    gated.unpersist()
     raw = spark.read.schema(landed.rows.schema).parquet(f"{root}/raw")
 
     write_classified(quality.classify(raw), f"{root}/classified", keep=PAIR)
