@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millstream.operators import messages as M
 from millstream.schemas import LANDED_SCHEMA, MINUTE_COLUMNS, QUARANTINE_SCHEMA
 from millstream.sinks.changes import Addition, change_once, finish_changes
-from millstream.sources.tables import or_empty
+from millstream.sources.tables import or_empty, read_by_hour
 from millstream.storage import fresh_dir
 
 
@@ -56,11 +56,11 @@ def compact_raw(spark: SparkSession, raw: str, modified_before: datetime | None
     if modified_before is not None:
         reader = reader.option("modifiedBefore", f"{modified_before:%Y-%m-%dT%H:%M:%S}")
     by_minute = defaultdict(list)
-    for file in or_empty(spark, lambda: reader.parquet(raw), LANDED_SCHEMA).inputFiles():
+    for file in or_empty(spark, lambda: read_by_hour(reader, raw), LANDED_SCHEMA).inputFiles():
         by_minute[file.rsplit("/", 1)[0]].append(file)
     small = [file for files in by_minute.values() if len(files) > 1 for file in files]
     if not small:
         return
-    merged = reader.parquet(*map(unquote, small)).hint("rebalance", *[F.col(c) for c in MINUTE_COLUMNS])
+    merged = reader.parquet(*map(unquote, small))
     replaced = spark.createDataFrame([(file,) for file in small], "file string")
     change_once(spark, raw, f"merge-{uuid.uuid4().hex}", [Addition(merged, raw, tuple(MINUTE_COLUMNS), merged=True)], replaced)
