@@ -26,7 +26,7 @@ from millstream.llm.tokens import word_encoder
 
 CAPACITY = 2048
 END_OF_TEXT = 0
-_TEXTS_AT_ONCE = 500
+_TEXTS_AT_ONCE = 1000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
             for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(first, _TEXTS_AT_ONCE)
                 rows: list[tuple[int, int, int, int, int]] = []
-                for row, ids in enumerate(encoder.ids(part.column("text").to_pylist())):
+                for row, ids in enumerate(encoder.ids(part.column("text")).to_pylist()):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at : at + 4 * capacity]
